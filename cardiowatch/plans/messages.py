@@ -242,3 +242,14 @@ def shadow_scoring(
     return scored.groupBy("prediction_a", "prediction_b").agg(
         F.count(F.lit(1)).alias("messages"), F.avg("_delta").alias("mean_delta")
     )
+
+
+def scored_messages(spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3") -> DataFrame:
+    """Every distinct topic position decoded and scored with a registered model.
+
+    The batch form of the scoring stream: malformed messages are scored from
+    all-null inputs (each takes its fill value), as the stream does.
+    """
+    m = load_model(spark, tables_dir, model)
+    decoded = decode_messages(_topic(spark, tables_dir)).dropDuplicates(POSITION)
+    return decoded.withColumns(m.score_columns()).withColumn("model_version", F.lit(model))

@@ -127,7 +127,7 @@ def test_logistic_fit_matches_newton(spark, tables_dir):
     names = pre.term_names() + ["intercept"]
     assert set(got) == set(names)
     for name, b in zip(names, beta):
-        assert abs(got[name] - b) <= max(1e-5 * abs(b), 1e-7) * 10, (name, got[name], b)
+        assert abs(got[name] - b) <= max(1e-5 * abs(b), 1e-7), (name, got[name], b)
     assert vec.count() == n
 
 
