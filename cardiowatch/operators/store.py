@@ -121,3 +121,67 @@ def record_id_for(key: dict[str, Column] | None = None) -> Column:
     """A 24-hex-character store id derived from the record key."""
     k = key or key_columns()
     return F.substring(F.sha2(F.concat_ws(":", k["key_kind"], k["key_a"].cast("string"), k["key_b"].cast("string")), 256), 1, 24)
+
+
+class KeyedStore:
+    """An append-only Parquet store holding each record key once.
+
+    ``base_paths`` are stores written earlier (read, never changed); new rows
+    are appended below ``own_path``.  A batch is merged by anti-joining its
+    keys against everything stored - restricted to the batch's offset range per
+    partition, so the lookup does not scan all history - and appending the rest.
+    Parquet appends commit atomically per job, so a retried batch either sees
+    its earlier rows (and skips them) or none of them.  One writer per store.
+    """
+
+    def __init__(self, spark, schema, own_path: str, base_paths: list[str] | None = None):
+        self.spark = spark
+        self.schema = schema
+        self.own_path = own_path
+        self.base_paths = list(base_paths or [])
+
+    def read(self) -> DataFrame:
+        from cardiowatch.sources.tables import read_store
+
+        parts = [read_store(self.spark, p, self.schema) for p in self.base_paths + [self.own_path]]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read_own(self) -> DataFrame:
+        from cardiowatch.sources.tables import read_store
+
+        return read_store(self.spark, self.own_path, self.schema)
+
+    def candidates_for(self, batch: DataFrame) -> DataFrame:
+        """Stored rows whose key could collide with the batch's keys."""
+        ranges = (
+            batch.where(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull())
+            .groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+            .collect()
+        )
+        cond = F.col("kafka_partition").isNull() | F.col("kafka_offset").isNull()
+        for r in ranges:
+            cond = cond | (
+                (F.col("kafka_partition") == r["kafka_partition"]) & F.col("kafka_offset").between(r["lo"], r["hi"])
+            )
+        return self.read().where(cond)
+
+    def merge(self, batch: DataFrame) -> WriteCounts:
+        """Append the batch's new keys; return received, inserted, matched and repeats."""
+        batch = batch.persist()
+        try:
+            stored = self.candidates_for(batch)
+            counts = write_accounting(batch, stored).first()
+            if counts["received"] == 0:
+                return WriteCounts(0, 0, 0, 0)
+            fresh = new_records(batch, stored)
+            if "record_id" in self.schema.fieldNames() and "record_id" not in fresh.columns:
+                fresh = fresh.withColumn("record_id", F.lit(None).cast("string"))
+            fresh = fresh.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+            if counts["inserted"] > 0:
+                fresh.write.mode("append").parquet(self.own_path)
+            return WriteCounts(counts["received"], counts["inserted"], counts["matched"], counts["duplicates"])
+        finally:
+            batch.unpersist()

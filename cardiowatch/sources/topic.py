@@ -32,6 +32,7 @@ class FolderTopic:
 
     path: str
     max_files_per_trigger: int | None = None
+    file_glob: str | None = None
 
 
 class PublishError(RuntimeError):
@@ -61,7 +62,10 @@ def publish(messages: DataFrame, topic: KafkaTopic | FolderTopic) -> int:
 
 
 def read_folder_topic(spark: SparkSession, topic: FolderTopic) -> DataFrame:
-    return spark.read.schema(S.ENVELOPE_SCHEMA).parquet(topic.path)
+    reader = spark.read.schema(S.ENVELOPE_SCHEMA)
+    if topic.file_glob:
+        reader = reader.option("pathGlobFilter", topic.file_glob)
+    return reader.parquet(topic.path)
 
 
 def subscribe(
@@ -96,6 +100,8 @@ def subscribe(
     reader = spark.readStream.schema(S.ENVELOPE_SCHEMA)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_trigger)
+    if topic.file_glob:
+        reader = reader.option("pathGlobFilter", topic.file_glob)
     stream = reader.parquet(topic.path)
     if isinstance(starting_offsets, dict) and starting_offsets:
         cond = F.lit(True)
