@@ -38,6 +38,16 @@ def write_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.write_accounting(batch, read_table(spark, tables_dir, "record_store"))
 
 
+WRITE_ACCOUNTING_SQL = """
+WITH k AS (SELECT kafka_partition, kafka_offset, count(*) AS n FROM intake_messages GROUP BY 1, 2),
+s AS (SELECT DISTINCT kafka_partition, kafka_offset FROM record_store
+      WHERE kafka_partition IS NOT NULL AND kafka_offset IS NOT NULL)
+SELECT CAST(sum(n) AS BIGINT) AS received, CAST(count_if(s.kafka_offset IS NULL) AS BIGINT) AS inserted,
+       CAST(count_if(s.kafka_offset IS NOT NULL) AS BIGINT) AS matched, CAST(sum(n) - count(*) AS BIGINT) AS duplicates
+FROM k LEFT JOIN s USING (kafka_partition, kafka_offset)
+"""
+
+
 def keyed_sink(
     spark: SparkSession, tables_dir: str, batch_id: int = 0, clock: datetime | str | None = None,
     own_path: str | None = None,
