@@ -6,7 +6,7 @@ code generation with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode white space as Python's str.strip() sees it: Java's Unicode \s plus
@@ -88,3 +88,56 @@ def finite_or_inf_double(c: Column) -> Column:
         .when(c.rlike(_POS_INF), F.lit(float("inf")))
         .when(c.rlike(_NEG_INF), F.lit(float("-inf")))
     )
+
+
+MISSING_TOKENS = ["NA", "N/A", "n/a", "NaN", "nan", "null", "?", "-"]
+
+
+def with_coerced(
+    df: DataFrame, cells: dict[str, Column], kinds: dict[str, str], typed: bool = False, keep_text: bool = False
+) -> DataFrame:
+    """Add one cleaned, coerced column per entry of ``cells`` (name -> raw text).
+
+    ``kinds`` maps a name to ``int``, ``double`` or ``text``.  With ``typed``
+    the training loader's rules apply (missing-value tokens, whole numbers
+    only); otherwise Python ``float()`` rules with truncation.  Each step is its
+    own projection, so every intermediate value is computed once per row
+    instead of being re-inlined into every expression that uses it.  With
+    ``keep_text`` the cleaned text of each cell stays as ``_txt_<name>``.
+    """
+    names = list(cells)
+    out = df.withColumns({f"_raw_{n}": c for n, c in cells.items()})
+    out = out.withColumns({f"_str_{n}": strip_ws(F.col(f"_raw_{n}")) for n in names})
+    if typed:
+        txt = {f"_txt_{n}": F.when((F.col(f"_str_{n}") != "") & ~F.col(f"_str_{n}").isin(MISSING_TOKENS),
+                                   F.col(f"_str_{n}")) for n in names}
+    else:
+        txt = {f"_txt_{n}": F.when(F.col(f"_str_{n}") != "", F.col(f"_str_{n}")) for n in names}
+    out = out.withColumns(txt)
+    numeric = [n for n in names if kinds[n] in ("int", "double")]
+    if typed:
+        out = out.withColumns({
+            f"_num_{n}": (F.when(F.col(f"_txt_{n}").rlike(_NUMBER), F.col(f"_txt_{n}").try_cast("double"))
+                          if kinds[n] == "int" else finite_or_inf_double(F.col(f"_txt_{n}")))
+            for n in numeric
+        })
+        final = {}
+        for n in names:
+            if kinds[n] == "int":
+                d = F.col(f"_num_{n}")
+                final[n] = F.when((d == F.floor(d)) & (d >= INT_MIN) & (d <= INT_MAX), d.cast("int"))
+            elif kinds[n] == "double":
+                final[n] = F.col(f"_num_{n}")
+            else:
+                final[n] = F.col(f"_txt_{n}")
+    else:
+        out = out.withColumns({f"_num_{n}": parse_float(F.col(f"_txt_{n}")) for n in numeric})
+        final = {
+            n: truncate_to_int(F.col(f"_num_{n}")) if kinds[n] == "int"
+            else F.col(f"_num_{n}") if kinds[n] == "double" else F.col(f"_txt_{n}")
+            for n in names
+        }
+    out = out.withColumns(final)
+    kept = () if keep_text else ("txt",)
+    temps = [f"_{p}_{n}" for n in names for p in ("raw", "str") + kept] + [f"_num_{n}" for n in numeric]
+    return out.drop(*temps)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiowatch.session import ensure_checkpoint_dir
+from cardiowatch.session import materialize
 
 
 def _as_col(c) -> Column:
@@ -43,8 +43,7 @@ def global_positions(
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    ensure_checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "positions")
     per_task = ranged.groupBy("_task", *group_by).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first")
     )

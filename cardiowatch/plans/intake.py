@@ -34,8 +34,8 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data row of the usable CSV files, cleaned and coerced, with file and position."""
-    rows = CL.numbered_rows(_lines(spark, tables_dir))
-    return rows.select(F.col("file_name").alias("source_file"), "row_number", *CL.clinical_values(rows))
+    rows = CL.with_clinical_values(CL.numbered_rows(_lines(spark, tables_dir)))
+    return rows.select(F.col("file_name").alias("source_file"), "row_number", *S.CLINICAL_COLUMNS)
 
 
 def ingest_limit(spark: SparkSession, tables_dir: str, n: int | None = 1) -> DataFrame:
@@ -56,7 +56,7 @@ def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     body = CL.data_lines(clean).where(~F.col("blank"))
     body = CL.with_headers(body, CL.headers(clean).where("header_ok").select("file_name", "header"))
     body = body.withColumn("cells", CL.split_cells(F.col("line")))
-    return body.select(*CL.typed_values(body))
+    return CL.with_clinical_values(body, typed=True).select(*S.CLINICAL_COLUMNS)
 
 
 def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,11 +65,11 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     heads = CL.headers(clean).select("file_name", "header", "header_ok")
     body = CL.with_headers(CL.data_lines(clean), heads.select("file_name", "header"))
     body = body.withColumn("cells", CL.split_cells(F.col("line")))
-    bad_cells: Column = F.lit(0)
-    for c in S.INTEGER_COLUMNS + S.DOUBLE_COLUMNS:
-        text = TX.normalize_text(CL.cell_of(c))
-        value = TX.coerce_integer(text) if c in S.INTEGER_COLUMNS else TX.coerce_double(text)
-        bad_cells = bad_cells + F.when(text.isNotNull() & value.isNull(), F.lit(1)).otherwise(F.lit(0))
+    body = CL.with_clinical_values(body, keep_text=True)
+    nulled = [F.when(F.col(f"_txt_{c}").isNotNull() & F.col(c).isNull(), F.lit(1)).otherwise(F.lit(0))
+              for c in S.INTEGER_COLUMNS + S.DOUBLE_COLUMNS]
+    body = body.withColumn("_bad", sum(nulled[1:], nulled[0]))
+    bad_cells = F.col("_bad")
     data = ~F.col("blank")
     width, header_width = F.size("cells"), F.size("header")
     per_file = body.groupBy("file_name").agg(
@@ -87,24 +87,21 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _cell_json(name: Column, cell: Column) -> Column:
-    """JSON text of one cleaned cell, typed by its column name."""
-    text = TX.normalize_text(cell)
-    as_int = J.json_number(TX.coerce_integer(text))
-    as_double = J.json_number(TX.coerce_double(text))
-    out = J.json_string(text)
-    for c in S.INTEGER_COLUMNS:
-        out = F.when(name == F.lit(c), as_int).otherwise(out)
-    return F.when(name == F.lit("Oldpeak"), as_double).otherwise(out)
-
-
 def csv_messages(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
     """One JSON message per data row of the usable files: every header column plus lineage."""
     rows = CL.numbered_rows(_lines(spark, tables_dir))
     if limit is not None and limit > 0:
         rows = rows.where(F.col("row_number") <= limit)
+    rows = CL.with_clinical_values(rows)
+    # JSON text of each coerced clinical value, looked up by header name.
+    typed = F.create_map(*[x for c in S.CLINICAL_COLUMNS for x in (
+        F.lit(c), J.json_number(F.col(c)) if c in S.INTEGER_COLUMNS + S.DOUBLE_COLUMNS else J.json_string(F.col(c)))])
+    rows = rows.withColumn("_typed", typed)
     pairs = F.filter(F.arrays_zip(F.col("header").alias("h"), F.col("cells").alias("c")), lambda p: p["h"].isNotNull())
-    members = F.transform(pairs, lambda p: F.concat(J.json_string(p["h"]), F.lit(":"), _cell_json(p["h"], p["c"])))
+    members = F.transform(pairs, lambda p: F.concat(
+        J.json_string(p["h"]), F.lit(":"),
+        F.coalesce(F.try_element_at(F.col("_typed"), p["h"]), J.json_string(TX.normalize_text(p["c"]))),
+    ))
     body = F.array_join(members, ",")
     value = F.concat(
         F.lit("{"), body, F.when(F.size(pairs) > 0, F.lit(",")).otherwise(F.lit("")),

@@ -41,6 +41,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the checkpoint root and read it back.
+
+    Cuts lineage: later passes read the written rows instead of recomputing
+    them, and every pass sees exactly the same rows (also after a lost
+    executor, since the files live on shared storage).
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

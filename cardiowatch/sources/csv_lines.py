@@ -1,7 +1,7 @@
 """Exported CSV files, given as physical lines, parsed with Spark expressions.
 
 Input rows are ``(file_name, line_no, line)``.  Every line is split into cells
-with one regular expression (commas outside double quotes), quotes are removed
+with one linear-time regular expression (commas outside double quotes), quotes are removed
 and ``""`` restored to ``"``.  Each file's header (line 1) is attached to its
 data lines by a join on the file name, so files with different, reordered or
 extra columns are read in the same pass.  Nothing is grouped per file, so a
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from cardiowatch import schema as S
 from cardiowatch.functions import text as TX
 from cardiowatch.operators.ordering import global_positions
-from cardiowatch.session import join_small
 
-# Commas followed by an even number of quotes up to the end of the line.
-_CELL_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# Largest number of files whose headers are broadcast to the line readers.
-MAX_BROADCAST_FILES = 1_000_000
+# One cell after its leading comma: a quoted cell (with "" inside, and any
+# stray text after the closing quote) or plain text up to the next comma.
+# Possessive quantifiers keep the match linear and its stack depth flat even
+# for very long quoted cells.
+_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def clean_line(line: Column) -> Column:
@@ -38,8 +38,13 @@ def unquote(cell: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a cleaned line as an array of unquoted strings."""
-    return F.transform(F.split(line, _CELL_SPLIT, -1), unquote)
+    """The cells of a cleaned line as an array of unquoted strings.
+
+    A comma is put in front of the line so that every cell, the first and
+    empty ones included, is one non-empty match of a linear-time pattern.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    return F.transform(raw, unquote)
 
 
 def is_blank(line: Column) -> Column:
@@ -72,8 +77,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_headers(body: DataFrame, heads: DataFrame) -> DataFrame:
-    """Attach each file's header to its lines; the header table is broadcast when small."""
-    return join_small(body, heads, "file_name", "inner", MAX_BROADCAST_FILES)
+    """Attach each file's header to its lines.
+
+    The header table has one row per file.  Adaptive execution measures it
+    at run time and broadcasts it when it is small; otherwise the join is a
+    shuffle join whose hot file is split by adaptive skew handling.
+    """
+    return body.join(heads, "file_name", "inner")
 
 
 def cell_of(column: str) -> Column:
@@ -96,34 +106,14 @@ def numbered_rows(lines: DataFrame, only_complete_files: bool = True) -> DataFra
     )
 
 
-def clinical_values(rows: DataFrame) -> list[Column]:
-    """The twelve clinical columns, cleaned and coerced from their cells."""
-    out = []
-    for c in S.CLINICAL_COLUMNS:
-        text = TX.normalize_text(cell_of(c))
-        if c in S.INTEGER_COLUMNS:
-            out.append(TX.coerce_integer(text).alias(c))
-        elif c in S.DOUBLE_COLUMNS:
-            out.append(TX.coerce_double(text).alias(c))
-        else:
-            out.append(text.alias(c))
-    return out
-
-
-# Cell texts read as missing when loading the training table.
-MISSING_TOKENS = ["NA", "N/A", "n/a", "NaN", "nan", "null", "?", "-"]
-
-
-def typed_values(rows: DataFrame) -> list[Column]:
-    """The twelve clinical columns under the training loader's rules."""
-    out = []
-    for c in S.CLINICAL_COLUMNS:
-        stripped = TX.normalize_text(cell_of(c))
-        text = F.when(~stripped.isin(MISSING_TOKENS), stripped)
-        if c in S.INTEGER_COLUMNS:
-            out.append(TX.whole_integer(text).alias(c))
-        elif c in S.DOUBLE_COLUMNS:
-            out.append(TX.finite_or_inf_double(text).alias(c))
-        else:
-            out.append(text.alias(c))
-    return out
+KINDS = {c: ("int" if c in S.INTEGER_COLUMNS else "double" if c in S.DOUBLE_COLUMNS else "text")
+         for c in S.CLINICAL_COLUMNS}
+
+
+def with_clinical_values(rows: DataFrame, typed: bool = False, keep_text: bool = False) -> DataFrame:
+    """Add the twelve clinical columns, cleaned and coerced from their cells.
+
+    ``typed`` applies the training loader's rules (missing-value tokens, whole
+    numbers only) instead of the publisher's ``float()``-and-truncate rules.
+    """
+    return TX.with_coerced(rows, {c: cell_of(c) for c in S.CLINICAL_COLUMNS}, KINDS, typed=typed, keep_text=keep_text)
