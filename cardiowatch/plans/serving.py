@@ -535,3 +535,30 @@ def serialize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             value = json_string(F.col(name))
         pairs.append((name, value))
     return store.select(F.col("record_id").alias("id"), json_object(pairs).alias("json"))
+
+
+def risk_summary(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFrame:
+    """The service's risk summary as one row.
+
+    ``distribution`` maps each label (null and empty folded into ``unknown``) to
+    its row count; ``top_high_probability`` holds the ``top_k`` most probable
+    predictions over all labels in a total order.  Both parts are aggregated
+    on the executors; only the final row is small.
+    """
+    store = _store(spark, tables_dir)
+    counts = A.label_counts(store.select("prediction_label"))
+    dist = A.label_distribution(store.select("prediction_label")).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "rows")))).alias("distribution")
+    )
+    top = A.top_ordered(store, A.highest_first(), top_k).select(
+        F.struct(
+            "rank", F.col("record_id").alias("id"), "probability", "prediction_label", "processed_at",
+            "model_version", "Age", "Sex", "ChestPainType",
+        ).alias("item")
+    ).agg(F.transform(F.array_sort(F.collect_list("item")), lambda x: x.dropFields("rank")).alias("top_high_probability"))
+    return counts.crossJoin(dist).crossJoin(top).select(
+        F.col("total").alias("total_records"), "risk", "no_risk",
+        A.risk_percentage(F.col("total"), F.col("risk")).alias("risk_percentage"),
+        F.coalesce("distribution", F.create_map().cast("map<string,bigint>")).alias("distribution"),
+        F.coalesce("top_high_probability", F.array()).alias("top_high_probability"),
+    )
