@@ -169,19 +169,34 @@ class KeyedStore:
         return self.read().where(cond)
 
     def merge(self, batch: DataFrame) -> WriteCounts:
-        """Append the batch's new keys; return received, inserted, matched and repeats."""
-        batch = batch.persist()
+        """Append the batch's new keys; return received, inserted, matched and repeats.
+
+        The batch is reduced to one row per key (the earliest in the batch) and
+        marked against the stored keys in one pass; that small result is kept
+        for the write and the counts, so the batch is shuffled once.
+        """
+        stored = stored_keys(self.candidates_for(batch)).withColumn("_stored", F.lit(True))
+        cols = batch.columns
+        keyed = with_record_key(batch)
+        per_key = keyed.groupBy(*KEY_COLUMNS).agg(
+            F.count(F.lit(1)).alias("_copies"),
+            F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_row_number")).alias("_row"),
+        )
+        marked = per_key.join(stored, KEY_COLUMNS, "left").persist()
         try:
-            stored = self.candidates_for(batch)
-            counts = write_accounting(batch, stored).first()
-            if counts["received"] == 0:
-                return WriteCounts(0, 0, 0, 0)
-            fresh = new_records(batch, stored)
-            if "record_id" in self.schema.fieldNames() and "record_id" not in fresh.columns:
-                fresh = fresh.withColumn("record_id", F.lit(None).cast("string"))
-            fresh = fresh.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+            counts = marked.agg(
+                F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("received"),
+                F.count_if(F.col("_stored").isNull()).alias("inserted"),
+                F.count_if(F.col("_stored").isNotNull()).alias("matched"),
+            ).first()
             if counts["inserted"] > 0:
+                fresh = marked.where(F.col("_stored").isNull()).select("_row.*")
+                if "record_id" in self.schema.fieldNames() and "record_id" not in fresh.columns:
+                    fresh = fresh.withColumn("record_id", F.lit(None).cast("string"))
+                fresh = fresh.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
                 fresh.write.mode("append").parquet(self.own_path)
-            return WriteCounts(counts["received"], counts["inserted"], counts["matched"], counts["duplicates"])
+            received = counts["received"]
+            distinct = counts["inserted"] + counts["matched"]
+            return WriteCounts(received, counts["inserted"], counts["matched"], received - distinct)
         finally:
-            batch.unpersist()
+            marked.unpersist()

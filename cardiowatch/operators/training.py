@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -56,16 +57,20 @@ def class_quotas(class_rows: dict[int, int], total_test: int) -> dict[int, int]:
 
 
 def split(
-    cases: DataFrame, seed: int = DEFAULT_SEED, stratify: bool = True, key: str = "case_id", label_col: str = S.TARGET
+    cases: DataFrame, seed: int = DEFAULT_SEED, stratify: bool = True, key: str = "case_id", label_col: str = S.TARGET,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Seeded exact train/test split of the labelled rows: ``key`` and ``side``.
 
     Rows are ordered by a seeded hash of their key (ties by key), numbered with
     :func:`global_positions` and the first ``quota`` rows become the test side;
     with stratification the numbering and quota are per class.  The outcome
-    depends only on the seed and the rows, never on partitioning.
+    depends only on the seed and the rows, never on partitioning.  With
+    ``keep_all`` every input column is carried along (no join back needed).
     """
-    kept = labelled(cases, label_col).select(key, label_col)
+    kept = labelled(cases, label_col)
+    if not keep_all:
+        kept = kept.select(key, label_col)
     counts = {r[label_col]: r["n"] for r in kept.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     total_test = test_size(n)
@@ -80,7 +85,10 @@ def split(
     else:
         ranked = global_positions(kept, order, out="_pos")
         is_test = F.col("_pos") <= F.lit(total_test)
-    return ranked.select(key, F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("side"))
+    side = F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("side")
+    if keep_all:
+        return ranked.select(*kept.columns, side)
+    return ranked.select(key, side)
 
 
 def fit_logistic(
@@ -112,12 +120,18 @@ def fit_logistic(
         F.when(mirror, F.lit(1.0) - y).otherwise(y).alias("label"),
         weight.alias("weight"),
     )
+    # L-BFGS passes over the vectors many times; keep them instead of re-reading
+    # and re-assembling the rows on every iteration (spills to disk when large).
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=False,
         standardization=False, regParam=1.0 / n, elasticNetParam=0.0, maxIter=max_iter, tol=tol,
         family="binomial",
     )
-    coef = lr.fit(data).coefficients.toArray().tolist()
+    try:
+        coef = lr.fit(data).coefficients.toArray().tolist()
+    finally:
+        data.unpersist()
     names = pre.term_names()
     model = LogisticModel(version="fitted")
     model.intercept = coef[-1]

@@ -295,9 +295,7 @@ def training_run(spark: SparkSession, tables_dir: str, seed: int = TR.DEFAULT_SE
         raise TR.TrainingDataError("training needs labelled rows of both classes")
     if pos + neg < 5:
         log.warning("training on only %d labelled rows", pos + neg)
-    kept = TR.labelled(cases)
-    sides = TR.split(kept, seed=seed, stratify=True)
-    with_side = kept.join(sides, "case_id")
+    with_side = TR.split(cases, seed=seed, stratify=True, keep_all=True)
     train = with_side.where(F.col("side") == "train").drop("side")
     test = with_side.where(F.col("side") == "test").drop("side")
     pre = FE.fit_preprocessing(train)
