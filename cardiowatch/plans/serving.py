@@ -266,9 +266,18 @@ ORDER BY rank LIMIT 500
 """
 
 
+def patients_page(spark: SparkSession, tables_dir: str, limit: int | None = 50, skip: int = 0) -> DataFrame:
+    """One page of the newest stored records in the patient projection.
+
+    Same paging rules as :func:`latest_page` (limit clamped to 1..500, skip at
+    least 0); items carry ``id`` and the twelve clinical and two lineage fields.
+    """
+    return latest_page(spark, tables_dir, limit, skip, None, fields=PATIENT_VIEW).drop("prediction_label")
+
+
 def latest_page(
     spark: SparkSession, tables_dir: str, limit: int | None = 50, skip: int = 0,
-    label: str | None = None,
+    label: str | None = None, fields: list[str] | None = None,
 ) -> DataFrame:
     """One page of the newest predictions as the service returns it.
 
@@ -281,7 +290,7 @@ def latest_page(
     skip = max(0, int(skip or 0))
     store = A.label_filter(_store(spark, tables_dir), label)
     page = A.top_ordered(store, A.newest_first(), skip + limit, "_pos").where(F.col("_pos") > skip)
-    item = F.struct(F.col("_pos"), F.col("record_id").alias("id"), *[F.col(c) for c in SERVED_FIELDS])
+    item = F.struct(F.col("_pos"), F.col("record_id").alias("id"), *[F.col(c) for c in (fields or SERVED_FIELDS)])
     items = F.transform(F.array_sort(F.collect_list(item)), lambda x: x.dropFields("_pos"))
     return page.agg(items.alias("items")).select(
         "items", F.lit(limit).alias("limit"), F.lit(skip).alias("skip"),

@@ -236,6 +236,18 @@ def stream_score(
 
 
 # --------------------------------------------------------------------------- model in force
+MAX_RELEASES = 10_000
+
+
+def load_releases(spark: SparkSession, tables_dir: str) -> list[tuple[str, object]]:
+    """All (version, released_at) pairs of the registry; their number is checked first."""
+    rel = read_table(spark, tables_dir, "model_releases").select("model_version", "released_at").distinct()
+    n = rel.count()
+    if n > MAX_RELEASES:
+        raise ValueError(f"{n} model releases are too many to compile into one scoring expression")
+    return [(r["model_version"], r["released_at"]) for r in rel.collect() if r["released_at"] is not None]
+
+
 def model_in_force(releases: list[tuple[str, object]]):
     """Column of the model version released latest at or before each row's time."""
     version = F.lit(None).cast("string")
@@ -271,8 +283,7 @@ def stream_model_refresh(
     def handle(batch: DataFrame, batch_id: int):
         if batch.isEmpty():
             return None
-        rel = read_table(spark, tables_dir, "model_releases").select("model_version", "released_at")
-        releases = [(r["model_version"], r["released_at"]) for r in rel.limit(10_000).collect()]
+        releases = load_releases(spark, tables_dir)
         models = _registry(spark, tables_dir, [v for v, _ in releases])
         scored = score_by_release(batch, releases, models)
         scored.select(

@@ -38,3 +38,46 @@ CASES = [
 def test_matches_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(query(spark, path), duckdb_rows(path, sql))
+
+
+def test_pages_concatenate_to_the_full_order(spark, tables_dir):
+    first = Q.latest_page(spark, tables_dir, limit=7, skip=0).first()
+    second = Q.latest_page(spark, tables_dir, limit=7, skip=7).first()
+    both = Q.latest_page(spark, tables_dir, limit=14, skip=0).first()
+    assert [i["id"] for i in first["items"]] + [i["id"] for i in second["items"]] == [i["id"] for i in both["items"]]
+    assert (first["limit"], first["skip"], first["count"]) == (7, 0, 7)
+
+
+def test_page_clamping_and_label_rules(spark, tables_dir):
+    assert Q.latest_page(spark, tables_dir, limit=0).first()["count"] == 1
+    assert Q.latest_page(spark, tables_dir, limit=9999).first()["limit"] == 500
+    assert Q.latest_page(spark, tables_dir, skip=-1).first()["skip"] == 0
+    assert Q.latest_page(spark, tables_dir, skip=10**7).first()["count"] == 0
+    page = Q.latest_page(spark, tables_dir, label="risk").first()
+    assert all(i["prediction_label"] == "risk" for i in page["items"])
+    with pytest.raises(ValueError):
+        Q.latest_page(spark, tables_dir, label="RISK")
+    with pytest.raises(ValueError):
+        Q.label_filter(spark, tables_dir, "maybe")
+    assert Q.label_filter(spark, tables_dir, "").count() == Q.store_scan(spark, tables_dir).count()
+    patients = Q.patients_page(spark, tables_dir, limit=3).first()
+    assert patients["count"] == 3 and "prediction" not in patients["items"][0].asDict()
+
+
+def test_empty_store_summaries(spark, tmp_path):
+    from cardiowatch import schema as S
+
+    spark.createDataFrame([], S.RISK_STORE_SCHEMA).write.parquet(str(tmp_path / "risk_store.parquet"))
+    stats = Q.prediction_stats(spark, str(tmp_path)).first()
+    assert (stats["total"], stats["total_risk"], stats["total_no_risk"]) == (0, 0, 0)
+    assert stats["average_probability"] is None and stats["latest_processed_at"] is None and stats["model_versions"] == []
+    assert Q.risk_percentage(spark, str(tmp_path)).first()["risk_percentage"] == 0.0
+    summary = Q.risk_summary(spark, str(tmp_path)).first()
+    assert summary["total_records"] == 0 and summary["distribution"] == {} and summary["top_high_probability"] == []
+    kpi = Q.kpi_measures(spark, str(tmp_path)).first()
+    assert (kpi["rows"], kpi["risk_share"], kpi["mean_probability"]) == (0, 0.0, None)
+    assert Q.stats_table(spark, str(tmp_path)).first()["model_versions"] == ""
+
+
+def test_missing_store_reads_empty(spark, tmp_path):
+    assert Q.store_scan(spark, str(tmp_path / "nowhere")).count() == 0
