@@ -21,34 +21,35 @@ class NoUsableFileError(ValueError):
     """Raised when no exported file has all the required clinical columns."""
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "intake_lines")
+def _lines(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """The exported lines: given ones (e.g. from :func:`read_csv_lines`) or the ``intake_lines`` table."""
+    return lines if lines is not None else read_table(spark, tables_dir, "intake_lines")
 
 
-def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_header_check(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Files whose header lacks required clinical columns, with the sorted missing names."""
-    lines = _lines(spark, tables_dir).where(F.col("line_no") == 1)
+    lines = _lines(spark, tables_dir, lines).where(F.col("line_no") == 1)
     heads = CL.headers(CL.distinct_lines(lines))
     return heads.where(~F.col("header_ok")).select("file_name", "missing")
 
 
-def csv_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_to_table(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Every data row of the usable CSV files, cleaned and coerced, with file and position."""
-    rows = CL.with_clinical_values(CL.numbered_rows(_lines(spark, tables_dir)))
+    rows = CL.with_clinical_values(CL.numbered_rows(_lines(spark, tables_dir, lines)))
     return rows.select(F.col("file_name").alias("source_file"), "row_number", *S.CLINICAL_COLUMNS)
 
 
-def ingest_limit(spark: SparkSession, tables_dir: str, n: int | None = 1) -> DataFrame:
+def ingest_limit(spark: SparkSession, tables_dir: str, n: int | None = 1, lines: DataFrame | None = None) -> DataFrame:
     """The first ``n`` data rows of each usable file (all rows when ``n`` is null or <= 0)."""
-    table = csv_to_table(spark, tables_dir)
+    table = csv_to_table(spark, tables_dir, lines)
     if n is None or n <= 0:
         return table
     return table.where(F.col("row_number") <= n)
 
 
-def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_scan_typed(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """The training table from the usable files: missing-value tokens null, whole decimals as ints."""
-    lines = _lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir, lines)
     heads = CL.headers(CL.distinct_lines(lines.where(F.col("line_no") == 1)))
     if heads.where("header_ok").limit(1).count() == 0:
         raise NoUsableFileError("no exported file has all required clinical columns")
@@ -59,9 +60,9 @@ def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.with_clinical_values(body, typed=True).select(*S.CLINICAL_COLUMNS)
 
 
-def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_file_report(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Per file: header completeness, data and blank lines, short and long rows, nulled cells."""
-    clean = CL.distinct_lines(_lines(spark, tables_dir))
+    clean = CL.distinct_lines(_lines(spark, tables_dir, lines))
     heads = CL.headers(clean).select("file_name", "header", "header_ok")
     body = CL.with_headers(CL.data_lines(clean), heads.select("file_name", "header"))
     body = body.withColumn("cells", CL.split_cells(F.col("line")))
@@ -87,9 +88,9 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def csv_messages(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+def csv_messages(spark: SparkSession, tables_dir: str, limit: int | None = None, lines: DataFrame | None = None) -> DataFrame:
     """One JSON message per data row of the usable files: every header column plus lineage."""
-    rows = CL.numbered_rows(_lines(spark, tables_dir))
+    rows = CL.numbered_rows(_lines(spark, tables_dir, lines))
     if limit is not None and limit > 0:
         rows = rows.where(F.col("row_number") <= limit)
     rows = CL.with_clinical_values(rows)
@@ -118,7 +119,8 @@ def _published(spark: SparkSession, topic: FolderTopic) -> DataFrame:
 
 
 def csv_to_topic(
-    spark: SparkSession, tables_dir: str, limit: int | None = None, topic: KafkaTopic | FolderTopic | None = None
+    spark: SparkSession, tables_dir: str, limit: int | None = None, topic: KafkaTopic | FolderTopic | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Publish every data row of the usable CSV files as one JSON message.
 
@@ -127,7 +129,7 @@ def csv_to_topic(
     ``topic`` (a folder topic below the checkpoint root by default) and the
     returned table is what was sent: file, row position and payload text.
     """
-    messages = csv_messages(spark, tables_dir, limit)
+    messages = csv_messages(spark, tables_dir, limit, lines)
     topic = topic or FolderTopic(new_work_dir(spark, "csv-topic"))
     publish(messages.select(F.encode("value", "UTF-8").alias("value")), topic)
     if isinstance(topic, FolderTopic):

@@ -175,3 +175,39 @@ def test_number_parsing_edge_cells(spark):
     assert doubles[1:6] == [7.0, 40.9, -1.9, 100.0, 1000.0]
     assert doubles[6] is None and doubles[7] is None and doubles[8] == 3e10
     assert math.isnan(doubles[9]) and doubles[10] == float("inf")
+
+
+def test_csv_files_read_as_numbered_lines(spark, tmp_path):
+    from cardiowatch.sources.csv_files import read_csv_lines
+
+    # Made-up export files for the test, one with a byte-order mark and CRLF endings.
+    a = tmp_path / "in" / "a.csv"
+    a.parent.mkdir()
+    a.write_text("﻿Age,Sex\r\n40,M\r\n\r\n49,F\r\n", encoding="utf-8")
+    b = tmp_path / "in" / "b.csv"
+    b.write_text("Age,Sex\n" + "".join(f"{30 + i % 40},F\n" for i in range(5000)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_csv_lines(spark, str(tmp_path / "in")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file: dict = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    assert sorted(n for n, _ in by_file["b.csv"]) == list(range(1, 5002))
+    assert dict(by_file["b.csv"])[1] == "Age,Sex" and dict(by_file["b.csv"])[5001] == f"{30 + 4999 % 40},F"
+    # The text source already drops a leading byte-order mark and line-end carriage returns.
+    got_a = dict(by_file["a.csv"])
+    assert got_a[1].lstrip("﻿") == "Age,Sex" and (got_a[2], got_a[3], got_a[4]) == ("40,M", "", "49,F")
+
+
+def test_csv_files_end_to_end(spark, tables_dir, tmp_path):
+    """Files written from the lines table read back to the same clinical table."""
+    from cardiowatch.sources.csv_files import read_csv_lines
+
+    folder = tmp_path / "export"
+    folder.mkdir()
+    for name, lines in _files(tables_dir).items():
+        (folder / name).write_text("".join(line + "\n" for _, line in lines), encoding="utf-8")
+    from_files = Q.csv_to_table(spark, "unused", lines=read_csv_lines(spark, str(folder)))
+    assert_same_rows(from_files, _reference_table(tables_dir))
