@@ -27,3 +27,8 @@ def iso_utc(ts: Column) -> Column:
     base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
     frac = F.date_format(wall, "SSSSSS")
     return F.when(ts.isNotNull(), F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac)))
+
+
+def from_iso_utc(text: Column) -> Column:
+    """ISO-8601 text written in UTC without a zone suffix, back to a timestamp."""
+    return F.from_utc_timestamp(F.to_timestamp(text), F.current_timezone())

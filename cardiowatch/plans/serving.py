@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
 from cardiowatch.functions.jsoncodec import json_number, json_object, json_string
-from cardiowatch.functions.times import iso_utc
+from cardiowatch.functions.times import from_iso_utc, iso_utc
 from cardiowatch.operators import analytics as A
 from cardiowatch.sources.tables import read_store, read_table, table_path
 
@@ -571,3 +571,23 @@ def risk_summary(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFr
         F.coalesce("distribution", F.create_map().cast("map<string,bigint>")).alias("distribution"),
         F.coalesce("top_high_probability", F.array()).alias("top_high_probability"),
     )
+
+
+def expand_documents(documents: DataFrame, json_col: str = "json") -> DataFrame:
+    """Typed rows from served JSON documents (the inverse of :func:`serialize_rows`).
+
+    ISO timestamps are read as UTC; NaN tokens become NaN; the document ``id``
+    becomes ``record_id``.  This is how a dashboard turns the service's JSON
+    into its Predictions, Patients and top-probability tables.
+    """
+    served = [f for f in S.RISK_STORE_SCHEMA.fields if f.name in SERVED_FIELDS]
+    text_schema = ", ".join(
+        ["id string"]
+        + [f"`{f.name}` {'string' if f.dataType.typeName() == 'timestamp' else f.dataType.simpleString()}" for f in served]
+    )
+    parsed = documents.select(F.from_json(F.col(json_col), text_schema).alias("d"))
+    cols = [F.col("d.id").alias("record_id")]
+    for f in served:
+        c = F.col(f"d.`{f.name}`")
+        cols.append((from_iso_utc(c) if f.dataType.typeName() == "timestamp" else c).alias(f.name))
+    return parsed.select(*cols)

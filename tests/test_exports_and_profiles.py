@@ -147,3 +147,23 @@ def test_feature_vectors_shape(spark, tables_dir):
         ind = r["features"][len(S.NUMERIC_FEATURES):]
         assert sum(ind) == len(S.CATEGORICAL_FEATURES) or sum(ind) <= len(S.CATEGORICAL_FEATURES)
         assert all(not math.isnan(x) for x in r["features"])
+
+
+def test_documents_round_trip(spark, odd_dir):
+    docs = SQ.serialize_rows(spark, odd_dir)
+    back = SQ.expand_documents(docs)
+    store = spark.read.parquet(f"{odd_dir}/risk_store.parquet").drop("batch_row_number")
+    assert_same_rows(back.select(*store.columns), store.collect())
+
+
+def test_documents_round_trip_in_another_zone(spark, tables_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        docs = SQ.serialize_rows(spark, tables_dir).collect()
+        back = SQ.expand_documents(spark.createDataFrame(docs)).select("record_id", "processed_at").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    store = {r["record_id"]: r for r in pq.read_table(f"{tables_dir}/risk_store.parquet").to_pylist()}
+    for d in docs[:50]:
+        assert json.loads(d["json"])["processed_at"] == _iso(store[d["id"]]["processed_at"])
+    assert len(back) == len(docs)
