@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
+from cardiowatch.operators.ordering import global_positions, running_totals
 
 # Largest vocabulary (all categorical features together) compiled into a model.
 MAX_LEVELS = 100_000
@@ -39,16 +40,17 @@ def _feature_frame(df: DataFrame, features: list[str]) -> DataFrame:
 def exact_medians(df: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Exact median of each numeric feature's present values (mean of the middle two).
 
-    Values are first counted per distinct (feature, value), so the ordered pass
-    that finds the middle ranks runs over distinct values, not rows.
+    Values are first counted per distinct (feature, value) with map-side
+    combining; running counts over the sorted distinct values then locate the
+    middle ranks, with the ordered pass spread over many tasks by range
+    partitioning, so neither a feature nor a frequent value lands in one task.
     """
     features = features or S.NUMERIC_FEATURES
     counts = numeric_long(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("feature")
+    cum = running_totals(counts, [F.col("value")], "_n", group_by=["feature"], out="_cum")
+    totals = counts.groupBy("feature").agg(F.sum("_n").alias("_m"))
     ranked = (
-        counts.withColumn("_cum", F.sum("_n").over(upto))
-        .withColumn("_m", F.sum("_n").over(whole))
+        cum.join(totals, "feature")
         .withColumn("_lo", F.floor((F.col("_m") + 1) / 2))
         .withColumn("_hi", F.floor(F.col("_m") / 2) + 1)
     )
@@ -56,7 +58,7 @@ def exact_medians(df: DataFrame, features: list[str] | None = None) -> DataFrame
     def hit(rank: str) -> Column:
         return (F.col("_cum") - F.col("_n") < F.col(rank)) & (F.col(rank) <= F.col("_cum"))
 
-    mids = ranked.groupBy("feature").agg(
+    mids = ranked.where(hit("_lo") | hit("_hi")).groupBy("feature").agg(
         F.max(F.when(hit("_lo"), F.col("value"))).alias("_v1"),
         F.max(F.when(hit("_hi"), F.col("value"))).alias("_v2"),
     )
@@ -87,8 +89,8 @@ def vocabularies(df: DataFrame, fills: dict[str, str | None], features: list[str
     features = features or S.CATEGORICAL_FEATURES
     filled = df.select(*[F.coalesce(F.col(f).cast("string"), F.lit(fills.get(f))).alias(f) for f in features])
     long = filled.unpivot([], features, "feature", "level").where(F.col("level").isNotNull()).distinct()
-    pos = Window.partitionBy("feature").orderBy("level")
-    return long.withColumn("position", (F.row_number().over(pos) - 1).cast("int"))
+    numbered = global_positions(long, [F.col("level")], group_by=["feature"], out="_pos")
+    return numbered.withColumn("position", (F.col("_pos") - 1).cast("int")).drop("_pos")
 
 
 @dataclass

@@ -66,3 +66,46 @@ def global_positions(
     return joined.withColumn(out, F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).drop(
         "_task", "_seq", "_first", "_before", "_p_task", *[f"_p_group{i}" for i in range(len(group_by))]
     )
+
+
+def running_totals(
+    df: DataFrame,
+    order_by: list,
+    weight: str,
+    group_by: list[str] | None = None,
+    out: str = "running_total",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the row and every row before it in its group.
+
+    Same layout as :func:`global_positions`: rows are range-partitioned on
+    (group, order) and written once; each task sums its own rows in order and
+    a per-task total table supplies what earlier tasks hold.
+    """
+    group_by = list(group_by or [])
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group_by] + [_as_col(c) for c in order_by]
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+    )
+    ranged = materialize(ranged, "running-totals")
+    in_task = Window.partitionBy("_task", *group_by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(weight).over(in_task))
+    per_task = ranged.groupBy("_task", *group_by).agg(F.sum(weight).alias("_task_total"))
+    earlier = Window.partitionBy(*group_by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    per_task = per_task.withColumn("_before", F.coalesce(F.sum("_task_total").over(earlier), F.lit(0))).select(
+        F.col("_task").alias("_p_task"), *[F.col(g).alias(f"_p_group{i}") for i, g in enumerate(group_by)], "_before"
+    )
+    if not group_by:
+        per_task = F.broadcast(per_task)
+    cond = [F.col("_task") == F.col("_p_task")] + [
+        F.col(g).eqNullSafe(F.col(f"_p_group{i}")) for i, g in enumerate(group_by)
+    ]
+    joined = local.join(per_task, cond, "inner")
+    return joined.withColumn(out, F.col("_before") + F.col("_local")).drop(
+        "_task", "_seq", "_local", "_before", "_p_task", *[f"_p_group{i}" for i in range(len(group_by))]
+    )
