@@ -132,13 +132,19 @@ def fit_preprocessing(df: DataFrame) -> Preprocessing:
     """Fit medians, modes and vocabularies, then moments of the median-filled values."""
     medians = {r["feature"]: r["median"] for r in exact_medians(df).collect()}
     mode_rows = {r["feature"]: r["mode"] for r in modes(df).collect()}
-    vocab_df = vocabularies(df, mode_rows)
-    n_levels = vocab_df.count()
-    if n_levels > MAX_LEVELS:
-        raise ValueError(f"categorical features hold {n_levels} levels; too many to compile into a model")
+    # The vocabulary becomes part of the model, so it is collected - after
+    # checking that it stays within the bound a model may hold.
+    filled = df.select(*[F.coalesce(F.col(f).cast("string"), F.lit(mode_rows.get(f))).alias(f)
+                         for f in S.CATEGORICAL_FEATURES])
+    levels = filled.unpivot([], S.CATEGORICAL_FEATURES, "feature", "level").where(F.col("level").isNotNull()).distinct()
+    rows = levels.limit(MAX_LEVELS + 1).collect()
+    if len(rows) > MAX_LEVELS:
+        raise ValueError(f"categorical features hold more than {MAX_LEVELS} levels; too many to compile into a model")
     vocab: dict[str, list[str]] = {}
-    for r in vocab_df.orderBy("feature", "position").collect():
+    for r in rows:
         vocab.setdefault(r["feature"], []).append(r["level"])
+    for f in vocab:
+        vocab[f].sort(key=lambda v: v.encode("utf-8"))
     pre = Preprocessing(medians=medians, modes=mode_rows, vocab=vocab)
     stats = moments(df, pre).collect()
     for r in stats:
