@@ -10,6 +10,7 @@ from cardiowatch.operators import topic as TP
 from cardiowatch.operators.messages import POSITION, decode_messages, envelope_project as _envelope_project
 from cardiowatch.operators.scoring import load_model
 from cardiowatch.operators.store import duplicate_keys, key_columns
+from cardiowatch.session import new_work_dir
 from cardiowatch.sources.tables import read_table
 
 
@@ -33,19 +34,33 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(*POSITION, *S.PAYLOAD_COLUMNS, "malformed")
 
 
-def malformed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positions whose payload is not one JSON object, with the payload text.
+def quarantined(envelopes: DataFrame) -> DataFrame:
+    """Distinct positions whose payload is not one JSON object, with the payload text.
 
     The flag is computed per message before the shuffle, so only quarantined
     messages are de-duplicated.
     """
-    decoded = decode_messages(_topic(spark, tables_dir), with_malformed=True, keep=POSITION + ["value"])
+    decoded = decode_messages(envelopes, with_malformed=True, keep=POSITION + ["value"])
     bad = decoded.where("malformed").select(
         *POSITION, "kafka_timestamp", F.col("value").cast("string").alias("payload")
     )
     return bad.dropDuplicates(POSITION)
 
 
+def malformed_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Set malformed messages aside in their own table and return that table.
+
+    The quarantine table is written below the checkpoint root unless
+    ``out_path`` names another place; the stores never see these messages.
+    """
+    out_path = out_path or new_work_dir(spark, "quarantine")
+    quarantined(_topic(spark, tables_dir)).write.mode("append").parquet(out_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out_path)
+
+
+QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, payload string"
+
+
 def decode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payload column: nulls, nulls among well-formed messages and NaN values.
 

@@ -167,32 +167,70 @@ def stream_subscribe(
 # --------------------------------------------------------------------------- store once
 def stream_ingest(
     spark: SparkSession, tables_dir: str, topic: KafkaTopic | FolderTopic | None = None,
-    settings: StreamSettings | None = None, own_path: str | None = None,
+    settings: StreamSettings | None = None, own_path: str | None = None, quarantine_path: str | None = None,
 ) -> DataFrame:
     """Store each message once in the record store; return the rows this job added.
 
     Every non-empty micro-batch is decoded, audited (its id, the write time and
-    positions by partition and offset) and merged with first-write-wins.
+    positions by partition and offset) and merged with first-write-wins; the
+    received, inserted and already-present counts of each batch are appended
+    to ``<store>_accounting``.  With ``quarantine_path`` malformed messages go
+    to that table instead of being stored as all-null records.
     """
     settings = settings or StreamSettings()
     store = ST.KeyedStore(spark, S.RECORD_STORE_SCHEMA, own_path or new_work_dir(spark, "records"),
                           [table_path(tables_dir, "record_store")])
-    run = ingest_into(store, decode_stream(spark, _topic_of(tables_dir, topic)), settings)
+    run = ingest_into(store, _decoded_stream(spark, _topic_of(tables_dir, topic)), settings, quarantine_path)
     log.info("ingest run drained=%s batches=%s", run.drained, run.batches)
     return store.read_own().drop("record_id")
 
 
-def ingest_into(store: ST.KeyedStore, decoded: DataFrame, settings: StreamSettings) -> StreamRun:
+ACCOUNTING_SCHEMA = "batch_id bigint, received bigint, inserted bigint, matched bigint, written_at timestamp"
+
+
+def log_accounting(spark: SparkSession, path: str, batch_id: int, counts: ST.WriteCounts) -> dict:
+    """Append one row of per-batch write counts to the store's accounting table."""
+    row = [(batch_id, counts.received, counts.inserted, counts.matched)]
+    spark.createDataFrame(row, "batch_id bigint, received bigint, inserted bigint, matched bigint").withColumn(
+        "written_at", F.current_timestamp()
+    ).write.mode("append").parquet(path)
+    return {"received": counts.received, "inserted": counts.inserted, "matched": counts.matched}
+
+
+def split_malformed(batch: DataFrame, quarantine_path: str | None) -> DataFrame:
+    """With a quarantine table, divert malformed messages there and keep the rest."""
+    if quarantine_path is None:
+        return batch.drop("malformed", "value")
+    batch = batch.persist()
+    bad = batch.where("malformed").select(
+        *POSITION, "kafka_timestamp", F.col("value").cast("string").alias("payload")
+    ).dropDuplicates(POSITION)
+    bad.write.mode("append").parquet(quarantine_path)
+    return batch.where(~F.col("malformed")).drop("malformed", "value")
+
+
+def ingest_into(
+    store: ST.KeyedStore, decoded: DataFrame, settings: StreamSettings, quarantine_path: str | None = None
+) -> StreamRun:
+    spark = decoded.sparkSession
+
     def handle(batch: DataFrame, batch_id: int):
         if batch.isEmpty():
             return None
-        audited = ST.add_ingest_audit(batch, batch_id, F.current_timestamp())
+        kept = split_malformed(batch, quarantine_path)
+        audited = ST.add_ingest_audit(kept, batch_id, F.current_timestamp())
         counts = store.merge(audited)
-        return {"received": counts.received, "inserted": counts.inserted, "matched": counts.matched}
+        batch.unpersist()
+        return log_accounting(spark, store.own_path + "_accounting", batch_id, counts)
 
     return run_stream(decoded, handle, settings, "ingest")
 
 
+def _decoded_stream(spark: SparkSession, topic: KafkaTopic | FolderTopic) -> DataFrame:
+    """Decoded records that still carry the payload and its malformed flag."""
+    return decode_messages(subscribe(spark, topic), with_malformed=True, keep=["value"])
+
+
 def _registry(spark: SparkSession, tables_dir: str, versions: list[str] | None = None) -> dict[str, LogisticModel]:
     return load_registry_models(
         read_table(spark, tables_dir, "model_inputs"), read_table(spark, tables_dir, "model_terms"), versions
@@ -202,13 +240,14 @@ def _registry(spark: SparkSession, tables_dir: str, versions: list[str] | None =
 def stream_score(
     spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3", model_version: str | None = None,
     topic: KafkaTopic | FolderTopic | None = None, settings: StreamSettings | None = None,
-    own_path: str | None = None,
+    own_path: str | None = None, quarantine_path: str | None = None,
 ) -> DataFrame:
     """Score each message once into the prediction store; return the rows this job added.
 
     The model is loaded from the registry for every non-empty micro-batch, so
     a replaced model applies from the next batch.  Stored rows are never
-    rescored.
+    rescored.  Per-batch counts go to ``<store>_accounting``; with
+    ``quarantine_path`` malformed messages are set aside instead of scored.
     """
     settings = settings or StreamSettings()
     version = model_version or model
@@ -222,14 +261,16 @@ def stream_score(
         if model not in models:
             raise LookupError(f"model {model!r} is not in the registry")
         now = F.current_timestamp()
-        audited = ST.add_ingest_audit(batch, batch_id, now)
+        kept = split_malformed(batch, quarantine_path)
+        audited = ST.add_ingest_audit(kept, batch_id, now)
         scored = audited.withColumns(models[model].score_columns()).withColumns(
             {"model_version": F.lit(version), "processed_at": now}
         )
         counts = store.merge(scored)
-        return {"received": counts.received, "inserted": counts.inserted, "matched": counts.matched}
+        batch.unpersist()
+        return log_accounting(spark, store.own_path + "_accounting", batch_id, counts)
 
-    run_stream(decode_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "score")
+    run_stream(_decoded_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "score")
     cols = S.DECODED_COLUMNS + ["prediction", "prediction_label", "probability", "model_version", "processed_at",
                                 "ingestion_batch_id", "inserted_at", "batch_row_number"]
     return store.read_own().select(*cols)
