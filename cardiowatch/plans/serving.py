@@ -591,3 +591,42 @@ def expand_documents(documents: DataFrame, json_col: str = "json") -> DataFrame:
         c = F.col(f"d.`{f.name}`")
         cols.append((from_iso_utc(c) if f.dataType.typeName() == "timestamp" else c).alias(f.name))
     return parsed.select(*cols)
+
+
+def risk_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored predictions per exported source file: volume, risk share, mean probability, time span."""
+    store = _store(spark, tables_dir).select("source_file", "prediction_label", "probability", "processed_at")
+    rows = F.count(F.lit(1))
+    risk = F.count_if(A.is_risk())
+    return store.groupBy("source_file").agg(
+        rows.alias("rows"), risk.alias("risk_rows"), (risk / rows).cast("double").alias("risk_share"),
+        F.avg("probability").alias("mean_probability"),
+        F.min("processed_at").alias("first_processed_at"), F.max("processed_at").alias("last_processed_at"),
+    )
+
+
+RISK_BY_SOURCE_FILE_SQL = """
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(prediction_label = 'risk') AS BIGINT) AS risk_rows,
+       count_if(prediction_label = 'risk') / count(*) AS risk_share, avg(probability) AS mean_probability,
+       min(processed_at) AS first_processed_at, max(processed_at) AS last_processed_at
+FROM risk_store GROUP BY source_file
+"""
+
+
+def risk_by_processing_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored predictions per UTC hour of scoring: records, risk and no-risk labels, mean probability."""
+    from cardiowatch.functions.times import utc_hour_start
+
+    store = _store(spark, tables_dir).select("processed_at", "prediction_label", "probability")
+    return store.groupBy(utc_hour_start(F.col("processed_at")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(A.is_risk()).alias("risk"),
+        F.count_if(A.is_no_risk()).alias("no_risk"), F.avg("probability").alias("mean_probability"),
+    )
+
+
+RISK_BY_PROCESSING_HOUR_SQL = """
+SELECT date_trunc('hour', processed_at) AS hour_start, CAST(count(*) AS BIGINT) AS records,
+       CAST(count_if(prediction_label = 'risk') AS BIGINT) AS risk,
+       CAST(count_if(prediction_label = 'no_risk') AS BIGINT) AS no_risk, avg(probability) AS mean_probability
+FROM risk_store GROUP BY 1
+"""

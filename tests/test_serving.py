@@ -30,6 +30,8 @@ CASES = [
     (Q.model_version_comparison, Q.MODEL_VERSION_COMPARISON_SQL),
     (Q.store_prediction_quality, Q.STORE_PREDICTION_QUALITY_SQL),
     (Q.score_calibration, Q.SCORE_CALIBRATION_SQL),
+    (Q.risk_by_source_file, Q.RISK_BY_SOURCE_FILE_SQL),
+    (Q.risk_by_processing_hour, Q.RISK_BY_PROCESSING_HOUR_SQL),
 ]
 
 
