@@ -9,6 +9,7 @@ locally; a tiny per-task count table turns the local numbers into positions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,23 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ranged(df: DataFrame, order_by: list, group_by: list[str], n: int, purpose: str) -> DataFrame:
+    """Range-partition on (group, order, salt), number rows per task, write once, read back."""
+    keys = [F.col(g).asc_nulls_first() for g in group_by] + [_as_col(c) for c in order_by]
+    staged = df.withColumn("_salt", F.rand(17)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            staged.repartitionByRange(n, *keys, F.col("_salt"))
+            .sortWithinPartitions(*keys, F.col("_salt"))
+            .withColumn("_task", F.spark_partition_id())
+            .withColumn("_seq", F.monotonically_increasing_id())
+            .drop("_salt")
+        )
+        return materialize(ranged, purpose)
+    finally:
+        staged.unpersist()
+
+
 def global_positions(
     df: DataFrame,
     order_by: list,
@@ -36,14 +54,7 @@ def global_positions(
     group_by = list(group_by or [])
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in group_by] + [_as_col(c) for c in order_by]
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    ranged = materialize(ranged, "positions")
+    ranged = _ranged(df, order_by, group_by, n, "positions")
     per_task = ranged.groupBy("_task", *group_by).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first")
     )
@@ -85,14 +96,7 @@ def running_totals(
     group_by = list(group_by or [])
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in group_by] + [_as_col(c) for c in order_by]
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    ranged = materialize(ranged, "running-totals")
+    ranged = _ranged(df, order_by, group_by, n, "running-totals")
     in_task = Window.partitionBy("_task", *group_by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(weight).over(in_task))
     per_task = ranged.groupBy("_task", *group_by).agg(F.sum(weight).alias("_task_total"))
