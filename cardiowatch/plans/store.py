@@ -19,9 +19,15 @@ def _clock(clock: datetime | str | None):
 
 
 def audited_batch(spark: SparkSession, tables_dir: str, batch_id: int = 0, clock: datetime | str | None = None) -> DataFrame:
-    """All topic messages decoded and audited as one ingestion batch."""
-    decoded = decode_messages(read_table(spark, tables_dir, "intake_messages"))
-    return ST.add_ingest_audit(decoded, batch_id, _clock(clock))
+    """All topic messages decoded and audited as one ingestion batch.
+
+    Positions only need the stream position, so they are assigned on the raw
+    envelopes; decoding then runs after the range shuffle, spread evenly over
+    its tasks.
+    """
+    envelopes = read_table(spark, tables_dir, "intake_messages").select("value", *S.TRANSPORT_COLUMNS)
+    audited = ST.add_ingest_audit(envelopes, batch_id, _clock(clock))
+    return decode_messages(audited, keep=S.INGEST_AUDIT_COLUMNS)
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str, batch_id: int = 0, clock: datetime | str | None = None) -> DataFrame:

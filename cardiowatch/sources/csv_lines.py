@@ -100,9 +100,10 @@ def numbered_rows(lines: DataFrame, only_complete_files: bool = True) -> DataFra
         heads = heads.where("header_ok")
     body = data_lines(clean).where(~F.col("blank"))
     body = with_headers(body, heads.select("file_name", "header"))
-    body = body.withColumn("cells", split_cells(F.col("line")))
-    return global_positions(body, [F.col("line_no")], group_by=["file_name"], out="row_number").withColumn(
-        "row_number", F.col("row_number").cast("int")
+    numbered = global_positions(body, [F.col("line_no")], group_by=["file_name"], out="row_number")
+    # Cells are split after the range shuffle, so the work is spread over its tasks.
+    return numbered.withColumn("row_number", F.col("row_number").cast("int")).withColumn(
+        "cells", split_cells(F.col("line"))
     )
 
 
