@@ -43,6 +43,3 @@ def decode_messages(envelopes: DataFrame, with_malformed: bool = False, keep: li
     return out if with_malformed else out.drop("malformed")
 
 
-def distinct_positions(envelopes: DataFrame) -> DataFrame:
-    """One row per (partition, offset); redeliveries of a position are identical copies."""
-    return envelopes.dropDuplicates(POSITION)

@@ -9,7 +9,6 @@ whole-stage code generation with no Python and no join.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -168,5 +167,3 @@ def score(df: DataFrame, model: LogisticModel) -> DataFrame:
     return df.withColumns(model.score_columns())
 
 
-def sigmoid(z: float) -> float:
-    return 1.0 / (1.0 + math.exp(-z))

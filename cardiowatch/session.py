@@ -1,14 +1,10 @@
-"""Session helpers: shared working folders and size-checked broadcast joins."""
+"""Session helpers: shared working folders and lineage cuts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,14 +24,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below :func:`checkpoint_root`."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return sc.getCheckpointDir()
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job (stream checkpoint, sink, artifact)."""
     return f"{checkpoint_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -53,20 +41,3 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when it is proven small.
-
-    The small side is counted first; when it holds at most ``row_limit`` rows it
-    is broadcast, otherwise the join is left to a shuffle (and to adaptive skew
-    handling).  Callers pass a side that is cheap to count (an aggregate or a
-    cached result).
-    """
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)

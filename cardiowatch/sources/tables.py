@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -74,8 +73,3 @@ def read_store(spark: SparkSession, path: str, store_schema: T.StructType) -> Da
         raise
 
 
-def store_exists(path: str) -> bool:
-    """Whether a local or mounted store path exists (remote paths are assumed to)."""
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.replace("file:", "", 1))
