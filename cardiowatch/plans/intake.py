@@ -64,7 +64,10 @@ def csv_file_report(spark: SparkSession, tables_dir: str, lines: DataFrame | Non
     """Per file: header completeness, data and blank lines, short and long rows, nulled cells."""
     clean = CL.distinct_lines(_lines(spark, tables_dir, lines))
     heads = CL.headers(clean).select("file_name", "header", "header_ok")
-    body = CL.with_headers(CL.data_lines(clean), heads.select("file_name", "header"))
+    # A file whose first line is missing still gets a row (its header is not ok).
+    files = clean.select("file_name").distinct().join(heads.select("file_name", "header_ok"), "file_name", "left")
+    heads = heads.select("file_name", "header")
+    body = CL.data_lines(clean).join(heads, "file_name", "left")
     body = body.withColumn("cells", CL.split_cells(F.col("line")))
     body = CL.with_clinical_values(body, keep_text=True)
     nulled = [F.when(F.col(f"_txt_{c}").isNotNull() & F.col(c).isNull(), F.lit(1)).otherwise(F.lit(0))
@@ -80,9 +83,9 @@ def csv_file_report(spark: SparkSession, tables_dir: str, lines: DataFrame | Non
         F.count_if(data & (width > header_width)).alias("long_rows"),
         F.coalesce(F.sum(F.when(data, bad_cells)), F.lit(0)).cast("long").alias("bad_cells"),
     )
-    out = heads.select("file_name", "header_ok").join(per_file, "file_name", "left")
+    out = files.join(per_file, "file_name", "left")
     return out.select(
-        "file_name", "header_ok",
+        "file_name", F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("data_rows", "blank_lines", "short_rows", "long_rows", "bad_cells")],
     )
