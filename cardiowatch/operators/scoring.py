@@ -139,14 +139,15 @@ def load_registry_models(inputs: DataFrame, terms: DataFrame, versions: list[str
     if versions is not None:
         inputs = inputs.where(F.col("model_version").isin(versions))
         terms = terms.where(F.col("model_version").isin(versions))
-    n_params = inputs.count() + terms.count()
-    if n_params > MAX_MODEL_PARAMETERS:
-        raise ValueError(f"model registry selection holds {n_params} parameter rows; refusing to compile")
+    input_rows = inputs.limit(MAX_MODEL_PARAMETERS + 1).collect()
+    term_rows = terms.limit(MAX_MODEL_PARAMETERS + 1).collect()
+    if len(input_rows) + len(term_rows) > MAX_MODEL_PARAMETERS:
+        raise ValueError(f"model registry selection holds over {MAX_MODEL_PARAMETERS} parameter rows; refusing to compile")
     by_version_inputs: dict[str, list] = {}
     by_version_terms: dict[str, list] = {}
-    for r in inputs.collect():
+    for r in input_rows:
         by_version_inputs.setdefault(r["model_version"], []).append(r)
-    for r in terms.collect():
+    for r in term_rows:
         by_version_terms.setdefault(r["model_version"], []).append(r)
     names = set(by_version_inputs) | set(by_version_terms)
     return {v: model_from_rows(v, by_version_inputs.get(v, []), by_version_terms.get(v, [])) for v in names}

@@ -283,10 +283,10 @@ MAX_RELEASES = 10_000
 def load_releases(spark: SparkSession, tables_dir: str) -> list[tuple[str, object]]:
     """All (version, released_at) pairs of the registry; their number is checked first."""
     rel = read_table(spark, tables_dir, "model_releases").select("model_version", "released_at").distinct()
-    n = rel.count()
-    if n > MAX_RELEASES:
-        raise ValueError(f"{n} model releases are too many to compile into one scoring expression")
-    return [(r["model_version"], r["released_at"]) for r in rel.collect() if r["released_at"] is not None]
+    rows = rel.limit(MAX_RELEASES + 1).collect()
+    if len(rows) > MAX_RELEASES:
+        raise ValueError(f"over {MAX_RELEASES} model releases are too many to compile into one scoring expression")
+    return [(r["model_version"], r["released_at"]) for r in rows if r["released_at"] is not None]
 
 
 def model_in_force(releases: list[tuple[str, object]]):
