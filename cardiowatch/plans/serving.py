@@ -551,13 +551,19 @@ def risk_summary(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFr
 
     ``distribution`` maps each label (null and empty folded into ``unknown``) to
     its row count; ``top_high_probability`` holds the ``top_k`` most probable
-    predictions over all labels in a total order.  Both parts are aggregated
-    on the executors; only the final row is small.
+    predictions over all labels in a total order.  Counts, percentage and the
+    map all come from one aggregate of the per-label counts; the top list is a
+    per-task top-k.  The two one-row parts are stacked and folded into a row.
     """
     store = _store(spark, tables_dir)
-    counts = A.label_counts(store.select("prediction_label"))
-    dist = A.label_distribution(store.select("prediction_label")).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "rows")))).alias("distribution")
+    per_label = A.label_distribution(store.select("prediction_label"))
+    total = F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
+    risk = F.coalesce(F.sum(F.when(F.col("label") == S.RISK_LABEL, F.col("rows"))), F.lit(0)).cast("long")
+    no_risk = F.coalesce(F.sum(F.when(F.col("label") == S.NO_RISK_LABEL, F.col("rows"))), F.lit(0)).cast("long")
+    counts = per_label.agg(
+        total.alias("total_records"), risk.alias("risk"), no_risk.alias("no_risk"),
+        A.risk_percentage(total, risk).alias("risk_percentage"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "rows")))).alias("distribution"),
     )
     top = A.top_ordered(store, A.highest_first(), top_k).select(
         F.struct(
@@ -565,34 +571,15 @@ def risk_summary(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFr
             "model_version", "Age", "Sex", "ChestPainType",
         ).alias("item")
     ).agg(F.transform(F.array_sort(F.collect_list("item")), lambda x: x.dropFields("rank")).alias("top_high_probability"))
-    return counts.crossJoin(dist).crossJoin(top).select(
-        F.col("total").alias("total_records"), "risk", "no_risk",
-        A.risk_percentage(F.col("total"), F.col("risk")).alias("risk_percentage"),
+    stacked = counts.unionByName(top, allowMissingColumns=True)
+    one = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in counts.columns + ["top_high_probability"]])
+    return one.select(
+        "total_records", "risk", "no_risk", "risk_percentage",
         F.coalesce("distribution", F.create_map().cast("map<string,bigint>")).alias("distribution"),
         F.coalesce("top_high_probability", F.array()).alias("top_high_probability"),
     )
 
 
-def expand_documents(documents: DataFrame, json_col: str = "json") -> DataFrame:
-    """Typed rows from served JSON documents (the inverse of :func:`serialize_rows`).
-
-    ISO timestamps are read as UTC; NaN tokens become NaN; the document ``id``
-    becomes ``record_id``.  This is how a dashboard turns the service's JSON
-    into its Predictions, Patients and top-probability tables.
-    """
-    served = [f for f in S.RISK_STORE_SCHEMA.fields if f.name in SERVED_FIELDS]
-    text_schema = ", ".join(
-        ["id string"]
-        + [f"`{f.name}` {'string' if f.dataType.typeName() == 'timestamp' else f.dataType.simpleString()}" for f in served]
-    )
-    parsed = documents.select(F.from_json(F.col(json_col), text_schema).alias("d"))
-    cols = [F.col("d.id").alias("record_id")]
-    for f in served:
-        c = F.col(f"d.`{f.name}`")
-        cols.append((from_iso_utc(c) if f.dataType.typeName() == "timestamp" else c).alias(f.name))
-    return parsed.select(*cols)
-
-
 def risk_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored predictions per exported source file: volume, risk share, mean probability, time span."""
     store = _store(spark, tables_dir).select("source_file", "prediction_label", "probability", "processed_at")

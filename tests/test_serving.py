@@ -83,3 +83,16 @@ def test_empty_store_summaries(spark, tmp_path):
 
 def test_missing_store_reads_empty(spark, tmp_path):
     assert Q.store_scan(spark, str(tmp_path / "nowhere")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_risk_summary_agrees_with_its_parts(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    summary = Q.risk_summary(spark, path).first()
+    counts = Q.label_counts(spark, path).first()
+    assert (summary["total_records"], summary["risk"], summary["no_risk"]) == (counts["total"], counts["risk"], counts["no_risk"])
+    dist = {r["label"]: r["rows"] for r in Q.label_distribution(spark, path).collect()}
+    assert summary["distribution"] == dist
+    top = [r["id"] for r in Q.top_probability(spark, path).orderBy("rank").collect()]
+    assert [i["id"] for i in summary["top_high_probability"]] == top
+    assert summary["risk_percentage"] == Q.risk_percentage(spark, path).first()["risk_percentage"]
