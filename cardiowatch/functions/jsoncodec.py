@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +76,4 @@ def json_object(pairs: list[tuple[str, Column]]) -> Column:
 
 
 def _quote_key(key: str) -> str:
-    import json
-
     return json.dumps(key, ensure_ascii=False)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
 from cardiowatch.functions.jsoncodec import json_number, json_object, json_string
-from cardiowatch.functions.times import from_iso_utc, iso_utc
+from cardiowatch.functions.times import from_iso_utc, iso_utc, utc_hour_start
 from cardiowatch.operators import analytics as A
 from cardiowatch.sources.tables import read_store, read_table, table_path
 
@@ -602,8 +602,6 @@ FROM risk_store GROUP BY source_file
 
 def risk_by_processing_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored predictions per UTC hour of scoring: records, risk and no-risk labels, mean probability."""
-    from cardiowatch.functions.times import utc_hour_start
-
     store = _store(spark, tables_dir).select("processed_at", "prediction_label", "probability")
     return store.groupBy(utc_hour_start(F.col("processed_at")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(A.is_risk()).alias("risk"),
