@@ -209,6 +209,19 @@ def split_malformed(batch: DataFrame, quarantine_path: str | None) -> DataFrame:
     return batch.where(~F.col("malformed")).drop("malformed", "value")
 
 
+def stream_ingest_accounting(
+    spark: SparkSession, tables_dir: str, topic: KafkaTopic | FolderTopic | None = None,
+    settings: StreamSettings | None = None, own_path: str | None = None,
+) -> DataFrame:
+    """Run the ingest stream and return its per-batch received, inserted and already-present counts."""
+    own_path = own_path or new_work_dir(spark, "records")
+    stream_ingest(spark, tables_dir, topic=topic, settings=settings, own_path=own_path)
+    log_path = own_path + "_accounting"
+    if not _exists(spark, log_path):
+        return spark.createDataFrame([], ACCOUNTING_SCHEMA)
+    return spark.read.schema(ACCOUNTING_SCHEMA).parquet(log_path)
+
+
 def ingest_into(
     store: ST.KeyedStore, decoded: DataFrame, settings: StreamSettings, quarantine_path: str | None = None
 ) -> StreamRun:

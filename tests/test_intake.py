@@ -211,3 +211,9 @@ def test_csv_files_end_to_end(spark, tables_dir, tmp_path):
         (folder / name).write_text("".join(line + "\n" for _, line in lines), encoding="utf-8")
     from_files = Q.csv_to_table(spark, "unused", lines=read_csv_lines(spark, str(folder)))
     assert_same_rows(from_files, _reference_table(tables_dir))
+
+
+def test_csv_to_topic_limit(spark, tables_dir):
+    sent = Q.csv_to_topic(spark, tables_dir, limit=2).collect()
+    table = [r for r in _reference_table(tables_dir) if r[1] <= 2]
+    assert sorted((r["source_file"], r["row_number"]) for r in sent) == sorted((r[0], r[1]) for r in table)
