@@ -268,3 +268,47 @@ def scored_messages(spark: SparkSession, tables_dir: str, model: str = "lr_balan
     m = load_model(spark, tables_dir, model)
     decoded = decode_messages(_topic(spark, tables_dir)).dropDuplicates(POSITION)
     return decoded.withColumns(m.score_columns()).withColumn("model_version", F.lit(model))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3") -> DataFrame:
+    """How far incoming messages drift from what a registered model was fitted on.
+
+    Over the distinct topic positions, per feature: the share of missing
+    inputs (null, or NaN for numbers; malformed messages count as missing),
+    and for numeric features the mean of present values and its distance from
+    the model's centre in units of its spread; for categorical features the
+    share of present values that match none of the model's levels.  One scan
+    and one aggregate over narrow per-message flags.
+    """
+    m = load_model(spark, tables_dir, model)
+    decoded = decode_messages(_topic(spark, tables_dir)).dropDuplicates(POSITION)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for f in S.NUMERIC_FEATURES:
+        d = F.col(f).cast("double")
+        present = d.isNotNull() & ~F.isnan(d)
+        aggs += [F.count_if(~present).alias(f"_miss_{f}"), F.avg(F.when(present, d)).alias(f"_mean_{f}")]
+    for f in S.CATEGORICAL_FEATURES:
+        levels = list(m.level_weight.get(f, {}))
+        known = F.col(f).isin(levels) if levels else F.lit(False)
+        aggs += [F.count_if(F.col(f).isNull()).alias(f"_miss_{f}"),
+                 F.count_if(F.col(f).isNotNull() & ~known).alias(f"_unseen_{f}")]
+    totals = decoded.agg(*aggs)
+    n = F.col("_n")
+    rows = []
+    for f in S.NUMERIC_FEATURES:
+        center, spread = m.center.get(f), m.spread.get(f)
+        shift = (F.col(f"_mean_{f}") - F.lit(center)) / F.lit(spread) if center is not None and spread else F.lit(None)
+        rows.append(F.struct(
+            F.lit(f).alias("feature"), F.lit("numeric").alias("role"), n.alias("messages"),
+            F.try_divide(F.col(f"_miss_{f}"), n).cast("double").alias("missing_share"),
+            F.col(f"_mean_{f}").alias("mean"), shift.cast("double").alias("shift_in_spreads"),
+            F.lit(None).cast("double").alias("unseen_share"),
+        ))
+    for f in S.CATEGORICAL_FEATURES:
+        rows.append(F.struct(
+            F.lit(f).alias("feature"), F.lit("categorical").alias("role"), n.alias("messages"),
+            F.try_divide(F.col(f"_miss_{f}"), n).cast("double").alias("missing_share"),
+            F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("shift_in_spreads"),
+            F.try_divide(F.col(f"_unseen_{f}"), n - F.col(f"_miss_{f}")).cast("double").alias("unseen_share"),
+        ))
+    return totals.select(F.inline(F.array(*rows)))

@@ -108,3 +108,29 @@ def test_shadow_scoring_counts_every_position(spark, tables_dir):
     assert sum(r["messages"] for r in out) == positions
     assert all(r["prediction_a"] in (0, 1) and r["prediction_b"] in (0, 1) for r in out)
     assert not any(math.isnan(r["mean_delta"]) for r in out)
+
+
+def test_feature_drift_matches_python(spark, odd_dir):
+    from cardiowatch.operators.scoring import load_model
+
+    m = load_model(spark, odd_dir, "lr_balanced_v3")
+    table = pq.read_table(f"{odd_dir}/intake_messages.parquet").to_pylist()
+    positions = {}
+    for r in table:
+        positions[(r["kafka_partition"], r["kafka_offset"])] = _decode_reference(r["value"])[0]
+    rows = list(positions.values())
+    n = len(rows)
+    got = {r["feature"]: r for r in Q.feature_drift(spark, odd_dir).collect()}
+    for f in S.NUMERIC_FEATURES:
+        i = S.PAYLOAD_COLUMNS.index(f)
+        present = [float(r[i]) for r in rows if r[i] is not None and not math.isnan(float(r[i]))]
+        assert got[f]["missing_share"] == pytest.approx((n - len(present)) / n)
+        mean = sum(present) / len(present)
+        assert got[f]["mean"] == pytest.approx(mean)
+        assert got[f]["shift_in_spreads"] == pytest.approx((mean - m.center[f]) / m.spread[f])
+    for f in S.CATEGORICAL_FEATURES:
+        i = S.PAYLOAD_COLUMNS.index(f)
+        present = [r[i] for r in rows if r[i] is not None]
+        assert got[f]["missing_share"] == pytest.approx((n - len(present)) / n)
+        unseen = sum(1 for v in present if v not in m.level_weight.get(f, {}))
+        assert got[f]["unseen_share"] == pytest.approx(unseen / len(present))
