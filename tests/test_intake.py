@@ -53,7 +53,7 @@ def _cells(line: str) -> list[str]:
     return next(csv.reader([line])) if line != "" else [""]
 
 
-def _reference_table(folder: str) -> list[tuple]:
+def _python_table(folder: str) -> list[tuple]:
     out = []
     for f, lines in _files(folder).items():
         if not lines or lines[0][0] != 1:
@@ -88,7 +88,7 @@ def _reference_table(folder: str) -> list[tuple]:
 @pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
 def test_csv_to_table_matches_python_reader(spark, request, folder):
     path = request.getfixturevalue(folder)
-    assert_same_rows(Q.csv_to_table(spark, path), _reference_table(path))
+    assert_same_rows(Q.csv_to_table(spark, path), _python_table(path))
 
 
 @pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
@@ -105,7 +105,7 @@ def test_header_check(spark, request, folder):
 
 
 def test_ingest_limit_keeps_first_rows(spark, tables_dir):
-    table = _reference_table(tables_dir)
+    table = _python_table(tables_dir)
     assert_same_rows(Q.ingest_limit(spark, tables_dir, 2), [r for r in table if r[1] <= 2])
     assert Q.ingest_limit(spark, tables_dir, 0).count() == len(table)
 
@@ -134,7 +134,7 @@ def test_file_report_counts(spark, odd_dir):
 
 def test_csv_to_topic_messages_decode_to_table(spark, odd_dir):
     sent = {(r["source_file"], r["row_number"]): json.loads(r["value"]) for r in Q.csv_to_topic(spark, odd_dir).collect()}
-    table = _reference_table(odd_dir)
+    table = _python_table(odd_dir)
     assert len(sent) == len(table)
     for row in table:
         msg = sent[(row[0], row[1])]
@@ -210,10 +210,10 @@ def test_csv_files_end_to_end(spark, tables_dir, tmp_path):
     for name, lines in _files(tables_dir).items():
         (folder / name).write_text("".join(line + "\n" for _, line in lines), encoding="utf-8")
     from_files = Q.csv_to_table(spark, "unused", lines=read_csv_lines(spark, str(folder)))
-    assert_same_rows(from_files, _reference_table(tables_dir))
+    assert_same_rows(from_files, _python_table(tables_dir))
 
 
 def test_csv_to_topic_limit(spark, tables_dir):
     sent = Q.csv_to_topic(spark, tables_dir, limit=2).collect()
-    table = [r for r in _reference_table(tables_dir) if r[1] <= 2]
+    table = [r for r in _python_table(tables_dir) if r[1] <= 2]
     assert sorted((r["source_file"], r["row_number"]) for r in sent) == sorted((r[0], r[1]) for r in table)

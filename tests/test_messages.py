@@ -34,7 +34,7 @@ class _Raw(str):
     """A JSON number kept as the text it was written with."""
 
 
-def _decode_reference(value: bytes | None) -> tuple[list, bool]:
+def _python_decode(value: bytes | None) -> tuple[list, bool]:
     """Decode one payload with Python's json module, following the message rules."""
     text = "" if value is None else value.decode("utf-8", errors="replace")
     try:
@@ -70,7 +70,7 @@ def test_json_decode_matches_python_decoder(spark, request, folder):
     table = pq.read_table(f"{path}/intake_messages.parquet").to_pylist()
     expected = []
     for r in table:
-        values, malformed = _decode_reference(r["value"])
+        values, malformed = _python_decode(r["value"])
         expected.append((r["kafka_partition"], r["kafka_offset"], *values, malformed))
     assert_same_rows(Q.json_decode(spark, path), expected)
 
@@ -117,7 +117,7 @@ def test_feature_drift_matches_python(spark, odd_dir):
     table = pq.read_table(f"{odd_dir}/intake_messages.parquet").to_pylist()
     positions = {}
     for r in table:
-        positions[(r["kafka_partition"], r["kafka_offset"])] = _decode_reference(r["value"])[0]
+        positions[(r["kafka_partition"], r["kafka_offset"])] = _python_decode(r["value"])[0]
     rows = list(positions.values())
     n = len(rows)
     got = {r["feature"]: r for r in Q.feature_drift(spark, odd_dir).collect()}
