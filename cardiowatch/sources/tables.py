@@ -63,8 +63,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_store(spark: SparkSession, path: str, store_schema: T.StructType) -> DataFrame:
-    """Read a keyed store; a store that was never written reads as empty."""
+def read_store(spark: SparkSession, path: str, store_schema: T.StructType | str) -> DataFrame:
+    """Read a keyed store or job output; one that was never written reads as empty.
+
+    ``store_schema`` is a ``StructType`` or a DDL string.
+    """
     try:
         return spark.read.schema(store_schema).parquet(path)
     except AnalysisException as err:

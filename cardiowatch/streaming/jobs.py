@@ -24,7 +24,7 @@ from cardiowatch.operators import store as ST
 from cardiowatch.operators.messages import POSITION, decode_messages
 from cardiowatch.operators.scoring import LogisticModel, load_registry_models
 from cardiowatch.session import new_work_dir
-from cardiowatch.sources.tables import read_table, table_path
+from cardiowatch.sources.tables import read_store, read_table, table_path
 from cardiowatch.sources.topic import FolderTopic, KafkaTopic, subscribe
 
 log = logging.getLogger(__name__)
@@ -114,14 +114,7 @@ def stream_decode(
         return {}
 
     run_stream(decode_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "decode")
-    return spark.read.schema(S.DECODED_SCHEMA).parquet(out_path) if _exists(spark, out_path) else spark.createDataFrame([], S.DECODED_SCHEMA)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return read_store(spark, out_path, S.DECODED_SCHEMA)
 
 
 def console_sink(
@@ -159,9 +152,7 @@ def stream_subscribe(
         return {}
 
     run_stream(stream, handle, settings, "subscribe")
-    if not _exists(spark, out_path):
-        return spark.createDataFrame([], S.ENVELOPE_SCHEMA)
-    return spark.read.schema(S.ENVELOPE_SCHEMA).parquet(out_path)
+    return read_store(spark, out_path, S.ENVELOPE_SCHEMA)
 
 
 # --------------------------------------------------------------------------- store once
@@ -216,10 +207,7 @@ def stream_ingest_accounting(
     """Run the ingest stream and return its per-batch received, inserted and already-present counts."""
     own_path = own_path or new_work_dir(spark, "records")
     stream_ingest(spark, tables_dir, topic=topic, settings=settings, own_path=own_path)
-    log_path = own_path + "_accounting"
-    if not _exists(spark, log_path):
-        return spark.createDataFrame([], ACCOUNTING_SCHEMA)
-    return spark.read.schema(ACCOUNTING_SCHEMA).parquet(log_path)
+    return read_store(spark, own_path + "_accounting", ACCOUNTING_SCHEMA)
 
 
 def ingest_into(
@@ -349,9 +337,7 @@ def stream_model_refresh(
     run_stream(decode_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "refresh")
     schema = ("kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, model_version string, "
               "prediction int, prediction_label string, probability double")
-    if not _exists(spark, out_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_path)
+    return read_store(spark, out_path, schema)
 
 
 # --------------------------------------------------------------------------- hourly monitor
