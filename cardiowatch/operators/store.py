@@ -191,7 +191,9 @@ class KeyedStore:
                 if "record_id" in self.schema.fieldNames() and "record_id" not in fresh.columns:
                     fresh = fresh.withColumn("record_id", F.lit(None).cast("string"))
                 fresh = fresh.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-                fresh.write.mode("append").parquet(self.own_path)
+                # Sorted files keep tight offset ranges per row group, so later
+                # range-bounded lookups skip most of the stored history.
+                fresh.sortWithinPartitions("kafka_partition", "kafka_offset").write.mode("append").parquet(self.own_path)
             received = counts["received"]
             distinct = counts["inserted"] + counts["matched"]
             return WriteCounts(received, counts["inserted"], counts["matched"], received - distinct)
