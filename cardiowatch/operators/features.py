@@ -121,11 +121,16 @@ class Preprocessing:
             parts += [F.when(value == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)) for level in self.vocab.get(n, [])]
         return F.array(*parts)
 
-    def term_names(self) -> list[str]:
-        names = list(S.NUMERIC_FEATURES)
+    def terms(self) -> list[tuple[str, str | None]]:
+        """(feature, level) of each vector position; level is None for numeric features."""
+        out: list[tuple[str, str | None]] = [(n, None) for n in S.NUMERIC_FEATURES]
         for n in S.CATEGORICAL_FEATURES:
-            names += [f"{n}={level}" for level in self.vocab.get(n, [])]
-        return names
+            out += [(n, level) for level in self.vocab.get(n, [])]
+        return out
+
+    def term_names(self) -> list[str]:
+        """Numeric feature names, then ``feature=level`` for each indicator."""
+        return [f if level is None else f"{f}={level}" for f, level in self.terms()]
 
 
 def fit_preprocessing(df: DataFrame) -> Preprocessing:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,17 +91,48 @@ def split(
     return ranked.select(key, side)
 
 
+def _newton_partials(beta: np.ndarray):
+    """Per-task partial sums of the loss, its gradient and its Hessian at ``beta``.
+
+    Runs inside ``mapInPandas`` on Arrow batches of (x, t, s): x the feature
+    vector with a trailing 1, t = +-1 the class, s the sample weight.  Each
+    task emits one row, so the driver receives one small row per partition.
+    """
+    d = len(beta)
+
+    def run(batches):
+        grad = np.zeros(d)
+        hess = np.zeros((d, d))
+        loss = 0.0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["x"].to_numpy())
+            t = pdf["t"].to_numpy(dtype=float)
+            w = pdf["s"].to_numpy(dtype=float)
+            m = t * (x @ beta)
+            loss += float(np.sum(w * np.logaddexp(0.0, -m)))
+            q = 0.5 * (1.0 - np.tanh(0.5 * m))  # sigmoid(-m), stable for large |m|
+            grad -= x.T @ (w * t * q)
+            hess += (x * (w * q * (1.0 - q))[:, None]).T @ x
+        yield pd.DataFrame({"g": [grad.tolist()], "h": [hess.ravel().tolist()], "loss": [loss]})
+
+    return run
+
+
 def fit_logistic(
     train: DataFrame, pre: Preprocessing, label_col: str = S.TARGET, key: str = "case_id",
-    max_iter: int = 1000, tol: float = 1e-10,
+    max_iter: int = 1000, tol: float = 1e-12,
 ) -> LogisticModel:
-    """Fit ``0.5 (|w|^2 + b^2) + sum s * logloss`` with balanced sample weights s.
-
-    MLlib leaves the intercept unpenalised and ignores constant columns, so the
-    intercept is fitted as the weight of an appended constant feature, and a
-    hash-chosen half of the rows is mirrored (vector negated, label flipped),
-    which leaves the loss unchanged while giving that column variance.  The
-    regularisation ``1 / sum(s)`` turns MLlib's averaged loss into this sum.
+    """Fit ``0.5 (|w|^2 + b^2) + sum s * log(1 + exp(-t (w.x + b)))`` exactly.
+
+    ``s`` are the class-balancing weights ``n / (k * n_c)`` and the intercept is
+    penalised like every other weight.  The objective is strictly convex, so
+    Newton's method (with step halving as a safeguard) reaches its unique
+    minimiser in a handful of passes.  Each pass is one distributed job over
+    the cached training vectors: every task adds up its rows' gradient and
+    Hessian with NumPy and returns one row, and the driver solves the small
+    linear system (one unknown per term).
     """
     kept = labelled(train, label_col)
     counts = {r[label_col]: r["n"] for r in kept.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -111,36 +142,43 @@ def fit_logistic(
     weight = F.lit(None).cast("double")
     for c, rows in counts.items():
         weight = F.when(F.col(label_col) == c, F.lit(n / (len(counts) * rows))).otherwise(weight)
-    mirror = (F.xxhash64(F.lit(7), F.col(key)) % 2) == 0
-    sign = F.when(mirror, F.lit(-1.0)).otherwise(F.lit(1.0))
-    vec = F.concat(pre.vector(), F.array(F.lit(1.0)))
-    y = F.col(label_col).cast("double")
     data = kept.select(
-        array_to_vector(F.transform(vec, lambda v: v * sign)).alias("features"),
-        F.when(mirror, F.lit(1.0) - y).otherwise(y).alias("label"),
-        weight.alias("weight"),
-    )
-    # L-BFGS passes over the vectors many times; keep them instead of re-reading
-    # and re-assembling the rows on every iteration (spills to disk when large).
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=False,
-        standardization=False, regParam=1.0 / n, elasticNetParam=0.0, maxIter=max_iter, tol=tol,
-        family="binomial",
-    )
+        F.concat(pre.vector(), F.array(F.lit(1.0))).alias("x"),
+        F.when(F.col(label_col) == 1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("t"),
+        weight.alias("s"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    terms = pre.terms()
+    beta = np.zeros(len(terms) + 1)
+    schema = "g array<double>, h array<double>, loss double"
     try:
-        coef = lr.fit(data).coefficients.toArray().tolist()
+        objective = None
+        step = np.zeros_like(beta)
+        for _ in range(max_iter):
+            parts = data.mapInPandas(_newton_partials(beta), schema).collect()
+            d = len(beta)
+            grad = beta + np.sum([np.asarray(r["g"]) for r in parts], axis=0)
+            hess = np.eye(d) + np.sum([np.asarray(r["h"]).reshape(d, d) for r in parts], axis=0)
+            value = 0.5 * float(beta @ beta) + sum(r["loss"] for r in parts)
+            if objective is not None and value > objective * (1 + 1e-15) + 1e-300:
+                step = step / 2.0
+                beta = beta + step
+                if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta)))):
+                    break
+                continue
+            objective = value
+            step = np.linalg.solve(hess, grad)
+            beta = beta - step
+            if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta)))):
+                break
     finally:
         data.unpersist()
-    names = pre.term_names()
     model = LogisticModel(version="fitted")
-    model.intercept = coef[-1]
-    for name, w in zip(names, coef[:-1]):
-        if "=" in name and name.split("=", 1)[0] in S.CATEGORICAL_FEATURES:
-            feature, level = name.split("=", 1)
-            model.level_weight.setdefault(feature, {})[level] = w
+    model.intercept = float(beta[-1])
+    for (feature, level), w in zip(terms, beta[:-1]):
+        if level is None:
+            model.numeric_weight[feature] = float(w)
         else:
-            model.numeric_weight[name] = w
+            model.level_weight.setdefault(feature, {})[level] = float(w)
     for f in S.NUMERIC_FEATURES:
         model.numeric_fill[f] = pre.medians.get(f)
         model.center[f] = pre.means[f]
