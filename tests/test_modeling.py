@@ -112,7 +112,9 @@ def _newton(x: np.ndarray, y: np.ndarray, s: np.ndarray, iters: int = 50) -> np.
     return beta
 
 
-def test_logistic_fit_matches_newton(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_logistic_fit_matches_newton(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
     got = {r["term"]: r["weight"] for r in Q.logistic_fit(spark, tables_dir).collect()}
     vec = Q.feature_vectors(spark, tables_dir).where("label IN (0, 1)")
     # Preprocessing of the fit is over labelled rows only; refit it the same way here.
