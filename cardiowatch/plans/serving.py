@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
@@ -523,19 +523,16 @@ def probability_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 
 
 # --------------------------------------------------------------------------- JSON documents
-def serialize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored prediction as the JSON document the service returns.
+def document_json(fields: list[str]) -> Column:
+    """JSON object text of a stored row as the service returns it: ``id`` and ``fields``.
 
     Timestamps become UTC ISO text (fraction only when non-zero), numbers stay
     unquoted, NaN is written as the NaN token and non-ASCII text as itself.
     """
-    store = _store(spark, tables_dir)
+    types = {f.name: f.dataType.typeName() for f in S.RISK_STORE_SCHEMA.fields}
     pairs = [("id", json_string(F.col("record_id")))]
-    for f in S.RISK_STORE_SCHEMA.fields:
-        name = f.name
-        if name in ("record_id", "batch_row_number"):
-            continue
-        type_name = f.dataType.typeName()
+    for name in fields:
+        type_name = types[name]
         if type_name == "timestamp":
             value = json_string(iso_utc(F.col(name)))
         elif type_name in ("integer", "long", "double"):
@@ -543,7 +540,36 @@ def serialize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         else:
             value = json_string(F.col(name))
         pairs.append((name, value))
-    return store.select(F.col("record_id").alias("id"), json_object(pairs).alias("json"))
+    return json_object(pairs)
+
+
+def serialize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored prediction as the JSON document the service returns."""
+    store = _store(spark, tables_dir)
+    return store.select(F.col("record_id").alias("id"), document_json(SERVED_FIELDS).alias("json"))
+
+
+def latest_page_json(
+    spark: SparkSession, tables_dir: str, limit: int | None = 50, skip: int = 0, label: str | None = None,
+) -> DataFrame:
+    """The predictions page as the service's JSON text: items, limit, skip, count and label.
+
+    Same rows and rules as :func:`latest_page`; each item is a served document.
+    """
+    label = A.check_label(label)
+    limit = 50 if limit is None else max(1, min(int(limit), A.MAX_PAGE))
+    skip = max(0, int(skip or 0))
+    store = A.label_filter(_store(spark, tables_dir), label)
+    page = A.top_ordered(store, A.newest_first(), skip + limit, "_pos").where(F.col("_pos") > skip)
+    docs = page.select(F.struct("_pos", document_json(PREDICTION_VIEW).alias("doc")).alias("d"))
+    items = F.array_join(F.transform(F.array_sort(F.collect_list("d")), lambda x: x["doc"]), ",")
+    label_json = json_string(F.lit(label).cast("string"))
+    envelope = F.concat(
+        F.lit('{"items":['), F.coalesce(items, F.lit("")), F.lit('],"limit":'), F.lit(str(limit)),
+        F.lit(',"skip":'), F.lit(str(skip)), F.lit(',"count":'), F.count(F.lit(1)).cast("string"),
+        F.lit(',"prediction_label":'), label_json, F.lit("}"),
+    )
+    return docs.agg(envelope.alias("json"))
 
 
 def risk_summary(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFrame:

@@ -96,3 +96,15 @@ def test_risk_summary_agrees_with_its_parts(spark, request, folder):
     top = [r["id"] for r in Q.top_probability(spark, path).orderBy("rank").collect()]
     assert [i["id"] for i in summary["top_high_probability"]] == top
     assert summary["risk_percentage"] == Q.risk_percentage(spark, path).first()["risk_percentage"]
+
+
+def test_latest_page_json_matches_the_typed_page(spark, tables_dir):
+    import json
+
+    doc = json.loads(Q.latest_page_json(spark, tables_dir, limit=4, skip=2, label="no_risk").first()["json"])
+    typed = Q.latest_page(spark, tables_dir, limit=4, skip=2, label="no_risk").first()
+    assert (doc["limit"], doc["skip"], doc["count"], doc["prediction_label"]) == (4, 2, 4, "no_risk")
+    assert [i["id"] for i in doc["items"]] == [i["id"] for i in typed["items"]]
+    assert all(i["prediction_label"] == "no_risk" and "T" in i["processed_at"] for i in doc["items"])
+    empty = json.loads(Q.latest_page_json(spark, tables_dir, skip=10**7).first()["json"])
+    assert empty["items"] == [] and empty["count"] == 0 and empty["prediction_label"] is None
