@@ -308,7 +308,7 @@ def training_run(spark: SparkSession, tables_dir: str, seed: int = TR.DEFAULT_SE
     metrics = TR.confusion_metrics(scored).first()
     auc = TR.exact_auc(scored)
     n_train, n_test = train.count(), test.count()
-    generated_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    generated_at = datetime.now(timezone.utc)
     report = {
         "dataset": {"rows": pos + neg + rejected, "rejected_rows": rejected, "train_rows": n_train,
                     "test_rows": n_test, "class_distribution": {"1": pos, "0": neg}},
@@ -317,7 +317,7 @@ def training_run(spark: SparkSession, tables_dir: str, seed: int = TR.DEFAULT_SE
         "metrics": {"accuracy": metrics["accuracy"], "precision": metrics["precision"],
                     "recall": metrics["recall"], "f1": metrics["f1"], "roc_auc": auc},
         "artifacts": {"model": artifact, "report": f"{out_dir}/report"},
-        "generated_at": generated_at.isoformat(),
+        "generated_at": generated_at.replace(tzinfo=None).isoformat(),
     }
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/report")
     return spark.createDataFrame(
