@@ -108,3 +108,15 @@ def test_latest_page_json_matches_the_typed_page(spark, tables_dir):
     assert all(i["prediction_label"] == "no_risk" and "T" in i["processed_at"] for i in doc["items"])
     empty = json.loads(Q.latest_page_json(spark, tables_dir, skip=10**7).first()["json"])
     assert empty["items"] == [] and empty["count"] == 0 and empty["prediction_label"] is None
+
+
+def test_slicers_filter_every_measure(spark, odd_dir):
+    where = "WHERE prediction_label IN ('risk', '') AND Sex IN ('M') AND ChestPainType IN ('ASY', 'NAP') AND ST_Slope IN ('Flat', 'Up')"
+    kpi_sql = Q.KPI_MEASURES_SQL.replace("FROM risk_store", f"FROM risk_store {where}")
+    got = Q.kpi_measures(spark, odd_dir, labels=["risk", ""], sexes=["M"], chest_pains=["ASY", "NAP"], slopes=["Flat", "Up"])
+    assert_same_rows(got, duckdb_rows(odd_dir, kpi_sql))
+    detail_sql = Q.SLICER_DETAIL_SQL.replace("FROM risk_store", f"FROM risk_store {where}")
+    detail = Q.slicer_detail(spark, odd_dir, labels=["risk", ""], sexes=["M"], chest_pains=["ASY", "NAP"], slopes=["Flat", "Up"])
+    assert_same_rows(detail, duckdb_rows(odd_dir, detail_sql))
+    nothing = Q.kpi_measures(spark, odd_dir, sexes=[]).first()
+    assert (nothing["rows"], nothing["risk_share"], nothing["latest_prediction"]) == (0, 0.0, None)
