@@ -100,3 +100,55 @@ def test_unseen_category_gets_no_weight(spark):
     m = LogisticModel(version="c", level_weight={"Sex": {"M": 2.0}}, categorical_fill={"Sex": "M"})
     rows = score(spark.createDataFrame([("zz",), (None,), ("M",)], "Sex string"), m).collect()
     assert [r["prediction"] for r in rows] == [0, 1, 1]
+
+
+def test_split_with_a_singleton_class_is_unstratified(spark):
+    rows = [(i, 1) for i in range(9)] + [(100, 0)]
+    cases = spark.createDataFrame(rows, "case_id long, HeartDisease int")
+    sides = {r["case_id"]: r["side"] for r in TR.split(cases, stratify=True).collect()}
+    plain = {r["case_id"]: r["side"] for r in TR.split(cases, stratify=False).collect()}
+    assert sides == plain and sum(1 for s in sides.values() if s == "test") == TR.test_size(10)
+
+
+def test_single_class_cannot_train(spark):
+    cases = spark.createDataFrame([(i, 40 + i, 1) for i in range(6)], "case_id long, Age int, HeartDisease int")
+    for c in S.CLINICAL_COLUMNS:
+        if c not in cases.columns:
+            cases = cases.withColumn(c, F.lit(None).cast("double" if c == "Oldpeak" else "int" if c in S.INTEGER_COLUMNS else "string"))
+    pre = FE.fit_preprocessing(cases)
+    with pytest.raises(TR.TrainingDataError):
+        TR.fit_logistic(cases, pre)
+
+
+def test_moments_and_unseen_levels(spark):
+    df = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (3.0, "c"), (4.0, "a")], "Age double, Sex string")
+    for c in S.NUMERIC_FEATURES[1:]:
+        df = df.withColumn(c, F.lit(5.0))
+    for c in S.CATEGORICAL_FEATURES[1:]:
+        df = df.withColumn(c, F.lit("x"))
+    pre = FE.fit_preprocessing(df)
+    assert pre.means["Age"] == pytest.approx(2.5) and pre.stds["Age"] == pytest.approx(1.118034, abs=1e-6)
+    assert pre.stds["RestingBP"] == 1.0
+    new = spark.createDataFrame([("zz",)], "Sex string")
+    for c in S.NUMERIC_FEATURES:
+        new = new.withColumn(c, F.lit(5.0))
+    for c in S.CATEGORICAL_FEATURES[1:]:
+        new = new.withColumn(c, F.lit("x"))
+    vec = new.select(pre.vector().alias("v")).first()["v"]
+    sex_block = vec[len(S.NUMERIC_FEATURES):len(S.NUMERIC_FEATURES) + 3]
+    assert sex_block == [0.0, 0.0, 0.0]
+    assert vec[1] == 0.0
+
+
+def test_label_folding(spark):
+    store = spark.createDataFrame([("risk",), (None,), ("",)], "prediction_label string")
+    assert {r["label"]: r["rows"] for r in A.label_distribution(store).collect()} == {"risk": 1, "unknown": 2}
+
+
+def test_record_keys(spark):
+    from cardiowatch.operators.store import with_record_key
+
+    rows = [(0, 5, 1, 1), (1, 5, 1, 2), (None, 7, 3, 4), (2, None, 3, 5)]
+    df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, ingestion_batch_id long, batch_row_number long")
+    keys = [(r["key_kind"], r["key_a"], r["key_b"]) for r in with_record_key(df).collect()]
+    assert keys == [("position", 0, 5), ("position", 1, 5), ("batch", 3, 4), ("batch", 3, 5)]
