@@ -124,6 +124,27 @@ def record_id_for(key: dict[str, Column] | None = None) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", k["key_kind"], k["key_a"].cast("string"), k["key_b"].cast("string")), 256), 1, 24)
 
 
+def bounded_to(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows that could share a key with ``batch``.
+
+    Position keys can only collide inside the batch's offset range of each
+    partition (one small row per partition is collected to build the
+    predicate); batch-kind keys are always kept.  The range predicates reach
+    the Parquet scan, so stored history outside the batch's range is skipped.
+    """
+    ranges = (
+        batch.where(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull())
+        .groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+        .collect()
+    )
+    cond = F.col("kafka_partition").isNull() | F.col("kafka_offset").isNull()
+    for r in ranges:
+        cond = cond | (
+            (F.col("kafka_partition") == r["kafka_partition"]) & F.col("kafka_offset").between(r["lo"], r["hi"])
+        )
+    return store.where(cond)
+
+
 class KeyedStore:
     """An append-only Parquet store holding each record key once.
 
@@ -153,17 +174,7 @@ class KeyedStore:
 
     def candidates_for(self, batch: DataFrame) -> DataFrame:
         """Stored rows whose key could collide with the batch's keys."""
-        ranges = (
-            batch.where(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull())
-            .groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
-            .collect()
-        )
-        cond = F.col("kafka_partition").isNull() | F.col("kafka_offset").isNull()
-        for r in ranges:
-            cond = cond | (
-                (F.col("kafka_partition") == r["kafka_partition"]) & F.col("kafka_offset").between(r["lo"], r["hi"])
-            )
-        return self.read().where(cond)
+        return bounded_to(self.read(), batch)
 
     def merge(self, batch: DataFrame) -> WriteCounts:
         """Append the batch's new keys; return received, inserted, matched and repeats.

@@ -41,7 +41,8 @@ def write_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = batch.withColumn("ingestion_batch_id", F.lit(None).cast("long")).withColumn(
         "batch_row_number", F.lit(None).cast("long")
     )
-    return ST.write_accounting(batch, read_table(spark, tables_dir, "record_store"))
+    store = ST.bounded_to(read_table(spark, tables_dir, "record_store"), batch)
+    return ST.write_accounting(batch, store)
 
 
 WRITE_ACCOUNTING_SQL = """
