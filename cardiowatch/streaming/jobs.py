@@ -3,10 +3,12 @@
 Every job reads the topic with :func:`cardiowatch.sources.topic.subscribe`,
 decodes it with the same expressions as the batch queries and hands each
 micro-batch to a ``foreachBatch`` writer.  Writers keep their state in tables
-(keyed stores, hourly partial counts), not in the stream's state store, so a
-job survives restarts and even a lost checkpoint without storing anything
-twice, and the state grows with the data on shared storage instead of in
-executor memory.
+(keyed stores, a table of counted positions), not in the stream's state
+store, so a job survives restarts and even a lost checkpoint without storing
+anything twice, and the state grows with the data on shared storage instead
+of in executor memory.  Plain output sinks write each micro-batch to its own
+``batch=<id>`` folder with overwrite, so a batch that Spark re-runs after a
+failure replaces its earlier output instead of duplicating it.
 """
 
 from __future__ import annotations
@@ -85,6 +87,18 @@ def run_stream(stream: DataFrame, handle_batch, settings: StreamSettings, name:
     return run
 
 
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's output to its own folder, replacing an earlier attempt."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All micro-batch outputs below ``path`` with the given columns (empty when none)."""
+    out = read_store(spark, path, schema)
+    names = schema.fieldNames() if isinstance(schema, T.StructType) else [c.strip().split(" ")[0] for c in schema.split(",")]
+    return out.select(*names)
+
+
 def _topic_of(tables_dir: str, topic: KafkaTopic | FolderTopic | None) -> KafkaTopic | FolderTopic:
     """The given topic, or the tables folder's ``intake_messages`` table read as a topic."""
     return topic or FolderTopic(tables_dir.rstrip("/"), file_glob="intake_messages.parquet")
@@ -110,11 +124,11 @@ def stream_decode(
     def handle(batch: DataFrame, batch_id: int):
         if show:
             batch.show(CONSOLE_ROWS, truncate=False)
-        batch.write.mode("append").parquet(out_path)
+        write_batch(batch, out_path, batch_id)
         return {}
 
     run_stream(decode_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "decode")
-    return read_store(spark, out_path, S.DECODED_SCHEMA)
+    return read_batches(spark, out_path, S.DECODED_SCHEMA)
 
 
 def console_sink(
@@ -148,11 +162,11 @@ def stream_subscribe(
     stream = subscribe(spark, _topic_of(tables_dir, topic), start or "earliest")
 
     def handle(batch: DataFrame, batch_id: int):
-        batch.select("kafka_partition", "kafka_offset", "kafka_timestamp", "topic", "value").write.mode("append").parquet(out_path)
+        write_batch(batch.select("kafka_partition", "kafka_offset", "kafka_timestamp", "topic", "value"), out_path, batch_id)
         return {}
 
     run_stream(stream, handle, settings, "subscribe")
-    return read_store(spark, out_path, S.ENVELOPE_SCHEMA)
+    return read_batches(spark, out_path, S.ENVELOPE_SCHEMA)
 
 
 # --------------------------------------------------------------------------- store once
@@ -180,15 +194,15 @@ ACCOUNTING_SCHEMA = "batch_id bigint, received bigint, inserted bigint, matched
 
 
 def log_accounting(spark: SparkSession, path: str, batch_id: int, counts: ST.WriteCounts) -> dict:
-    """Append one row of per-batch write counts to the store's accounting table."""
+    """Record one row of per-batch write counts in the store's accounting table."""
     row = [(batch_id, counts.received, counts.inserted, counts.matched)]
-    spark.createDataFrame(row, "batch_id bigint, received bigint, inserted bigint, matched bigint").withColumn(
+    write_batch(spark.createDataFrame(row, "batch_id bigint, received bigint, inserted bigint, matched bigint").withColumn(
         "written_at", F.current_timestamp()
-    ).write.mode("append").parquet(path)
+    ), path, batch_id)
     return {"received": counts.received, "inserted": counts.inserted, "matched": counts.matched}
 
 
-def split_malformed(batch: DataFrame, quarantine_path: str | None) -> DataFrame:
+def split_malformed(batch: DataFrame, quarantine_path: str | None, batch_id: int = 0) -> DataFrame:
     """With a quarantine table, divert malformed messages there and keep the rest."""
     if quarantine_path is None:
         return batch.drop("malformed", "value")
@@ -196,7 +210,7 @@ def split_malformed(batch: DataFrame, quarantine_path: str | None) -> DataFrame:
     bad = batch.where("malformed").select(
         *POSITION, "kafka_timestamp", F.col("value").cast("string").alias("payload")
     ).dropDuplicates(POSITION)
-    bad.write.mode("append").parquet(quarantine_path)
+    write_batch(bad, quarantine_path, batch_id)
     return batch.where(~F.col("malformed")).drop("malformed", "value")
 
 
@@ -207,7 +221,7 @@ def stream_ingest_accounting(
     """Run the ingest stream and return its per-batch received, inserted and already-present counts."""
     own_path = own_path or new_work_dir(spark, "records")
     stream_ingest(spark, tables_dir, topic=topic, settings=settings, own_path=own_path)
-    return read_store(spark, own_path + "_accounting", ACCOUNTING_SCHEMA)
+    return read_batches(spark, own_path + "_accounting", ACCOUNTING_SCHEMA)
 
 
 def ingest_into(
@@ -218,7 +232,7 @@ def ingest_into(
     def handle(batch: DataFrame, batch_id: int):
         if batch.isEmpty():
             return None
-        kept = split_malformed(batch, quarantine_path)
+        kept = split_malformed(batch, quarantine_path, batch_id)
         audited = ST.add_ingest_audit(kept, batch_id, F.current_timestamp())
         counts = store.merge(audited)
         batch.unpersist()
@@ -262,7 +276,7 @@ def stream_score(
         if model not in models:
             raise LookupError(f"model {model!r} is not in the registry")
         now = F.current_timestamp()
-        kept = split_malformed(batch, quarantine_path)
+        kept = split_malformed(batch, quarantine_path, batch_id)
         audited = ST.add_ingest_audit(kept, batch_id, now)
         scored = audited.withColumns(models[model].score_columns()).withColumns(
             {"model_version": F.lit(version), "processed_at": now}
@@ -328,16 +342,16 @@ def stream_model_refresh(
         releases = load_releases(spark, tables_dir)
         models = _registry(spark, tables_dir, [v for v, _ in releases])
         scored = score_by_release(batch, releases, models)
-        scored.select(
+        write_batch(scored.select(
             "kafka_partition", "kafka_offset", "kafka_timestamp", "model_version", "prediction", "prediction_label",
             "probability",
-        ).write.mode("append").parquet(out_path)
+        ), out_path, batch_id)
         return {}
 
     run_stream(decode_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "refresh")
     schema = ("kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, model_version string, "
               "prediction int, prediction_label string, probability double")
-    return read_store(spark, out_path, schema)
+    return read_batches(spark, out_path, schema)
 
 
 # --------------------------------------------------------------------------- hourly monitor
