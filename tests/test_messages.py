@@ -134,3 +134,14 @@ def test_feature_drift_matches_python(spark, odd_dir):
         assert got[f]["missing_share"] == pytest.approx((n - len(present)) / n)
         unseen = sum(1 for v in present if v not in m.level_weight.get(f, {}))
         assert got[f]["unseen_share"] == pytest.approx(unseen / len(present))
+
+
+@pytest.mark.parametrize("block", [1, 7, 64])
+def test_gaps_and_late_messages_across_small_blocks(spark, odd_dir, block):
+    from cardiowatch.operators import topic as TP
+
+    msgs = spark.read.parquet(f"{odd_dir}/intake_messages.parquet")
+    gaps = TP.offset_gaps(msgs.select("kafka_partition", "kafka_offset"), block_size=block)
+    assert_same_rows(gaps, duckdb_rows(odd_dir, Q.OFFSET_GAPS_SQL))
+    late = TP.late_messages(msgs.select("kafka_partition", "kafka_offset", "kafka_timestamp"), block_size=block)
+    assert_same_rows(late, duckdb_rows(odd_dir, Q.LATE_MESSAGES_SQL))
