@@ -71,3 +71,19 @@ def test_decode_inverts_encode(spark, rows):
                 assert isinstance(g, float) and math.isnan(g), c
             else:
                 assert g == w, (c, g, w)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=-5, max_value=5)), min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=7))
+def test_positions_match_sorting(spark, rows, parts):
+    from cardiowatch.operators.ordering import global_positions
+
+    data = [(g, k, i) for i, (g, k) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, k int, id int")
+    got = global_positions(df, [F.col("k").desc(), F.col("id")], group_by=["g"], out="pos", num_partitions=parts).collect()
+    expected = {}
+    for g in {r[0] for r in data}:
+        members = sorted((r for r in data if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({r[2]: p for p, r in enumerate(members, start=1)})
+    assert {r["id"]: r["pos"] for r in got} == expected
