@@ -120,3 +120,14 @@ def test_slicers_filter_every_measure(spark, odd_dir):
     assert_same_rows(detail, duckdb_rows(odd_dir, detail_sql))
     nothing = Q.kpi_measures(spark, odd_dir, sexes=[]).first()
     assert (nothing["rows"], nothing["risk_share"], nothing["latest_prediction"]) == (0, 0.0, None)
+
+
+@pytest.mark.parametrize("label", ["risk", "no_risk"])
+def test_label_filter_with_a_label(spark, odd_dir, label):
+    sql = Q.LABEL_FILTER_SQL + f" WHERE prediction_label = '{label}'"
+    assert_same_rows(Q.label_filter(spark, odd_dir, label), duckdb_rows(odd_dir, sql))
+
+
+def test_top_probability_k(spark, odd_dir):
+    sql = Q.TOP_PROBABILITY_SQL.replace("LIMIT 5", "LIMIT 12")
+    assert_same_rows(Q.top_probability(spark, odd_dir, k=12), duckdb_rows(odd_dir, sql))
