@@ -152,3 +152,16 @@ def test_training_run(spark, tables_dir, tmp_path):
     assert 0.0 <= row["accuracy"] <= 1.0 and row["roc_auc"] is not None
     assert (tmp_path / "run" / "report").exists()
     assert not math.isnan(row["f1"])
+
+
+@pytest.mark.parametrize("version", ["lr_balanced_v1", "lr_balanced_v2"])
+def test_score_risk_other_versions(spark, odd_dir, version):
+    sql = Q.SCORE_RISK_SQL.replace("lr_balanced_v3", version)
+    assert_same_rows(Q.score_risk(spark, odd_dir, model=version), duckdb_rows(odd_dir, sql))
+
+
+def test_unknown_model_is_an_error(spark, tables_dir):
+    from cardiowatch.operators.scoring import UnknownModelError
+
+    with pytest.raises(UnknownModelError):
+        Q.score_risk(spark, tables_dir, model="no_such_model")

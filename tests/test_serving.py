@@ -131,3 +131,9 @@ def test_label_filter_with_a_label(spark, odd_dir, label):
 def test_top_probability_k(spark, odd_dir):
     sql = Q.TOP_PROBABILITY_SQL.replace("LIMIT 5", "LIMIT 12")
     assert_same_rows(Q.top_probability(spark, odd_dir, k=12), duckdb_rows(odd_dir, sql))
+
+
+def test_risk_by_age_bands(spark, odd_dir):
+    sql = Q.RISK_BY_AGE_SQL.replace("SELECT Age,", "SELECT CAST(floor(Age / 10) * 10 AS INTEGER) AS Age,").replace(
+        "GROUP BY Age", "GROUP BY 1")
+    assert_same_rows(Q.risk_by_age(spark, odd_dir, band_width=10), duckdb_rows(odd_dir, sql))
