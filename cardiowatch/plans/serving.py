@@ -661,3 +661,38 @@ def expand_documents(documents: DataFrame, json_col: str = "json") -> DataFrame:
         c = F.col(f"d.`{f.name}`")
         cols.append((from_iso_utc(c) if f.dataType.typeName() == "timestamp" else c).alias(f.name))
     return parsed.select(*cols)
+
+
+def prediction_stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store summary as the service's JSON text (ISO time, sorted versions)."""
+    stats = A.prediction_stats(_store(spark, tables_dir))
+    doc = json_object([
+        ("total", json_number(F.col("total"))),
+        ("total_risk", json_number(F.col("total_risk"))),
+        ("total_no_risk", json_number(F.col("total_no_risk"))),
+        ("average_probability", json_number(F.col("average_probability"))),
+        ("latest_processed_at", json_string(iso_utc(F.col("latest_processed_at")))),
+        ("model_versions", F.to_json(F.col("model_versions"))),
+    ])
+    return stats.select(doc.alias("json"))
+
+
+def risk_summary_json(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFrame:
+    """The risk summary as the service's JSON text; top items carry ISO times."""
+    summary = risk_summary(spark, tables_dir, top_k)
+    item_fields = ["probability", "prediction_label", "processed_at", "model_version", "Age", "Sex", "ChestPainType"]
+    top = A.top_ordered(_store(spark, tables_dir), A.highest_first(), top_k).select(
+        F.struct("rank", document_json(item_fields).alias("doc")).alias("d")
+    ).agg(F.array_join(F.transform(F.array_sort(F.collect_list("d")), lambda x: x["doc"]), ",").alias("_top"))
+    stacked = summary.unionByName(top, allowMissingColumns=True)
+    cols = ["total_records", "risk", "no_risk", "risk_percentage", "distribution", "_top"]
+    one = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+    doc = json_object([
+        ("total_records", json_number(F.col("total_records"))),
+        ("risk", json_number(F.col("risk"))),
+        ("no_risk", json_number(F.col("no_risk"))),
+        ("risk_percentage", json_number(F.col("risk_percentage"))),
+        ("distribution", F.to_json(F.col("distribution"))),
+        ("top_high_probability", F.concat(F.lit("["), F.coalesce(F.col("_top"), F.lit("")), F.lit("]"))),
+    ])
+    return one.select(doc.alias("json"))

@@ -137,3 +137,32 @@ def test_risk_by_age_bands(spark, odd_dir):
     sql = Q.RISK_BY_AGE_SQL.replace("SELECT Age,", "SELECT CAST(floor(Age / 10) * 10 AS INTEGER) AS Age,").replace(
         "GROUP BY Age", "GROUP BY 1")
     assert_same_rows(Q.risk_by_age(spark, odd_dir, band_width=10), duckdb_rows(odd_dir, sql))
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_json_summaries_match_typed_ones(spark, request, folder):
+    import json
+
+    path = request.getfixturevalue(folder)
+    stats = json.loads(Q.prediction_stats_json(spark, path).first()["json"])
+    typed = Q.prediction_stats(spark, path).first()
+    assert (stats["total"], stats["total_risk"], stats["model_versions"]) == (typed["total"], typed["total_risk"], typed["model_versions"])
+    assert stats["latest_processed_at"].startswith(typed["latest_processed_at"].strftime("%Y-%m-%dT%H:%M:%S"))
+    summary = json.loads(Q.risk_summary_json(spark, path).first()["json"])
+    typed_summary = Q.risk_summary(spark, path).first()
+    assert summary["distribution"] == typed_summary["distribution"]
+    assert [i["id"] for i in summary["top_high_probability"]] == [i["id"] for i in typed_summary["top_high_probability"]]
+    assert summary["risk_percentage"] == pytest.approx(typed_summary["risk_percentage"])
+
+
+def test_json_summaries_of_an_empty_store(spark, tmp_path):
+    import json
+
+    from cardiowatch import schema as S
+
+    spark.createDataFrame([], S.RISK_STORE_SCHEMA).write.parquet(str(tmp_path / "risk_store.parquet"))
+    stats = json.loads(Q.prediction_stats_json(spark, str(tmp_path)).first()["json"])
+    assert stats == {"total": 0, "total_risk": 0, "total_no_risk": 0, "average_probability": None,
+                     "latest_processed_at": None, "model_versions": []}
+    summary = json.loads(Q.risk_summary_json(spark, str(tmp_path)).first()["json"])
+    assert summary["top_high_probability"] == [] and summary["distribution"] == {} and summary["risk_percentage"] == 0.0
