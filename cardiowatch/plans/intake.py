@@ -27,10 +27,18 @@ def _lines(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None)
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
-    """Files whose header lacks required clinical columns, with the sorted missing names."""
-    lines = _lines(spark, tables_dir, lines).where(F.col("line_no") == 1)
-    heads = CL.headers(CL.distinct_lines(lines))
-    return heads.where(~F.col("header_ok")).select("file_name", "missing")
+    """Files whose header lacks required clinical columns, with the sorted missing names.
+
+    A file without a first line has no header, so every required name is missing.
+    """
+    all_lines = _lines(spark, tables_dir, lines)
+    heads = CL.headers(CL.distinct_lines(all_lines.where(F.col("line_no") == 1)))
+    files = all_lines.select("file_name").distinct()
+    every = F.sort_array(F.array(*[F.lit(c) for c in S.CLINICAL_COLUMNS]))
+    checked = files.join(heads.select("file_name", "missing"), "file_name", "left").select(
+        "file_name", F.coalesce(F.col("missing"), every).alias("missing")
+    )
+    return checked.where(F.size("missing") > 0)
 
 
 def csv_to_table(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:

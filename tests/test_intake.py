@@ -96,11 +96,10 @@ def test_header_check(spark, request, folder):
     path = request.getfixturevalue(folder)
     expected = []
     for f, lines in _files(path).items():
-        if lines and lines[0][0] == 1:
-            header = _cells(lines[0][1])
-            missing = sorted({c for c in S.CLINICAL_COLUMNS if c not in header})
-            if missing:
-                expected.append((f, missing))
+        header = _cells(lines[0][1]) if lines and lines[0][0] == 1 else []
+        missing = sorted({c for c in S.CLINICAL_COLUMNS if c not in header})
+        if missing:
+            expected.append((f, missing))
     assert_same_rows(Q.csv_header_check(spark, path), expected)
 
 

@@ -152,3 +152,15 @@ def test_record_keys(spark):
     df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, ingestion_batch_id long, batch_row_number long")
     keys = [(r["key_kind"], r["key_a"], r["key_b"]) for r in with_record_key(df).collect()]
     assert keys == [("position", 0, 5), ("position", 1, 5), ("batch", 3, 4), ("batch", 3, 5)]
+
+
+def test_file_without_header_line(spark):
+    # A made-up export whose first line is absent.
+    data = [("x.csv", 2, "40,M"), ("x.csv", 3, ""), ("heart.csv", 1, HEADER), ("heart.csv", 2, ROWS[0])]
+    lines = spark.createDataFrame(data, "file_name string, line_no int, line string")
+    missing = {r["file_name"]: r["missing"] for r in intake.csv_header_check(spark, "unused", lines=lines).collect()}
+    assert missing == {"x.csv": sorted(S.CLINICAL_COLUMNS)}
+    report = {r["file_name"]: r for r in intake.csv_file_report(spark, "unused", lines=lines).collect()}
+    assert report["x.csv"]["header_ok"] is False and report["x.csv"]["blank_lines"] == 1
+    assert report["heart.csv"]["header_ok"] is True and report["heart.csv"]["data_rows"] == 1
+    assert intake.csv_to_table(spark, "unused", lines=lines).count() == 1
