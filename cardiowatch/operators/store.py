@@ -74,28 +74,12 @@ def add_ingest_audit(
     return out
 
 
-def first_per_key(batch: DataFrame) -> DataFrame:
-    """One row per record key in the batch: the one at the smallest batch position."""
-    cols = batch.columns
-    keyed = with_record_key(batch)
-    # min_by is combined map-side, so a key redelivered many times costs little.
-    first = keyed.groupBy(*KEY_COLUMNS).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_row_number")).alias("_row")
-    )
-    return first.select(*KEY_COLUMNS, "_row.*")
-
-
 def stored_keys(store: DataFrame) -> DataFrame:
     return with_record_key(
         store.select(*S.TRANSPORT_COLUMNS, "ingestion_batch_id", "batch_row_number")
     ).select(*KEY_COLUMNS).distinct()
 
 
-def new_records(batch: DataFrame, store: DataFrame) -> DataFrame:
-    """Rows of an audited batch whose key the store does not hold, one per key."""
-    return first_per_key(batch).join(stored_keys(store), KEY_COLUMNS, "left_anti").drop(*KEY_COLUMNS)
-
-
 @dataclass
 class WriteCounts:
     received: int
@@ -118,12 +102,6 @@ def write_accounting(batch: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def record_id_for(key: dict[str, Column] | None = None) -> Column:
-    """A 24-hex-character store id derived from the record key."""
-    k = key or key_columns()
-    return F.substring(F.sha2(F.concat_ws(":", k["key_kind"], k["key_a"].cast("string"), k["key_b"].cast("string")), 256), 1, 24)
-
-
 def bounded_to(store: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows that could share a key with ``batch``.
 
