@@ -105,7 +105,7 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     first, 1 for a line that stays; lines beyond the last bit stay.  Rows equal in id and text count as one
     document and lose the same lines.
     """
-    keys = line_keys(docs, doc_id, text, min_chars)
+    keys = materialize(line_keys(docs, doc_id, text, min_chars), "line-keys")  # read three times
     order = ["h", "g", "doc", "text_hash"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = keys.repartitionByRange(parts, *order).sortWithinPartitions(*order, "position")
