@@ -30,20 +30,28 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
-def is_malformed(text: Column, parsed: Column) -> Column:
-    """True when the payload is not one JSON object.
+def is_malformed(text: Column) -> Column:
+    """True when the payload is not exactly one JSON object, whatever its fields hold."""
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(objects) != 1) | objects[0].isNull(), F.lit(True))
 
-    Only payloads the permissive parser flagged are re-examined, so a clean
-    object is parsed once.
-    """
-    return F.when(parsed.isNull(), F.lit(True)).when(
-        parsed[_CORRUPT].isNotNull(), F.json_object_keys(text).isNull()
-    ).otherwise(F.lit(False))
 
+def payload_fields(parsed: Column, malformed: Column, text: Column) -> list[Column]:
+    """The 14 payload columns; all null for a malformed payload.
 
-def payload_fields(parsed: Column, malformed: Column) -> list[Column]:
-    """The 14 payload columns; all null for a malformed payload."""
-    return [F.when(~malformed, parsed[c]).alias(c) for c in S.PAYLOAD_COLUMNS]
+    The parser also reads the quoted texts "NaN" and "Infinity" as numbers; only
+    the bare tokens are, so a quoted one gives null.
+    """
+    def value(field: T.StructField) -> Column:
+        column = parsed[field.name]
+        if not isinstance(field.dataType, T.DoubleType):
+            return F.when(~malformed, column)
+        odd = F.isnan(column) | (F.abs(column) == float("inf"))
+        quoted = text.rlike(rf'"{field.name}"\s*:\s*"')
+        return F.when(~malformed & ~F.coalesce(odd & quoted, F.lit(False)), column)
+
+    fields = {f.name: f for f in S.PAYLOAD_SCHEMA.fields}
+    return [value(fields[c]).alias(c) for c in S.PAYLOAD_COLUMNS]
 
 
 def json_string(c: Column) -> Column:

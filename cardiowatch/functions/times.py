@@ -6,29 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_utc_wall(ts: Column) -> Column:
-    """Shift ``ts`` so that rendering it in the session zone shows its UTC wall time."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
-def from_utc_wall(ts: Column) -> Column:
-    """Inverse of :func:`as_utc_wall`."""
-    return F.from_utc_timestamp(ts, F.current_timezone())
+HOUR = 3_600_000_000
 
 
 def utc_hour_start(ts: Column) -> Column:
     """``ts`` truncated to the start of its hour in UTC."""
-    return from_utc_wall(F.date_trunc("hour", as_utc_wall(ts)))
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR)))
 
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 UTC text without zone suffix; the microsecond fraction only when non-zero."""
-    wall = as_utc_wall(ts)
-    base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(wall, "SSSSSS")
-    return F.when(ts.isNotNull(), F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac)))
+    micros = F.unix_micros(ts)
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    seconds = ((micros - fraction) / 1_000_000).cast("decimal(18,6)")
+    # a timestamp without zone: every hour exists, whatever the session zone
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    base = F.replace(wall.cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(fraction == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(fraction.cast("string"), 6, "0")))
 
 
 def from_iso_utc(text: Column) -> Column:
     """ISO-8601 text written in UTC without a zone suffix, back to a timestamp."""
-    return F.from_utc_timestamp(F.to_timestamp(text), F.current_timezone())
+    return F.to_timestamp(F.concat(text, F.lit("Z")))

@@ -36,9 +36,9 @@ def decode_messages(envelopes: DataFrame, with_malformed: bool = False, keep: li
         J.parse_payload(text).alias("_parsed"),
         text.alias("_text"),
     )
-    malformed = J.is_malformed(F.col("_text"), F.col("_parsed"))
+    malformed = J.is_malformed(F.col("_text"))
     staged = staged.withColumn("malformed", malformed)
-    cols = J.payload_fields(F.col("_parsed"), F.col("malformed"))
+    cols = J.payload_fields(F.col("_parsed"), F.col("malformed"), F.col("_text"))
     out = staged.select(*keep, *cols, *[c for c in S.TRANSPORT_COLUMNS if c not in keep], "malformed")
     return out if with_malformed else out.drop("malformed")
 

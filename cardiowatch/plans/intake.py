@@ -11,7 +11,7 @@ from cardiowatch.functions import text as TX
 from cardiowatch.operators.ordering import global_positions
 from cardiowatch.session import new_work_dir
 from cardiowatch.sources import csv_lines as CL
-from cardiowatch.sources.tables import read_table
+from cardiowatch.sources.tables import check_table_columns, read_table
 from cardiowatch.sources.topic import FolderTopic, KafkaTopic, publish, read_folder_topic
 
 TABLE_COLUMNS = ["source_file", "row_number"] + S.CLINICAL_COLUMNS
@@ -162,6 +162,7 @@ def stream_publish(
     spark: SparkSession, tables_dir: str, source_file: str = "cases.csv", topic: KafkaTopic | FolderTopic | None = None
 ) -> DataFrame:
     """Publish each labelled case as one keyless JSON message and return what was sent."""
+    check_table_columns(spark, tables_dir, "cardiac_cases", ["case_id", *S.CLINICAL_COLUMNS])
     messages = case_messages(spark, tables_dir, source_file)
     topic = topic or FolderTopic(new_work_dir(spark, "case-topic"))
     publish(messages.select(F.encode("value", "UTF-8").alias("value")), topic)

@@ -15,7 +15,7 @@ from cardiowatch.operators import training as TR
 from cardiowatch.operators.artifact import load_model_artifact, read_artifact, save_model
 from cardiowatch.operators.scoring import load_model, score
 from cardiowatch.session import new_work_dir
-from cardiowatch.sources.tables import read_table
+from cardiowatch.sources.tables import check_table_columns, read_table
 
 log = logging.getLogger(__name__)
 
@@ -187,6 +187,7 @@ def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- scoring and evaluation
 def score_risk(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Probability, prediction and label of every case under a registered model."""
+    check_table_columns(spark, tables_dir, "cardiac_cases", ["case_id", *S.FEATURES])
     m = load_model(spark, tables_dir, model)
     return score(_cases(spark, tables_dir).select("case_id", *S.FEATURES), m).select(
         "case_id", "prediction", "prediction_label", "probability"
@@ -283,8 +284,8 @@ def training_run(spark: SparkSession, tables_dir: str, seed: int = TR.DEFAULT_SE
     Returns one row of counts and test metrics; the metrics are computed by
     scoring the test rows with the saved artifact itself.
     """
+    check_table_columns(spark, tables_dir, "cardiac_cases", ["case_id"] + S.CLINICAL_COLUMNS)
     cases = _cases(spark, tables_dir)
-    S.require_columns(cases, ["case_id"] + S.CLINICAL_COLUMNS, "cardiac_cases")
     counts = cases.agg(
         F.count_if(~F.col(S.TARGET).isin(0, 1) | F.col(S.TARGET).isNull()).alias("rejected"),
         F.count_if(F.col(S.TARGET) == 1).alias("pos"),

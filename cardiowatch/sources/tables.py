@@ -63,6 +63,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def check_table_columns(spark: SparkSession, tables_dir: str, name: str, required: list[str]) -> None:
+    """Fail when the files of table ``name`` lack any of ``required``.
+
+    The files' own schema counts: under the declared one, a column that they
+    lack would read as null.
+    """
+    S.require_columns(spark.read.parquet(table_path(tables_dir, name)), required, name)
+
+
 def read_store(spark: SparkSession, path: str, store_schema: T.StructType | str) -> DataFrame:
     """Read a keyed store or job output; one that was never written reads as empty.
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import StreamingQueryException
 
 from cardiowatch import schema as S
 from cardiowatch.functions.times import utc_hour_start
@@ -38,17 +39,25 @@ CONSOLE_ROWS = 50
 
 @dataclass
 class StreamSettings:
-    """How a job runs: drain the backlog and stop (default) or run every interval."""
+    """How a job runs: drain the backlog and stop (default) or run every interval.
+
+    Draining takes as long as it needs unless ``timeout_seconds`` is given; an
+    interval job stops after that time, by default two minutes.
+    """
 
     trigger_mode: str = "available_now"
     interval: str = DEFAULT_INTERVAL
-    timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS
+    timeout_seconds: float | None = None
     checkpoint: str | None = None
 
+    def drains(self) -> bool:
+        return self.trigger_mode.strip().lower() in ("available_now", "availablenow", "available-now")
+
     def trigger(self) -> dict:
-        if self.trigger_mode.strip().lower() in ("available_now", "availablenow", "available-now"):
-            return {"availableNow": True}
-        return {"processingTime": self.interval}
+        return {"availableNow": True} if self.drains() else {"processingTime": self.interval}
+
+    def limit(self) -> float | None:
+        return self.timeout_seconds if self.drains() or self.timeout_seconds else DEFAULT_TIMEOUT_SECONDS
 
 
 @dataclass
@@ -60,7 +69,11 @@ class StreamRun:
 
 
 def run_stream(stream: DataFrame, handle_batch, settings: StreamSettings, name: str) -> StreamRun:
-    """Start ``stream`` with a ``foreachBatch`` writer and wait for it within the timeout."""
+    """Start ``stream`` with a ``foreachBatch`` writer and wait for it.
+
+    A job that should drain the topic but runs into its time limit raises
+    ``TimeoutError``, so its partial output is never taken for the whole.
+    """
     spark = stream.sparkSession
     checkpoint = settings.checkpoint or new_work_dir(spark, f"{name}-checkpoint")
     run = StreamRun(drained=False)
@@ -77,12 +90,17 @@ def run_stream(stream: DataFrame, handle_batch, settings: StreamSettings, name:
         .foreachBatch(on_batch)
         .start()
     )
-    finished = query.awaitTermination(settings.timeout_seconds)
+    limit = settings.limit()
+    try:
+        finished = query.awaitTermination(limit) if limit else query.awaitTermination() is None
+    except StreamingQueryException as err:
+        raise RuntimeError(f"stream {name} failed: {err}") from err
     if not finished:
         query.stop()
-        log.warning("stream %s stopped after the %.0f s timeout", name, settings.timeout_seconds)
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {name} failed: {query.exception()}")
+        if settings.drains():
+            raise TimeoutError(f"stream {name} has not drained the topic within {limit:.0f} s; "
+                               f"a run with checkpoint {checkpoint} goes on from there")
+        log.warning("stream %s stopped after %.0f s", name, limit)
     run.drained = bool(finished)
     return run
 
@@ -100,8 +118,12 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _topic_of(tables_dir: str, topic: KafkaTopic | FolderTopic | None) -> KafkaTopic | FolderTopic:
-    """The given topic, or the tables folder's ``intake_messages`` table read as a topic."""
-    return topic or FolderTopic(tables_dir.rstrip("/"), file_glob="intake_messages.parquet")
+    """The given topic, or the tables folder's ``intake_messages`` table read as a topic.
+
+    A stream takes a path with a pattern whether it leads to one file or to a
+    folder of part files; a plain path must be a folder.
+    """
+    return topic or FolderTopic(f"{tables_dir.rstrip('/')}/intake_messages.parque[t]")
 
 
 # --------------------------------------------------------------------------- decode
@@ -137,17 +159,14 @@ def console_sink(
 ) -> DataFrame:
     """Print each decoded micro-batch (up to 50 rows, untruncated); return per-batch row counts."""
     settings = settings or StreamSettings()
-    checkpoint = settings.checkpoint or new_work_dir(spark, "console-checkpoint")
-    query = (
-        decode_stream(spark, _topic_of(tables_dir, topic)).writeStream.format("console")
-        .option("numRows", CONSOLE_ROWS).option("truncate", "false").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(**settings.trigger()).start()
-    )
-    finished = query.awaitTermination(settings.timeout_seconds)
-    if not finished:
-        query.stop()
-    progress = [(p["batchId"], int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, rows bigint")
+
+    def handle(batch: DataFrame, batch_id: int):
+        print(f"Batch: {batch_id}")
+        batch.show(CONSOLE_ROWS, truncate=False)
+        return {"rows": batch.count()}
+
+    run = run_stream(decode_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "console")
+    return spark.createDataFrame([(b["batch_id"], b["rows"]) for b in run.batches], "batch_id bigint, rows bigint")
 
 
 # --------------------------------------------------------------------------- subscribe
