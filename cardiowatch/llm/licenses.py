@@ -50,9 +50,9 @@ TEMPLATES = {
 
 
 def bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words; a single word stands for itself."""
-    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
-    return F.array_distinct(F.when(F.size(words) > 1, F.slice(pairs, 1, F.size(words) - 1)).otherwise(words))
+    """Hashes of the distinct pairs of neighbouring words; a single word stands for itself."""
+    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(1))))
 
 
 def _words(text: Column) -> Column:
