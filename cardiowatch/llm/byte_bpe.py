@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiowatch.llm.texts import RecentCache, documents, read_bytes, slices, text_udf, tokenizer_path
+from cardiowatch.llm.texts import RecentCache, documents, kept_in_worker, read_bytes, slices, text_udf, tokenizer_path
 
 #: Classes of code points.  White space that is the last before other text is a
 #: class of its own, and so is an apostrophe that may open 's 't 'm 'd (one more
@@ -35,7 +35,7 @@ BLOCK = 256
 #: Bytes from which a pre-token is merged through a heap.
 LONG_PIECE = 64
 #: Merged pre-tokens a worker keeps per generation of its cache.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 100_000
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
@@ -216,16 +216,8 @@ class ByteBpe:
         return b"".join(self.token_bytes(packed))
 
 
-_codecs: dict[int, ByteBpe] = {}
-
-
 def shared_codec(rank_file: bytes) -> ByteBpe:
-    """One codec per worker and rank file, so its cache serves every batch."""
-    key = hash(rank_file)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = ByteBpe(rank_file)
-    return _codecs[key]
+    return kept_in_worker(("byte BPE", hash(rank_file)), lambda: ByteBpe(rank_file))
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", into: str = "token_ids",

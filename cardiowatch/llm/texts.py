@@ -42,6 +42,21 @@ class RecentCache(dict):
         self[key] = value
 
 
+_kept: dict = {}
+
+
+def kept_in_worker(key: tuple, make: Callable):
+    """What ``make`` returns for ``key``, made once per Python worker so that its caches serve every batch.
+
+    Spark reuses workers for later jobs.  A worker keeps only the object asked for
+    last, so the caches of one operator do not fill memory while the next one runs.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def slices(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive groups of texts of about ``chars`` characters; null becomes empty, longer texts stay whole."""
     group: list[str] = []
