@@ -57,7 +57,7 @@ def kept_in_worker(key: tuple, make: Callable):
     return _kept[key]
 
 
-def slices(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
+def slices(texts: list[str | None], chars: int = 250_000) -> Iterator[list[str]]:
     """Consecutive groups of texts of about ``chars`` characters; null becomes empty, longer texts stay whole."""
     group: list[str] = []
     size = 0
