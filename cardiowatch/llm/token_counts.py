@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardiowatch.llm.texts import RecentCache, documents, read_bytes, text_udf, tokenizer_path
+from cardiowatch.llm.texts import RecentCache, documents, kept_in_worker, read_bytes, text_udf, tokenizer_path
 
 #: How byte-level tokenizers split text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,9 +74,6 @@ class TokenCounter:
         return len(parts) - 1 + sum(sum(map(self.lengths.__getitem__, self.pieces(part))) for part in parts)
 
 
-_counters: dict[int, TokenCounter] = {}
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """Add the token count of every whole text as column ``into`` (long).
 
@@ -89,11 +86,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", into:
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, vocabulary_lengths(tokenizer_json)))
 
     def convert(texts: list[str | None]) -> pa.Array:
-        key = hash(shared.value[0])
-        if key not in _counters:
-            _counters.clear()
-            _counters[key] = TokenCounter(*shared.value)
-        return pa.array(map(_counters[key].count, texts), pa.int64())
+        counter = kept_in_worker(("token counts", hash(shared.value[0])), lambda: TokenCounter(*shared.value))
+        return pa.array(map(counter.count, texts), pa.int64())
 
     return docs.withColumn(into, text_udf(convert, "long")(F.col(text)))
 
