@@ -1,71 +1,121 @@
-"""Deduplication of repeated passages by hashing small units of text.
-
-Texts are cut at line ends and punctuation.  Each unit is normalised and hashed,
-equal hashes are grouped over the whole corpus, and the occurrence in the
-earliest document stays.  Passages are often copied into the middle of other text,
-so what counts is a run: neighbouring units that all occur earlier elsewhere and
-together are long enough not to be chance.  The result is spans in the original text.
+"""Deduplication of repeated passages by winnowing.
+
+Every run of eight neighbouring words is hashed, and of each window of eight such
+hashes the smallest is kept.  Which ones are kept depends on nothing but the words
+in the window, so two copies of a passage keep the same hashes wherever they stand
+and however they are punctuated.  The first and last gram of each sentence and line
+are kept too, so copies of whole sentences match from end to end.  Equal hashes are grouped over the whole corpus,
+and the occurrence in the earliest document stays.  Kept grams overlap or touch, so
+each word of a repeated passage lies in a gram that occurs earlier; grams that touch
+are joined and count if together they are long enough not to be chance.  The result
+is spans in the original text.
 """
 
 from __future__ import annotations
 
-import re
+import functools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch.llm.texts import documents, text_udf
 
-UNIT = re.compile(r"[^.!?;:,\n]+")
-WORD = re.compile(r"\w+")
-#: Shorter units are too common to say anything; they go with their neighbours.
-UNIT_WORDS = 3
-#: Words in the repeated units of a run from which it is a repeated passage.
+#: Multiplier of the hashes, odd and so invertible.
+ODD = 0x9E3779B97F4A7C15
+#: Words of a gram and grams of a window, powers of two.  Windows are no longer
+#: than grams, so that neighbouring grams always touch.
+GRAM_WORDS = WINDOW = 8
+SENTENCE_ENDS = np.array([ord(c) for c in ".!?\n"], np.uint32)
+#: Words in touching repeated grams from which they are a repeated passage.  Up to
+#: WINDOW - 1 words at each end of a passage can lie outside its grams, so every
+#: passage of RUN_WORDS + 2 * (WINDOW - 1) = 38 words is found, and every passage of
+#: whole sentences of RUN_WORDS.
 RUN_WORDS = 24
-UNIT_SCHEMA = "doc long, unit int, start int, stop int, words int, hash long"
+GRAM_SCHEMA = "doc long, word int, start int, stop int, hash long"
+
+
+@functools.cache
+def letter_codes() -> np.ndarray:
+    """A number for every code point: the same for both cases of a letter, 0 for what is no part of a word."""
+    lower = [ord(c.lower()[0]) if c.isalnum() or c == "_" else 0 for c in map(chr, range(sys.maxunicode + 1))]
+    codes = np.array(lower, np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return codes ^ (codes >> np.uint64(32))
 
 
-def cut_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units of each text, numbered, with their offsets and hashes."""
+def hashed_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a text start and stop, their hashes, and the numbers of words that start a sentence or line.
+
+    Hashes are polynomials of the letters, whatever their case.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    codes = letter_codes()[points]
+    starts, stops = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False)).reshape(-1, 2).T
+    power, inverse = (np.cumprod(np.full(len(codes), n, np.uint64)) for n in (ODD, pow(ODD, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * power)])
+    opening = np.searchsorted(starts, np.flatnonzero(np.isin(points, SENTENCE_ENDS)))
+    return starts, stops, (sums[stops] - sums[starts]) * inverse[starts], opening
+
+
+def kept_grams(words: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the grams kept of a text, given the hashes of its words and those that start a sentence."""
+    grams, size = words, 1
+    while size < GRAM_WORDS:
+        grams = (grams[:-size] ^ (grams[:-size] >> np.uint64(29))) * np.uint64(ODD) + grams[size:]
+        size *= 2
+    grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    # a gram is the smallest of some window if the largest minimum of all windows it lies in is its own hash
+    if len(grams) < WINDOW:
+        kept = grams == grams.min()
+    else:
+        kept = np.pad(_over_window(np.minimum, grams), WINDOW - 1)
+        kept = _over_window(np.maximum, kept) == grams
+    kept[[0, -1]] = True
+    kept[opening[opening < len(kept)]] = True
+    kept[opening[opening >= GRAM_WORDS] - GRAM_WORDS] = True
+    at = np.flatnonzero(kept)
+    return at, grams[at]
+
+
+def _over_window(ufunc: np.ufunc, values: np.ndarray) -> np.ndarray:
+    size = 1
+    while size < WINDOW:
+        values = ufunc(values[:-size], values[size:])
+        size *= 2
+    return values
+
+
+def cut_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The kept grams of each text with their first word's number, their offsets and hashes."""
     for batch in batches:
-        docs, rows, hashes = batch.column(0).to_pylist(), [], []
-        for doc, text in zip(docs, batch.column(1).to_pylist()):
-            number = 0
-            for unit in UNIT.finditer(text or ""):
-                words = WORD.findall(unit[0].lower())
-                if len(words) >= UNIT_WORDS:
-                    rows.append((doc, number, *unit.span(), len(words)))
-                    hashes.append(xxhash.xxh64_intdigest(" ".join(words)))
-                    number += 1
-        table = np.array(rows, np.int64).reshape(-1, 5)
+        tables = [np.zeros((5, 0), np.int64)]
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            starts, stops, words, opening = hashed_words(text or "")
+            if len(words) >= GRAM_WORDS:
+                at, hashes = kept_grams(words, opening)
+                tables.append(np.stack([np.full(len(at), doc), at, starts[at], stops[at + GRAM_WORDS - 1], hashes.view(np.int64)]))
+        table = np.concatenate(tables, axis=1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(table[:, 0]), *(pa.array(table[:, i].astype(np.int32)) for i in range(1, 5)),
-             pa.array(np.array(hashes, np.uint64).view(np.int64))],
-            names=["doc", "unit", "start", "stop", "words", "hash"])
+            [pa.array(table[0]), *(pa.array(table[i].astype(np.int32)) for i in range(1, 4)), pa.array(table[4])],
+            names=["doc", "word", "start", "stop", "hash"])
 
 
-def _runs(units: Column) -> Column:
-    def join(rows: list[list[dict]]) -> pa.Array:
-        out = []
-        for row in rows:
-            spans, last, words = [], None, 0
-            for u in [*sorted(row, key=lambda u: u["unit"]), None]:
-                if last and u and u["unit"] == last["unit"] + 1:
-                    words += u["words"]
-                else:
-                    if last and words >= RUN_WORDS:
-                        spans.append({"start": start, "stop": last["stop"]})
-                    if u:
-                        start, words = u["start"], u["words"]
-                last = u
-            out.append(spans)
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
-
-    return text_udf(join, "array<struct<start: int, stop: int>>")(units)
+def join_grams(grams: pa.Array) -> pa.Array:
+    """The spans of touching grams that together have enough words, for lists of grams."""
+    row = grams.value_parent_indices().to_numpy()
+    word, start, stop = (x.to_numpy() for x in grams.flatten().flatten())
+    order = np.lexsort((word, row))
+    row, word, start, stop = row[order], word[order], start[order], stop[order]
+    opens = np.ones(len(row) + 1, bool)
+    opens[1:-1] = (row[1:] != row[:-1]) | (word[1:] > word[:-1] + GRAM_WORDS)
+    first, last = np.flatnonzero(opens[:-1]), np.flatnonzero(opens[1:])
+    long = word[last] + GRAM_WORDS - word[first] >= RUN_WORDS
+    first, last = first[long], last[long]
+    ends = np.searchsorted(row[first], np.arange(len(grams) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(start[first]), pa.array(stop[last])], ["start", "stop"]))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -73,16 +123,17 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Returns ``doc`` and ``repeated``, the spans (code points, end exclusive) in
     the original text, for documents that have any.  Rows with one id count as
-    one document, and null as the smallest id.  Null and empty texts have no
-    units.
+    one document, and null as the smallest id.  Texts of fewer than eight words
+    have no grams.
     """
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("doc"), F.col(text).alias("text"))
-    units = rows.mapInArrow(cut_units, UNIT_SCHEMA)
-    first = (units.groupBy("hash").agg(F.min(F.struct("doc", "unit")).alias("first"), F.count("*").alias("n"))
+    grams = rows.mapInArrow(cut_grams, GRAM_SCHEMA)
+    first = (grams.groupBy("hash").agg(F.min(F.struct("doc", "word")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("hash", "first"))
-    later = units.join(first, "hash").where(F.struct("doc", "unit") != F.col("first"))
-    found = later.groupBy("doc").agg(F.collect_set(F.struct("unit", "start", "stop", "words")).alias("units"))
-    return found.select("doc", _runs(F.col("units")).alias("repeated")).where(F.size("repeated") > 0)
+    later = grams.join(first, "hash").where(F.struct("doc", "word") != F.col("first"))
+    found = later.groupBy("doc").agg(F.collect_set(F.struct("word", "start", "stop")).alias("grams"))
+    joined = F.arrow_udf(join_grams, "array<struct<start: int, stop: int>>")
+    return found.select("doc", joined("grams").alias("repeated")).where(F.size("repeated") > 0)
 
 
 def remove_spans(text: Column, spans: Column) -> Column:

@@ -37,6 +37,34 @@ def test_copied_passages(spark):
     assert repeated_passages(df.limit(0)).count() == 0
 
 
+def test_passages_of_51_words_without_aligned_punctuation(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    docs, planted = [], {}
+    for i in range(0, 300, 2):
+        passage = [word() for _ in range(51)]
+        for doc, mark in ((i, " "), (i + 1, rng.choice([" ", ", "]))):
+            before, after = (" ".join(word() for _ in range(rng.randint(1, 120))) for _ in range(2))
+            docs.append((doc, f"{before} {mark.join(passage)} {after}"))
+            planted[doc] = (len(before) + 1, len(docs[-1][1]) - len(after) - 1)
+    found = {r.doc: r.repeated for r in repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert sorted(found) == list(range(1, 300, 2))
+    for doc, spans in found.items():
+        (span,), (start, stop) = spans, planted[doc]
+        assert start <= span.start and span.stop <= stop and span.stop - span.start >= (stop - start) * 0.7
+
+
+def test_short_passages_of_whole_sentences(spark):
+    rng = random.Random(10)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n)) + "."
+    docs = []
+    for i in range(0, 100, 2):
+        passage = f"{prose(12)} {prose(12)}"
+        docs += [(doc, f"{prose(30)} {passage} {prose(30)}") for doc in (i, i + 1)]
+    found = {r.doc: r.repeated for r in repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert sorted(found) == list(range(1, 100, 2)) and all(s.stop - s.start == 24 * 6 for (s,) in found.values())
+
+
 def test_documents_table(spark, odd_dir):
     rows = documents_with_repeats(spark, odd_dir).collect()
     assert len(rows) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
