@@ -15,6 +15,17 @@ from cardiowatch.llm.decontamination import WORD
 from cardiowatch.llm.texts import documents
 
 LIKENESS = 0.8
+#: What all BSD licences share: the opening sentence and two conditions.
+BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+               "the following conditions are met:")
+BSD_FIRST = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+             "following disclaimer.")
+BSD_SECOND = ("2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+              "following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_TWO = f"{BSD_FIRST} {BSD_SECOND}"
+BSD_SHARED = [BSD_OPENING, BSD_FIRST, BSD_SECOND, BSD_TWO, f"{BSD_OPENING} {BSD_TWO}"]
+BSD_THIRD = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.")
 #: Licences by SPDX identifier, each with the notices that usually announce it.
 TEMPLATES = {
     "Apache-2.0": [
@@ -22,24 +33,37 @@ TEMPLATES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
-    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", BSD_THIRD, f"{BSD_TWO} {BSD_THIRD}",
+                     f"{BSD_OPENING} {BSD_TWO} {BSD_THIRD}"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -64,11 +88,13 @@ def license_scan(docs: DataFrame, text: str = "text", templates: dict[str, list[
     """Add the sorted identifiers of all licences whose notice is a line or paragraph of the text.
 
     A unit matches the templates with the highest Dice coefficient, if that is at
-    least ``likeness``.  Null and empty texts have none.  All rows and other
+    least ``likeness``.  Text that all BSD licences share stands for the
+    BSD licence found beside it, or else for BSD-2-Clause.  Null and empty texts have none.  All rows and other
     columns stay; a column that is already named ``into`` is replaced.
     """
     notices = F.array(*(F.struct(F.lit(name).alias("name"), bigrams(_words(F.lit(notice))).alias("grams"))
-                        for name, texts in templates.items() for notice in texts))
+                        for name, texts in [*templates.items(), *([("BSD", BSD_SHARED)] if "BSD-2-Clause" in templates else [])]
+                        for notice in texts))
     units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n")))
     grams = F.filter(F.transform(F.transform(units, _words), bigrams), lambda g: F.size(g) > 0)
 
@@ -80,7 +106,10 @@ def license_scan(docs: DataFrame, text: str = "text", templates: dict[str, list[
         return F.filter(scored, lambda s: s.dice >= likeness)
 
     best = F.transform(F.transform(grams, alike), lambda found: F.array_max(found)["name"])
-    return docs.withColumn(into, F.coalesce(F.array_sort(F.array_distinct(F.array_compact(best))), F.array().cast("array<string>")))
+    best = F.transform(F.array(F.array_distinct(F.array_compact(best))), lambda names: F.when(
+        F.exists(names, lambda n: n.startswith("BSD-")), F.array_remove(names, "BSD")).otherwise(
+        F.transform(names, lambda n: F.when(n == "BSD", "BSD-2-Clause").otherwise(n))))[0]
+    return docs.withColumn(into, F.coalesce(F.array_sort(best), F.array().cast("array<string>")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
