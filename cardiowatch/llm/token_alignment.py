@@ -16,21 +16,24 @@ reach across such a place, so chunks are aligned once and remembered.
 
 from __future__ import annotations
 
+import base64
 import hashlib
-import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cardiowatch.llm.texts import RecentCache, documents, kept_in_worker, read_bytes, slices, tokenizer_path
+from cardiowatch.llm.token_counts import PRE_TOKEN
 from cardiowatch.session import materialize
 
+SPACE_SIGN = "\u2581"
 #: A single space with other characters on both sides.
 BETWEEN_CHUNKS = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"\A | \s|\s | \Z")
@@ -41,59 +44,33 @@ LONGEST_REMEMBERED = 100
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 
-#: Tokens of both and groups of a chunk that is one token for both.
-ONE_TO_ONE = np.array([1, 1, 1]).tobytes()
-
 ALIGNED = ("doc_id {}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "same array<int>, same_times array<int>, other array<long>, other_times array<int>")
 
 
-def byte_of_letter() -> dict[str, int]:
-    """Byte-level tokenizers write printable bytes as themselves and the others as letters from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
-def byte_level_vocabulary(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of each id of a byte-level tokenizer; none for its special tokens."""
-    letters = byte_of_letter()
-    special = tokenizer.get_added_tokens_decoder()
-    vocabulary = [b""] * (max(tokenizer.get_vocab().values()) + 1)
-    for token, i in tokenizer.get_vocab().items():
-        if i not in special:
-            vocabulary[i] = bytes(letters[c] for c in token)
-    return vocabulary
-
-
 def piece_vocabulary(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes of each id of a sentencepiece model; none for control pieces."""
     ids = range(pieces.get_piece_size())
     return [b"" if pieces.is_control(i) or pieces.is_unknown(i) else bytes([int(pieces.id_to_piece(i)[1:-1], 16)])
-            if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode() for i in ids]
-
-
-def check_chunks(tokenizer_json: str, vocabulary: list[bytes]) -> None:
-    """Refuse tokenizers that may join characters across a single space."""
-    config = json.loads(tokenizer_json)
-    if config["normalizer"] or (config["pre_tokenizer"] or {}).get("type") != "ByteLevel":
-        raise ValueError("the first tokenizer must be byte-level without normalizer")
-    if any(b" " in v.lstrip(b" ") for v in vocabulary):
-        raise ValueError("the second tokenizer has pieces with a space after other characters")
+            if pieces.is_byte(i) else pieces.id_to_piece(i).replace(SPACE_SIGN, " ").encode() for i in ids]
 
 
 class Aligner:
     """Aligns the chunks of texts; a worker keeps one, so what it remembers serves every batch."""
 
-    def __init__(self, tokenizer_json: str, model: bytes):
-        self.a = Tokenizer.from_str(tokenizer_json)
-        self.a.encode_special_tokens = True
+    def __init__(self, rank_file: bytes, model: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.a = tiktoken.Encoding("byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_a, self.bytes_b = byte_level_vocabulary(self.a), piece_vocabulary(self.b)
-        check_chunks(tokenizer_json, self.bytes_b)
-        self.size_a, self.size_b = (np.array([len(v) for v in x]) for x in (self.bytes_a, self.bytes_b))
-        id_of = {v: i for i, v in enumerate(self.bytes_b) if v}
-        self.same_bytes = np.array([id_of.get(v, -1) for v in self.bytes_a])
+        bytes_b = piece_vocabulary(self.b)
+        if any(b" " in v.lstrip(b" ") for v in bytes_b):
+            raise ValueError("the sentencepiece model has pieces with a space after other characters")
+        self.size_a, self.size_b = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(v) for v in bytes_b])
+        self.same_bytes = np.full(len(self.size_a), -1)
+        id_of = {v: i for i, v in enumerate(bytes_b) if v}
+        for token, rank in ranks.items():
+            self.size_a[rank] = len(token)
+            self.same_bytes[rank] = id_of.get(token, -1)
         self.known = RecentCache(self.align_one, CACHE_ENTRIES)
 
     def align_one(self, chunk: str) -> tuple[str, bytes, bytes] | None:
@@ -102,49 +79,60 @@ class Aligner:
     def align(self, chunks: list[str]) -> list[tuple[str, bytes, bytes] | None]:
         """For each chunk: its groups as text, numbers of tokens of both and of groups, and links.
 
-        None if the tokens of a chunk do not spell it.
+        None for a chunk with the sign U+2581: it stands for a space in pieces, which
+        therefore do not spell such a chunk.  All others they do, by single bytes if need be.
         """
-        ids_a = [e.ids for e in self.a.encode_batch([" " + c for c in chunks], add_special_tokens=False)]
+        encode = self.a.encode_ordinary
+        ids_a = [encode(" " + c) for c in chunks]
         ids_b = self.b.encode(chunks, num_threads=1)
-        found: list = []
-        for chunk, a, b in zip(chunks, ids_a, ids_b):
-            spelled = (" " + chunk).encode()
-            if b"".join([self.bytes_a[i] for i in a]) != spelled or b"".join([self.bytes_b[i] for i in b]) != spelled:
-                found.append(None)
-            elif len(a) == len(b) == 1:
-                found.append((f"{a[0]}|{b[0]}", ONE_TO_ONE, (a[0] << ID_BITS | b[0]).to_bytes(8, "little")))
-            else:
-                found.append(self.groups(np.array(a), np.array(b)))
-        return found
-
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes, bytes]:
+        changed = [SPACE_SIGN in c for c in chunks]
+        if any(changed):
+            ids_a, ids_b = ([x for x, c in zip(ids, changed) if not c] for ids in (ids_a, ids_b))
+        found = self.groups(ids_a, ids_b)
+        return [None if c else next(found) for c in changed]
+
+    def groups(self, ids_a: list[list[int]], ids_b: list[list[int]]) -> Iterator[tuple[str, bytes, bytes]]:
+        """Both lists hold ids of the same chunks, so that the places where tokens end can be compared in one go."""
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (ids_a, ids_b))
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        stops_a, stops_b = np.searchsorted(ends_a, cuts) + 1, np.searchsorted(ends_b, cuts) + 1
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        names_a, names_b = a.tolist(), b.tolist()
         text, i, j = [], 0, 0
-        for k, m in zip(stops_a.tolist(), stops_b.tolist()):
-            text.append(",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]))
+        for k, m in zip((np.searchsorted(ends_a, cuts) + 1).tolist(), (np.searchsorted(ends_b, cuts) + 1).tolist()):
+            if k - i == m - j == 1:
+                text.append(f"{names_a[i]}|{names_b[j]}")
+            else:
+                text.append(",".join(map(str, names_a[i:k])) + "|" + ",".join(map(str, names_b[j:m])))
             i, j = k, m
         # the tokens of b from the first that ends after a token of a starts to the first that ends where it ends or later
         first = np.searchsorted(ends_b, ends_a - self.size_a[a], "right")
         times = np.searchsorted(ends_b, ends_a) + 1 - first
-        partner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)
-        links = np.repeat(a, times) << ID_BITS | b[partner]
-        return ";".join(text), np.array([len(a), len(b), len(cuts)]).tobytes(), links.tobytes()
+        after = np.cumsum(times)
+        links = np.repeat(a, times) << ID_BITS | b[np.arange(times.sum()) - np.repeat(after - times - first, times)]
+        links = links.tobytes()
+
+        last_a, last_b = (np.cumsum([len(x) for x in ids]) - 1 for ids in (ids_a, ids_b))
+        group_ends = np.searchsorted(cuts, ends_a[last_a]) + 1
+        numbers = np.diff(np.stack([last_a + 1, last_b + 1, group_ends], axis=1), axis=0, prepend=0)
+        start, link = 0, 0
+        for n, stop, next_link in zip(numbers, group_ends.tolist(), (8 * after[last_a]).tolist()):
+            yield ";".join(text[start:stop]), n.tobytes(), links[link:next_link]
+            start, link = stop, next_link
 
     def chunks(self, texts: list[str]) -> list[list[str]]:
         """The chunks of each text; what is new and short among them is aligned together and remembered."""
-        split = [BETWEEN_CHUNKS.split(t) if OTHER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = [c for c in {c for chunks in split for c in chunks} - self.known.keys()
-               if len(c) <= LONGEST_REMEMBERED and c not in self.known.older]
+        split = [[] if not t else BETWEEN_CHUNKS.split(t) if OTHER_SPACE.search(t) else t.split(" ") for t in texts]
+        new = [c for c in set().union(*split) - self.known.keys() - self.known.older.keys() if len(c) <= LONGEST_REMEMBERED]
         for chunk, aligned in zip(new, self.align(new)):
             self.known.remember(chunk, aligned)
         return split
 
     def document(self, chunks: list[str]) -> tuple | None:
         """The groups of one text, numbers of tokens of both and of groups, and all links."""
-        found = [self.known[c] if len(c) <= LONGEST_REMEMBERED else self.align_one(c) for c in chunks]
+        if max(map(len, chunks)) <= LONGEST_REMEMBERED:
+            found = list(map(self.known.__getitem__, chunks))
+        else:
+            found = [self.known[c] if len(c) <= LONGEST_REMEMBERED else self.align_one(c) for c in chunks]
         if None in found:
             return None
         numbers = np.frombuffer(b"".join([f[1] for f in found]), np.int64).reshape(-1, 3).sum(axis=0)
@@ -181,7 +169,7 @@ def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], names=["a", "n"])
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, doc_id: str = "doc_id",
+def align_tokens(docs: DataFrame, rank_file: str, piece_file: str, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Align a byte-level tokenizer (A) and a sentencepiece model (B) on every whole text.
 
@@ -196,9 +184,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, doc_id:
     Repeated rows count as documents of their own.
     """
     spark = docs.sparkSession
-    tokenizer_json, model = read_bytes(byte_level_file).decode(), read_bytes(piece_file)
-    shared = spark.sparkContext.broadcast((tokenizer_json, model))
-    models = hash((tokenizer_json, model))
+    files = read_bytes(rank_file), read_bytes(piece_file)
+    shared = spark.sparkContext.broadcast(files)
+    models = hashlib.md5(b"".join(files)).digest()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept_in_worker(("alignment", models), lambda: Aligner(*shared.value))
@@ -219,7 +207,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, doc_id:
     best = same.withColumn("same", F.col("n")).unionByName(other.select(of_a, "n"), allowMissingColumns=True)
     best = best.groupBy("a").agg(F.max("n").alias("best"), F.max("same").alias("same"))
 
-    vectors = np.zeros((2, Tokenizer.from_str(tokenizer_json).get_vocab_size()), np.int64)
+    vectors = np.zeros((2, files[0].count(b"\n") + 1), np.int64)
     for r in best.collect():  # one row per id of the vocabulary
         vectors[:, r.a] = r.same or 0, r.best
     known = spark.sparkContext.broadcast(vectors)
@@ -242,5 +230,5 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, doc_id:
 
 def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_folder: str | None = None) -> DataFrame:
     """How a byte-level and a sentencepiece tokenizer cut every document, and how usual their links are in the corpus."""
-    return align_tokens(documents(spark, tables_dir, "doc_id", "text"), tokenizer_path("byte_bpe_50k.json", tokenizer_folder),
+    return align_tokens(documents(spark, tables_dir, "doc_id", "text"), tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_folder),
                         tokenizer_path("piece_bpe_32k.model", tokenizer_folder))

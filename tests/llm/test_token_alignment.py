@@ -13,15 +13,23 @@ from tokenizers import Tokenizer
 from cardiowatch.llm import token_alignment as T
 
 A = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 B = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_of_letter():
+    """Byte-level tokenizers write printable bytes as themselves and the others as letters from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
 def plain(texts):
     """Links found by giving every byte its token of both sides."""
     a = Tokenizer.from_file(A)
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=B)
-    letters = T.byte_of_letter()
+    letters = byte_of_letter()
     rows = []
     for text in texts:
         ids_a = a.encode(" " + text, add_special_tokens=False).ids if text else []
@@ -63,15 +71,15 @@ def texts(spark, tables_dir):
 
 def test_equals_whole_texts_linked_byte_by_byte(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("row", T.F.lit("clashing"))
-    got = {r[0]: tuple(r[i] for i in (1, 2, 3, 4, 5, 6, 7)) for r in T.align_tokens(df.repartition(5), A, B).collect()}
+    got = {r[0]: tuple(r[i] for i in (1, 2, 3, 4, 5, 6, 7)) for r in T.align_tokens(df.repartition(5), RANKS, B).collect()}
     assert [got[i] for i in range(len(texts))] == plain(texts)
 
 
 def test_repeated_and_null_ids_stay_rows(spark):
     df = spark.createDataFrame([("x", "one two"), ("x", "one two"), (None, "two"), (None, None)], "doc_id string, text string")
-    rows = T.align_tokens(df, A, B).collect()
+    rows = T.align_tokens(df, RANKS, B).collect()
     assert sorted((r.doc_id or "", r.n_a, r.count_sum) for r in rows) == [("", 0, 0), ("", 1, 3), ("x", 2, 5), ("x", 2, 5)]
 
 
 def test_empty_table(spark):
-    assert T.align_tokens(spark.createDataFrame([], "doc_id long, text string"), A, B).count() == 0
+    assert T.align_tokens(spark.createDataFrame([], "doc_id long, text string"), RANKS, B).count() == 0
