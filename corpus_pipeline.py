@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch.llm.byte_bpe import encode_texts
-from cardiowatch.llm.decontamination import contamination
+from cardiowatch.llm.decontamination import contamination, words
 from cardiowatch.llm.language_id import UNKNOWN, identify_languages, language_profiles
 from cardiowatch.llm.line_dedup import keep_bitmaps, keep_lines
 from cardiowatch.llm.near_dedup import near_duplicate_classes
@@ -21,11 +21,19 @@ from cardiowatch.session import materialize
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: A text less like every language than this is no prose in any of them.
 LEAST_LIKENESS = 0.1
+#: Words in a row that a document shares with a benchmark item only by copying it.
+TELLING_WORDS = 10
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those unlike all labelled languages; fill in missing labels."""
-    found = identify_languages(docs, language_profiles(docs), into="_language")
+    """Drop documents without letters and those unlike all labelled languages; fill in missing labels.
+
+    If no document has a label there is nothing to compare with, and all with letters stay.
+    """
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = identify_languages(docs, profiles, into="_language")
     kept = found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= LEAST_LIKENESS))
     return kept.withColumn("lang", F.coalesce("lang", "_language.lang")).select(COLUMNS)
 
@@ -42,8 +50,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words or more of a benchmark item."""
-    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    """Drop documents that repeat ten words or more of a benchmark item; shorter items are no evidence and do not count."""
+    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet").where(F.size(words("text")) >= TELLING_WORDS)
     return contamination(docs, benchmark, into="_found").where("_found.n_hit = 0").select(COLUMNS)
 
 
