@@ -17,20 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardiowatch.llm.texts import documents, text_udf
+from cardiowatch.llm.texts import documents, kept_in_worker, text_udf
 
 #: N-grams in a profile.
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 #: Bits of a code point; n-grams of up to three letters fit one 64-bit number.
 POINT_BITS = 21
-_letters: list[np.ndarray] = []
+#: Characters of labelled texts whose n-grams are counted together.
+COUNTED_CHARS = 1_000_000
 
 
 def is_letter() -> np.ndarray:
-    if not _letters:
-        _letters.append(np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)]))
-    return _letters[0]
+    """Whether each code point is a letter.  The table takes the place of other operators' caches in the worker."""
+    return kept_in_worker(("letters",), lambda: np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)]))
 
 
 def ngrams(text: str) -> np.ndarray:
@@ -46,18 +46,27 @@ def ngrams(text: str) -> np.ndarray:
 
 
 def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts per language of each batch of labelled texts."""
+    """N-gram counts per language of labelled texts, for about ``COUNTED_CHARS`` characters at a time."""
     for batch in batches:
-        grams = defaultdict(list)
+        grams, chars = defaultdict(list), 0
         for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             grams[lang].append(np.stack(np.unique(ngrams(text), return_counts=True)))
-        for lang, parts in grams.items():
-            codes, counts = np.concatenate(parts, axis=1)
-            distinct, at = np.unique(codes, return_inverse=True)
-            totals = np.bincount(at, counts.astype(float), len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(distinct), pa.string()), pa.array(distinct.astype(np.int64)), pa.array(totals)],
-                names=["lang", "gram", "n"])
+            chars += len(text)
+            if chars >= COUNTED_CHARS:
+                yield from summed(grams)
+                grams, chars = defaultdict(list), 0
+        yield from summed(grams)
+
+
+def summed(grams: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """One batch of total counts for each language."""
+    for lang, parts in grams.items():
+        codes, counts = np.concatenate(parts, axis=1)
+        distinct, at = np.unique(codes, return_inverse=True)
+        totals = np.bincount(at, counts.astype(float), len(distinct)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(distinct), pa.string()), pa.array(distinct.astype(np.int64)), pa.array(totals)],
+            names=["lang", "gram", "n"])
 
 
 def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[int]]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiowatch.llm.texts import documents, text_udf
+from cardiowatch.llm.texts import documents, slices, text_udf
 
 #: Multiplier of the hashes, odd and so invertible.
 ODD = 0x9E3779B97F4A7C15
@@ -91,16 +91,18 @@ def _over_window(ufunc: np.ufunc, values: np.ndarray) -> np.ndarray:
 def cut_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The kept grams of each text with their first word's number, their offsets and hashes."""
     for batch in batches:
-        tables = [np.zeros((5, 0), np.int64)]
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            starts, stops, words, opening = hashed_words(text or "")
-            if len(words) >= GRAM_WORDS:
-                at, hashes = kept_grams(words, opening)
-                tables.append(np.stack([np.full(len(at), doc), at, starts[at], stops[at + GRAM_WORDS - 1], hashes.view(np.int64)]))
-        table = np.concatenate(tables, axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(table[0]), *(pa.array(table[i].astype(np.int32)) for i in range(1, 4)), pa.array(table[4])],
-            names=["doc", "word", "start", "stop", "hash"])
+        docs = iter(batch.column(0).to_pylist())
+        for texts in slices(batch.column(1).to_pylist()):
+            tables = [np.zeros((5, 0), np.int64)]
+            for text, doc in zip(texts, docs):
+                starts, stops, words, opening = hashed_words(text)
+                if len(words) >= GRAM_WORDS:
+                    at, hashes = kept_grams(words, opening)
+                    tables.append(np.stack([np.full(len(at), doc), at, starts[at], stops[at + GRAM_WORDS - 1], hashes.view(np.int64)]))
+            table = np.concatenate(tables, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(table[0]), *(pa.array(table[i].astype(np.int32)) for i in range(1, 4)), pa.array(table[4])],
+                names=["doc", "word", "start", "stop", "hash"])
 
 
 def join_grams(grams: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ def test_stages(spark, tmp_path):
     ]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(docs, schema).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, item), (2, "river")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(40))
 
 
@@ -28,3 +28,9 @@ def test_odd_and_empty_tables(spark, odd_dir, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_stay_if_none_has_a_label(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(1, "a text", None, None, None), (2, "12 !", None, None, None), (3, None, None, None, None)], schema)
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
