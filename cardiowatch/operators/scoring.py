@@ -1,10 +1,11 @@
-"""Risk scoring with a logistic model compiled to one column expression.
+"""Risk scoring with logistic models compiled to one column expression.
 
 A model is a small set of fitted parameters: per numeric feature a fill value,
 a centre and a spread; per categorical feature a fill value; and weights for
 numeric features, category levels and the intercept.  Scoring compiles them
-into a single JVM expression, so a table or a stream is scored inside
-whole-stage code generation with no Python and no join.
+into a single JVM expression, so a table or a stream is scored with no Python
+and no join.  The expression does not grow with the levels of a category, nor
+with the models that a series of releases brings.
 """
 
 from __future__ import annotations
@@ -15,10 +16,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
+from cardiowatch.functions.lookup import constant_array, look_up
 from cardiowatch.sources.tables import read_table
 
-# A model's parameter rows must stay below this count to be compiled.
-MAX_MODEL_PARAMETERS = 100_000
+
+def margin(model: LogisticModel | ModelSeries, cols: dict[str, Column] | None = None) -> Column:
+    """Intercept + numeric weight x scaled value + weight of each matching level.
+
+    A feature without a weight and a level that the model lacks add nothing.
+    """
+    cols = cols or {}
+    z = model.parameter("intercept")
+    for name in S.NUMERIC_FEATURES:
+        value = cols.get(name, F.col(name)).cast("double")
+        filled = F.when(value.isNull() | F.isnan(value), model.parameter("numeric_fill", name)).otherwise(value)
+        scaled = (filled - model.parameter("center", name)) / model.parameter("spread", name)
+        weight = model.parameter("numeric_weight", name)
+        z = z + F.when(weight.isNull(), F.lit(0.0)).otherwise(weight * scaled)
+    for name in S.CATEGORICAL_FEATURES:
+        value = F.coalesce(cols.get(name, F.col(name)).cast("string"), model.parameter("categorical_fill", name))
+        z = z + F.coalesce(model.weight_of_level(name, value), F.lit(0.0))
+    return z
+
+
+#: Type and default of each parameter.
+PARAMETERS = {
+    "intercept": ("double", None), "numeric_fill": ("double", None), "center": ("double", 0.0), "spread": ("double", 1.0),
+    "numeric_weight": ("double", None), "categorical_fill": ("string", None),
+}
 
 
 @dataclass
@@ -35,51 +60,20 @@ class LogisticModel:
     intercept: float = 0.0
 
     # -- expressions ---------------------------------------------------------
-    def filled_numeric(self, name: str, c: Column | None = None) -> Column:
-        c = F.col(name) if c is None else c
-        d = c.cast("double")
-        fill = F.lit(self.numeric_fill.get(name))
-        return F.when(d.isNull() | F.isnan(d), fill.cast("double")).otherwise(d)
-
-    def scaled_numeric(self, name: str, c: Column | None = None) -> Column:
-        center = self.center.get(name, 0.0)
-        spread = self.spread.get(name, 1.0)
-        return (self.filled_numeric(name, c) - F.lit(center)) / F.lit(spread)
-
-    def filled_categorical(self, name: str, c: Column | None = None) -> Column:
-        c = F.col(name) if c is None else c
-        return F.coalesce(c.cast("string"), F.lit(self.categorical_fill.get(name)))
-
-    def margin(self, cols: dict[str, Column] | None = None) -> Column:
-        """Intercept + numeric weight x scaled value + weight of each matching level."""
-        cols = cols or {}
-        z: Column = F.lit(float(self.intercept))
-        for name in S.NUMERIC_FEATURES:
-            w = self.numeric_weight.get(name)
-            if w is None:
-                continue
-            z = z + F.lit(float(w)) * self.scaled_numeric(name, cols.get(name))
-        for name in S.CATEGORICAL_FEATURES:
-            levels = self.level_weight.get(name, {})
-            if not levels:
-                continue
-            value = self.filled_categorical(name, cols.get(name))
-            term: Column | None = None
-            for level, w in levels.items():
-                term = (F.when(value == F.lit(level), F.lit(float(w))) if term is None
-                        else term.when(value == F.lit(level), F.lit(float(w))))
-            z = z + term.otherwise(F.lit(0.0))
-        return z
+    def value_of(self, name: str, feature: str | None = None) -> float | str | None:
+        """One parameter; ``feature`` names whose, but for the intercept."""
+        value = getattr(self, name)
+        return value if feature is None else value.get(feature, PARAMETERS[name][1])
+
+    def parameter(self, name: str, feature: str | None = None) -> Column:
+        return F.lit(self.value_of(name, feature)).cast(PARAMETERS[name][0])
+
+    def weight_of_level(self, feature: str, value: Column) -> Column:
+        return look_up(value, self.level_weight.get(feature, {}))
 
     def score_columns(self, cols: dict[str, Column] | None = None) -> dict[str, Column]:
         """``prediction``, ``prediction_label`` and ``probability`` expressions."""
-        z = self.margin(cols)
-        positive = z > 0
-        return {
-            "prediction": F.when(positive, F.lit(1)).otherwise(F.lit(0)),
-            "prediction_label": F.when(positive, F.lit(S.RISK_LABEL)).otherwise(F.lit(S.NO_RISK_LABEL)),
-            "probability": F.lit(1.0) / (F.lit(1.0) + F.exp(-z)),
-        }
+        return score_of_margin(margin(self, cols))
 
     # -- conversion ----------------------------------------------------------
     def input_rows(self) -> list[tuple]:
@@ -101,6 +95,37 @@ class LogisticModel:
         return rows
 
 
+def score_of_margin(z: Column) -> dict[str, Column]:
+    positive = z > 0
+    return {
+        "prediction": F.when(positive, F.lit(1)).otherwise(F.lit(0)),
+        "prediction_label": F.when(positive, F.lit(S.RISK_LABEL)).otherwise(F.lit(S.NO_RISK_LABEL)),
+        "probability": F.lit(1.0) / (F.lit(1.0) + F.exp(-z)),
+    }
+
+
+@dataclass
+class ModelSeries:
+    """Many models in one expression; column ``place`` holds the number of each row's model in ``models``."""
+
+    models: list[LogisticModel | None]
+    place: str
+
+    def parameter(self, name: str, feature: str | None = None) -> Column:
+        values = [None if m is None else m.value_of(name, feature) for m in self.models]
+        return F.get(constant_array(values, PARAMETERS[name][0]), F.col(self.place))
+
+    def weight_of_level(self, feature: str, value: Column) -> Column:
+        weights = {f"{i}/{level}": weight for i, m in enumerate(self.models) if m
+                   for level, weight in m.level_weight.get(feature, {}).items()}
+        return look_up(F.concat_ws("/", F.col(self.place).cast("string"), value), weights)
+
+    def score_columns(self, cols: dict[str, Column] | None = None) -> dict[str, Column]:
+        """The scores of each row's own model; null where it has none."""
+        return {name: F.when(self.parameter("intercept").isNotNull(), score)
+                for name, score in score_of_margin(margin(self, cols)).items()}
+
+
 def _num_text(v: float | None) -> str | None:
     if v is None:
         return None
@@ -132,22 +157,15 @@ class UnknownModelError(LookupError):
 
 
 def load_registry_models(inputs: DataFrame, terms: DataFrame, versions: list[str] | None = None) -> dict[str, LogisticModel]:
-    """Collect the parameters of the given versions (all when None).
-
-    Only fitted parameters reach the driver; their number is checked first.
-    """
+    """Collect the parameters of the given versions (all when None); only fitted parameters reach the driver."""
     if versions is not None:
         inputs = inputs.where(F.col("model_version").isin(versions))
         terms = terms.where(F.col("model_version").isin(versions))
-    input_rows = inputs.limit(MAX_MODEL_PARAMETERS + 1).collect()
-    term_rows = terms.limit(MAX_MODEL_PARAMETERS + 1).collect()
-    if len(input_rows) + len(term_rows) > MAX_MODEL_PARAMETERS:
-        raise ValueError(f"model registry selection holds over {MAX_MODEL_PARAMETERS} parameter rows; refusing to compile")
     by_version_inputs: dict[str, list] = {}
     by_version_terms: dict[str, list] = {}
-    for r in input_rows:
+    for r in inputs.collect():
         by_version_inputs.setdefault(r["model_version"], []).append(r)
-    for r in term_rows:
+    for r in terms.collect():
         by_version_terms.setdefault(r["model_version"], []).append(r)
     names = set(by_version_inputs) | set(by_version_terms)
     return {v: model_from_rows(v, by_version_inputs.get(v, []), by_version_terms.get(v, [])) for v in names}

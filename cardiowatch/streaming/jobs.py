@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import StreamingQueryException
 
 from cardiowatch import schema as S
+from cardiowatch.functions.lookup import constant_array, search
 from cardiowatch.functions.times import utc_hour_start
 from cardiowatch.operators import store as ST
 from cardiowatch.operators.messages import POSITION, decode_messages
-from cardiowatch.operators.scoring import LogisticModel, load_registry_models
+from cardiowatch.operators.scoring import LogisticModel, ModelSeries, load_registry_models
 from cardiowatch.session import new_work_dir
 from cardiowatch.sources.tables import read_store, read_table, table_path
 from cardiowatch.sources.topic import FolderTopic, KafkaTopic, subscribe
@@ -311,36 +312,26 @@ def stream_score(
 
 
 # --------------------------------------------------------------------------- model in force
-MAX_RELEASES = 10_000
+def load_releases(spark: SparkSession, tables_dir: str) -> list[tuple[int, str]]:
+    """All releases as (microseconds since 1970, version), earliest first."""
+    rel = read_table(spark, tables_dir, "model_releases").where("released_at is not null")
+    rows = rel.select(F.unix_micros("released_at").alias("at"), "model_version").distinct().collect()
+    return sorted((r["at"], r["model_version"]) for r in rows)
 
 
-def load_releases(spark: SparkSession, tables_dir: str) -> list[tuple[str, object]]:
-    """All (version, released_at) pairs of the registry; their number is checked first."""
-    rel = read_table(spark, tables_dir, "model_releases").select("model_version", "released_at").distinct()
-    rows = rel.limit(MAX_RELEASES + 1).collect()
-    if len(rows) > MAX_RELEASES:
-        raise ValueError(f"over {MAX_RELEASES} model releases are too many to compile into one scoring expression")
-    return [(r["model_version"], r["released_at"]) for r in rows if r["released_at"] is not None]
+def score_by_release(batch: DataFrame, releases: list[tuple[int, str]], models: dict[str, LogisticModel]) -> DataFrame:
+    """Score each row with the model in force at its own timestamp (null before any release).
 
-
-def model_in_force(releases: list[tuple[str, object]]):
-    """Column of the model version released latest at or before each row's time."""
-    version = F.lit(None).cast("string")
-    for v, released_at in sorted(releases, key=lambda r: r[1]):
-        version = F.when(F.col("kafka_timestamp") >= F.lit(released_at), F.lit(v)).otherwise(version)
-    return version
-
-
-def score_by_release(batch: DataFrame, releases: list[tuple[str, object]], models: dict[str, LogisticModel]) -> DataFrame:
-    """Score each row with the model in force at its own timestamp (null before any release)."""
-    out = batch.withColumn("model_version", model_in_force(releases))
-    cols = {"prediction": F.lit(None).cast("int"), "prediction_label": F.lit(None).cast("string"),
-            "probability": F.lit(None).cast("double")}
-    for v, m in models.items():
-        sc = m.score_columns()
-        for k in cols:
-            cols[k] = F.when(F.col("model_version") == F.lit(v), sc[k]).otherwise(cols[k])
-    return out.withColumns(cols)
+    The model is found by a search in the sorted release times, and its parameters
+    by its place among them, so the plan is the same for three releases and for thousands.
+    """
+    versions = [version for _, version in releases]
+    latest = search(F.unix_micros("kafka_timestamp"), [at for at, _ in releases], "bigint") - 1
+    placed = batch.withColumn("_release", latest)
+    series = ModelSeries([models.get(v) for v in versions], "_release")
+    return placed.withColumns({
+        "model_version": F.get(constant_array(versions, "string"), F.col("_release")), **series.score_columns(),
+    }).drop("_release")
 
 
 def stream_model_refresh(
@@ -359,7 +350,7 @@ def stream_model_refresh(
         if batch.isEmpty():
             return None
         releases = load_releases(spark, tables_dir)
-        models = _registry(spark, tables_dir, [v for v, _ in releases])
+        models = _registry(spark, tables_dir)
         scored = score_by_release(batch, releases, models)
         write_batch(scored.select(
             "kafka_partition", "kafka_offset", "kafka_timestamp", "model_version", "prediction", "prediction_label",
