@@ -40,6 +40,8 @@ HELD = 1_500_000
 #: Bits of the filter of survivors that every task gets, 16 MB at every size of the corpus.
 #: Unlucky phrases that pass it are dropped by their exact counts.
 FILTER_BITS = 1 << 27
+#: Bits of a hash that the first pass tells phrases apart by.  Two phrases with equal bits can only survive together.
+HASH_MASK = np.uint64((1 << 40) - 1)
 #: Characters of the texts that are taken apart together.
 SLICE_CHARS = 1_000_000
 
@@ -163,7 +165,7 @@ def possibly_frequent(texts: DataFrame, sizes: range, survivors: np.ndarray | No
         held = Summary()
         for lang, part in grouped(batches):
             found = list(phrase_hashes(Words.of(part), lang, sizes[-1], sizes[0] - 1, shared.value))
-            hashes = np.concatenate([h for size, _, h in found if size in sizes])
+            hashes = np.concatenate([h for size, _, h in found if size in sizes]) & HASH_MASK
             held.add(hashes, np.ones(len(hashes), np.int64))
             if len(held.hashes) > HELD:
                 yield _table(held.hashes.view(np.int64), held.counts)

@@ -38,7 +38,7 @@ SPACE_SIGN = "\u2581"
 BETWEEN_CHUNKS = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"\A | \s|\s | \Z")
 #: Chunks that a worker remembers, and the longest one it does.
-CACHE_ENTRIES = 150_000
+CACHE_ENTRIES = 300_000
 LONGEST_REMEMBERED = 100
 #: A link is the id of the first tokenizer shifted by these bits, and the id of the second.
 ID_BITS = 32
@@ -122,7 +122,8 @@ class Aligner:
     def chunks(self, texts: list[str]) -> list[list[str]]:
         """The chunks of each text; what is new and short among them is aligned together and remembered."""
         split = [[] if not t else BETWEEN_CHUNKS.split(t) if OTHER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = [c for c in set().union(*split) - self.known.keys() - self.known.older.keys() if len(c) <= LONGEST_REMEMBERED]
+        known, older = self.known, self.known.older
+        new = [c for c in set().union(*split) if c not in known and c not in older and len(c) <= LONGEST_REMEMBERED]
         for chunk, aligned in zip(new, self.align(new)):
             self.known.remember(chunk, aligned)
         return split

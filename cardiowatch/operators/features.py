@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
+from cardiowatch.functions.lookup import look_up
 from cardiowatch.operators.ordering import global_positions, running_totals
 
-# Largest vocabulary (all categorical features together) compiled into a model.
-MAX_LEVELS = 100_000
-
 
 def _present(c: Column) -> Column:
     """A numeric value is present when it is neither null nor NaN (0 is a value)."""
@@ -115,11 +113,17 @@ class Preprocessing:
 
     def vector(self) -> Column:
         """Numeric block (filled, scaled) then one indicator per vocabulary level."""
-        parts = [self.scaled(n) for n in S.NUMERIC_FEATURES]
+        parts = [F.array(*[self.scaled(n) for n in S.NUMERIC_FEATURES])]
         for n in S.CATEGORICAL_FEATURES:
-            value = self.category(n)
-            parts += [F.when(value == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)) for level in self.vocab.get(n, [])]
-        return F.array(*parts)
+            size, place = len(self.vocab.get(n, [])), self.position(n)
+            parts.append(F.when(place.isNull(), F.array_repeat(F.lit(0.0), size)).otherwise(F.concat(
+                F.array_repeat(F.lit(0.0), place), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), size - 1 - place))))
+        return F.concat(*parts)
+
+    def position(self, name: str) -> Column:
+        """Place of a categorical value in its vocabulary, null if it is not there."""
+        levels = {level: i for i, level in enumerate(self.vocab.get(name, []))}
+        return look_up(self.category(name), levels).cast("int")
 
     def terms(self) -> list[tuple[str, str | None]]:
         """(feature, level) of each vector position; level is None for numeric features."""
@@ -137,14 +141,10 @@ def fit_preprocessing(df: DataFrame) -> Preprocessing:
     """Fit medians, modes and vocabularies, then moments of the median-filled values."""
     medians = {r["feature"]: r["median"] for r in exact_medians(df).collect()}
     mode_rows = {r["feature"]: r["mode"] for r in modes(df).collect()}
-    # The vocabulary becomes part of the model, so it is collected - after
-    # checking that it stays within the bound a model may hold.
+    # The vocabulary becomes part of the model, so it is collected.
     filled = df.select(*[F.coalesce(F.col(f).cast("string"), F.lit(mode_rows.get(f))).alias(f)
                          for f in S.CATEGORICAL_FEATURES])
-    levels = filled.unpivot([], S.CATEGORICAL_FEATURES, "feature", "level").where(F.col("level").isNotNull()).distinct()
-    rows = levels.limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"categorical features hold more than {MAX_LEVELS} levels; too many to compile into a model")
+    rows = filled.unpivot([], S.CATEGORICAL_FEATURES, "feature", "level").where("level is not null").distinct().collect()
     vocab: dict[str, list[str]] = {}
     for r in rows:
         vocab.setdefault(r["feature"], []).append(r["level"])

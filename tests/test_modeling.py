@@ -7,11 +7,13 @@ import math
 import numpy as np
 import pytest
 from conftest import assert_same_rows, duckdb_rows
+from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
 from cardiowatch.operators import features as FE
 from cardiowatch.operators import training as TR
 from cardiowatch.operators.artifact import ModelArtifactMissing, load_model_artifact
+from cardiowatch.operators.scoring import score
 from cardiowatch.plans import modeling as Q
 
 SQL_CASES = [
@@ -165,3 +167,32 @@ def test_unknown_model_is_an_error(spark, tables_dir):
 
     with pytest.raises(UnknownModelError):
         Q.score_risk(spark, tables_dir, model="no_such_model")
+
+
+def _made_up_cases(spark, n: int, levels: int):
+    """Invented cases whose ``Sex`` holds ``levels`` different texts, a third of which raise the risk."""
+    i = F.col("id")
+    odd = F.crc32(i.cast("string"))
+    return spark.range(n).select(
+        i.alias("case_id"), *[(odd % (7 + k)).cast("double").alias(f) for k, f in enumerate(S.NUMERIC_FEATURES)],
+        F.concat(F.lit("clinic "), (i % levels).cast("string")).alias("Sex"),
+        *[(odd % 3).cast("string").alias(f) for f in S.CATEGORICAL_FEATURES[1:]],
+        F.when(i % levels % 3 == 0, 1).otherwise(F.when(odd % 5 == 0, 1).otherwise(0)).alias("HeartDisease"))
+
+
+def test_solvers_agree(spark, monkeypatch):
+    cases = _made_up_cases(spark, 3000, 40)
+    pre = FE.fit_preprocessing(cases)
+    exact = dict(TR.model_terms(TR.fit_logistic(cases, pre), pre))
+    monkeypatch.setattr(TR, "NEWTON_TERMS", 0)
+    sparse = dict(TR.model_terms(TR.fit_logistic(cases, pre), pre))
+    assert exact.keys() == sparse.keys() and len(exact) > 50
+    assert all(sparse[t] == pytest.approx(w, rel=1e-5, abs=1e-6) for t, w in exact.items())
+
+
+def test_a_feature_with_fifty_thousand_levels(spark):
+    cases = _made_up_cases(spark, 150_000, 50_000)
+    model = TR.fit_logistic(cases, FE.fit_preprocessing(cases), max_iter=8)
+    assert len(model.level_weight["Sex"]) == 50_000
+    metrics = TR.confusion_metrics(score(cases, model)).first()
+    assert metrics["accuracy"] > 0.8
