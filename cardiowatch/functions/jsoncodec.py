@@ -30,30 +30,51 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
-def is_malformed(text: Column) -> Column:
-    """True when the payload is not exactly one JSON object, whatever its fields hold."""
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(objects) != 1) | objects[0].isNull(), F.lit(True))
+def top_level(text: Column) -> Column:
+    """The payload as an array whose first element maps its top-level keys to their values as text.
 
+    A second element with the payload's own digest closes the array.  Only if it
+    comes right after the first was the payload one whole JSON object, as no text
+    can hold its own digest.
+    """
+    closed = F.concat(F.lit("["), text, F.lit(',{"'), F.md5(text), F.lit('":""}]'))
+    return F.from_json(closed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+
+
+def is_malformed(text: Column, objects: Column) -> Column:
+    """True when the payload is not exactly one JSON object, whatever its fields hold; ``objects`` is its ``top_level``."""
+    whole = (F.size(objects) == 2) & objects[0].isNotNull() & F.map_contains_key(objects[1], F.md5(text))
+    return ~F.coalesce(whole, F.lit(False))
 
-def payload_fields(parsed: Column, malformed: Column, text: Column) -> list[Column]:
+
+def payload_fields(parsed: Column, malformed: Column, text: Column, objects: Column) -> list[Column]:
     """The 14 payload columns; all null for a malformed payload.
 
-    The parser also reads the quoted texts "NaN" and "Infinity" as numbers; only
-    the bare tokens are, so a quoted one gives null.
+    The parser also reads the quoted texts "NaN" and "Infinity" as numbers; only the
+    bare tokens are, so a quoted one gives null.  It rewrites a number that stands
+    where text belongs, such as 1.50; the text is the number as it was sent.
     """
     def value(field: T.StructField) -> Column:
         column = parsed[field.name]
-        if not isinstance(field.dataType, T.DoubleType):
-            return F.when(~malformed, column)
-        odd = F.isnan(column) | (F.abs(column) == float("inf"))
-        quoted = text.rlike(rf'"{field.name}"\s*:\s*"')
-        return F.when(~malformed & ~F.coalesce(odd & quoted, F.lit(False)), column)
+        if isinstance(field.dataType, T.DoubleType):
+            odd = F.isnan(column) | (F.abs(column) == float("inf"))
+            bare = objects[0][field.name].startswith('"')  # the parser puts such tokens, not texts, in quotes
+            return F.when(~malformed & (~odd | bare), column)
+        if isinstance(field.dataType, T.StringType):
+            column = F.when(column.rlike(r"^-?\d+(\.|[eE])[\d.eE+-]*$"), as_sent(column, field.name, text)).otherwise(column)
+        return F.when(~malformed, column)
 
     fields = {f.name: f for f in S.PAYLOAD_SCHEMA.fields}
     return [value(fields[c]).alias(c) for c in S.PAYLOAD_COLUMNS]
 
 
+def as_sent(number: Column, key: str, text: Column) -> Column:
+    """The spelling in ``text`` of the number that the parser read for ``key``."""
+    spellings = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    same = F.filter(spellings, lambda s: s.try_cast("double") == number.try_cast("double"))
+    return F.coalesce(F.get(same, F.size(same) - 1), number)
+
+
 def json_string(c: Column) -> Column:
     """JSON text of a string value (quoted and escaped, non-ASCII kept), or ``null``."""
     as_array = F.to_json(F.array(c))

@@ -35,10 +35,10 @@ def decode_messages(envelopes: DataFrame, with_malformed: bool = False, keep: li
         *[c for c in S.TRANSPORT_COLUMNS if c not in keep],
         J.parse_payload(text).alias("_parsed"),
         text.alias("_text"),
+        J.top_level(text).alias("_objects"),
     )
-    malformed = J.is_malformed(F.col("_text"))
-    staged = staged.withColumn("malformed", malformed)
-    cols = J.payload_fields(F.col("_parsed"), F.col("malformed"), F.col("_text"))
+    staged = staged.withColumn("malformed", J.is_malformed(F.col("_text"), F.col("_objects")))
+    cols = J.payload_fields(F.col("_parsed"), F.col("malformed"), F.col("_text"), F.col("_objects"))
     out = staged.select(*keep, *cols, *[c for c in S.TRANSPORT_COLUMNS if c not in keep], "malformed")
     return out if with_malformed else out.drop("malformed")
 

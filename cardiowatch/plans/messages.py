@@ -11,7 +11,7 @@ from cardiowatch.operators.messages import POSITION, decode_messages, envelope_p
 from cardiowatch.operators.scoring import load_model
 from cardiowatch.operators.store import duplicate_keys, key_columns
 from cardiowatch.session import new_work_dir
-from cardiowatch.sources.tables import read_table
+from cardiowatch.sources.tables import read_store, read_table
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,13 +48,14 @@ def quarantined(envelopes: DataFrame) -> DataFrame:
 
 
 def malformed_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Set malformed messages aside in their own table and return that table.
+    """Set malformed messages aside in their own table, each position once, and return that table.
 
     The quarantine table is written below the checkpoint root unless
     ``out_path`` names another place; the stores never see these messages.
     """
     out_path = out_path or new_work_dir(spark, "quarantine")
-    quarantined(_topic(spark, tables_dir)).write.mode("append").parquet(out_path)
+    kept = read_store(spark, out_path, QUARANTINE_SCHEMA).select(*POSITION)
+    quarantined(_topic(spark, tables_dir)).join(kept, POSITION, "left_anti").write.mode("append").parquet(out_path)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(out_path)
 
 

@@ -592,10 +592,7 @@ def risk_summary(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFr
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "rows")))).alias("distribution"),
     )
     top = A.top_ordered(store, A.highest_first(), top_k).select(
-        F.struct(
-            "rank", F.col("record_id").alias("id"), "probability", "prediction_label", "processed_at",
-            "model_version", "Age", "Sex", "ChestPainType",
-        ).alias("item")
+        F.struct("rank", F.col("record_id").alias("id"), *SERVED_FIELDS).alias("item")
     ).agg(F.transform(F.array_sort(F.collect_list("item")), lambda x: x.dropFields("rank")).alias("top_high_probability"))
     stacked = counts.unionByName(top, allowMissingColumns=True)
     one = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in counts.columns + ["top_high_probability"]])
@@ -646,23 +643,42 @@ FROM risk_store GROUP BY 1
 def expand_documents(documents: DataFrame, json_col: str = "json") -> DataFrame:
     """Typed rows from served JSON documents (the inverse of :func:`serialize_rows`).
 
-    ISO timestamps are read as UTC; NaN tokens become NaN; the document ``id``
-    becomes ``record_id``.  This is how a dashboard turns the service's JSON
-    into its Predictions, Patients and top-probability tables.
+    ISO timestamps are read as UTC, NaN tokens become NaN and whole numbers bigint.
+    This is how a dashboard turns the service's JSON into its Predictions, Patients
+    and top-probability tables.
     """
+    types = {"timestamp": "string", "int": "bigint"}
     served = [f for f in S.RISK_STORE_SCHEMA.fields if f.name in SERVED_FIELDS]
     text_schema = ", ".join(
         ["id string"]
-        + [f"`{f.name}` {'string' if f.dataType.typeName() == 'timestamp' else f.dataType.simpleString()}" for f in served]
+        + [f"`{f.name}` {types.get(f.dataType.simpleString(), f.dataType.simpleString())}" for f in served]
     )
     parsed = documents.select(F.from_json(F.col(json_col), text_schema).alias("d"))
-    cols = [F.col("d.id").alias("record_id")]
+    cols = [F.col("d.id")]
     for f in served:
         c = F.col(f"d.`{f.name}`")
         cols.append((from_iso_utc(c) if f.dataType.typeName() == "timestamp" else c).alias(f.name))
     return parsed.select(*cols)
 
 
+def expand_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed table that a dashboard makes of the service's JSON documents, for every stored prediction."""
+    lineage = ["source_file", "row_number"]
+    return expand_documents(serialize_rows(spark, tables_dir)).select(
+        "id", *[c for c in PREDICTION_VIEW if c not in lineage], *lineage)
+
+
+EXPAND_ITEMS_SQL = """
+SELECT record_id AS id, CAST(Age AS BIGINT) AS Age, Sex, ChestPainType, CAST(RestingBP AS BIGINT) AS RestingBP,
+       CAST(Cholesterol AS BIGINT) AS Cholesterol, CAST(FastingBS AS BIGINT) AS FastingBS, RestingECG,
+       CAST(MaxHR AS BIGINT) AS MaxHR, ExerciseAngina, Oldpeak, ST_Slope, CAST(HeartDisease AS BIGINT) AS HeartDisease,
+       CAST(prediction AS BIGINT) AS prediction, prediction_label, probability, model_version, processed_at, inserted_at,
+       ingestion_batch_id, CAST(kafka_partition AS BIGINT) AS kafka_partition, kafka_offset, kafka_timestamp, source_file,
+       CAST(row_number AS BIGINT) AS row_number
+FROM risk_store
+"""
+
+
 def prediction_stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store summary as the service's JSON text (ISO time, sorted versions)."""
     stats = A.prediction_stats(_store(spark, tables_dir))
@@ -678,11 +694,10 @@ def prediction_stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_summary_json(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFrame:
-    """The risk summary as the service's JSON text; top items carry ISO times."""
+    """The risk summary as the service's JSON text; top items are whole served documents."""
     summary = risk_summary(spark, tables_dir, top_k)
-    item_fields = ["probability", "prediction_label", "processed_at", "model_version", "Age", "Sex", "ChestPainType"]
     top = A.top_ordered(_store(spark, tables_dir), A.highest_first(), top_k).select(
-        F.struct("rank", document_json(item_fields).alias("doc")).alias("d")
+        F.struct("rank", document_json(SERVED_FIELDS).alias("doc")).alias("d")
     ).agg(F.array_join(F.transform(F.array_sort(F.collect_list("d")), lambda x: x["doc"]), ",").alias("_top"))
     stacked = summary.unionByName(top, allowMissingColumns=True)
     cols = ["total_records", "risk", "no_risk", "risk_percentage", "distribution", "_top"]

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from cardiowatch import schema as S
 from cardiowatch.operators import store as ST
 from cardiowatch.operators.messages import decode_messages
+from cardiowatch.operators.scoring import LogisticModel, load_model
 from cardiowatch.session import new_work_dir
-from cardiowatch.sources.tables import read_table, table_path
+from cardiowatch.sources.tables import read_store, read_table, table_path
+from cardiowatch.sources.versions import write_version
 
 
 def _clock(clock: datetime | str | None):
@@ -72,3 +74,31 @@ def keyed_sink(
     batch = audited_batch(spark, tables_dir, batch_id, clock)
     store.merge(batch)
     return store.read()
+
+
+def rescored(store: DataFrame, model: LogisticModel, version: str) -> DataFrame:
+    """Stored predictions scored again with ``model``; the earlier scores stay in ``previous_`` columns."""
+    before = store.withColumns({
+        "previous_version": F.col("model_version"), "previous_prediction": F.col("prediction"),
+        "previous_probability": F.col("probability"),
+    })
+    return before.withColumns(model.score_columns()).withColumns({
+        "model_version": F.lit(version), "processed_at": F.current_timestamp(),
+        "changed": ~F.col("prediction").eqNullSafe(F.col("previous_prediction")),
+    })
+
+
+def rescore_store(
+    spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3", store_path: str | None = None,
+) -> DataFrame:
+    """Score every stored prediction with ``model`` into a new version of the store; return what changed.
+
+    The new version holds all rows and columns of the store and becomes the current one
+    at ``store_path`` once it is complete.  The existing store is only read.
+    """
+    store = read_store(spark, table_path(tables_dir, "risk_store"), S.RISK_STORE_SCHEMA)
+    new = rescored(store, load_model(spark, tables_dir, model), model)
+    folder = write_version(new, store_path or new_work_dir(spark, "risk-store"))
+    return spark.read.schema(new.schema).parquet(folder).select(
+        "record_id", "prediction", "prediction_label", "probability", "model_version",
+        "previous_version", "previous_prediction", "previous_probability", "changed")

@@ -26,10 +26,10 @@ from cardiowatch.functions.lookup import constant_array, search
 from cardiowatch.functions.times import utc_hour_start
 from cardiowatch.operators import store as ST
 from cardiowatch.operators.messages import POSITION, decode_messages
-from cardiowatch.operators.scoring import LogisticModel, ModelSeries, load_registry_models
+from cardiowatch.operators.scoring import LogisticModel, ModelSeries, load_model, load_registry_models
 from cardiowatch.session import new_work_dir
 from cardiowatch.sources.tables import read_store, read_table, table_path
-from cardiowatch.sources.topic import FolderTopic, KafkaTopic, subscribe
+from cardiowatch.sources.topic import FolderTopic, KafkaTopic, first_start, subscribe
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,8 @@ class StreamSettings:
     interval: str = DEFAULT_INTERVAL
     timeout_seconds: float | None = None
     checkpoint: str | None = None
+    #: The outcome of the latest run with these settings.
+    outcome: StreamRun | None = None
 
     def drains(self) -> bool:
         return self.trigger_mode.strip().lower() in ("available_now", "availablenow", "available-now")
@@ -63,7 +65,7 @@ class StreamSettings:
 
 @dataclass
 class StreamRun:
-    """Outcome of one run: whether it drained before the timeout, and per-batch counts."""
+    """Outcome of one run: whether it had read all there was when it stopped, and per-batch counts."""
 
     drained: bool
     batches: list[dict] = field(default_factory=list)
@@ -73,11 +75,12 @@ def run_stream(stream: DataFrame, handle_batch, settings: StreamSettings, name:
     """Start ``stream`` with a ``foreachBatch`` writer and wait for it.
 
     A job that should drain the topic but runs into its time limit raises
-    ``TimeoutError``, so its partial output is never taken for the whole.
+    ``TimeoutError``, so its partial output is never taken for the whole.  The outcome
+    is returned and stays in ``settings.outcome``.
     """
     spark = stream.sparkSession
     checkpoint = settings.checkpoint or new_work_dir(spark, f"{name}-checkpoint")
-    run = StreamRun(drained=False)
+    run = settings.outcome = StreamRun(drained=False)
 
     def on_batch(batch_df: DataFrame, batch_id: int) -> None:
         info = handle_batch(batch_df, batch_id)
@@ -96,13 +99,14 @@ def run_stream(stream: DataFrame, handle_batch, settings: StreamSettings, name:
         finished = query.awaitTermination(limit) if limit else query.awaitTermination() is None
     except StreamingQueryException as err:
         raise RuntimeError(f"stream {name} failed: {err}") from err
+    waiting = query.status
     if not finished:
         query.stop()
         if settings.drains():
             raise TimeoutError(f"stream {name} has not drained the topic within {limit:.0f} s; "
                                f"a run with checkpoint {checkpoint} goes on from there")
         log.warning("stream %s stopped after %.0f s", name, limit)
-    run.drained = bool(finished)
+    run.drained = finished or not (waiting["isDataAvailable"] or waiting["isTriggerActive"])
     return run
 
 
@@ -176,10 +180,16 @@ def stream_subscribe(
     topic: KafkaTopic | FolderTopic | None = None, settings: StreamSettings | None = None,
     out_path: str | None = None,
 ) -> DataFrame:
-    """Replay raw envelopes from per-partition starting offsets (earliest where absent)."""
+    """Replay raw envelopes from per-partition starting offsets (earliest where absent).
+
+    A run that goes on from a checkpoint keeps the starting offsets of its first run.
+    """
     settings = settings or StreamSettings()
     out_path = out_path or new_work_dir(spark, "replay")
-    stream = subscribe(spark, _topic_of(tables_dir, topic), start or "earliest")
+    start = start or "earliest"
+    if settings.checkpoint:
+        start = first_start(spark, settings.checkpoint, start)
+    stream = subscribe(spark, _topic_of(tables_dir, topic), start)
 
     def handle(batch: DataFrame, batch_id: int):
         write_batch(batch.select("kafka_partition", "kafka_offset", "kafka_timestamp", "topic", "value"), out_path, batch_id)
@@ -364,6 +374,45 @@ def stream_model_refresh(
     return read_batches(spark, out_path, schema)
 
 
+# --------------------------------------------------------------------------- alerts
+ALERT_SCHEMA = ("payload string, source_file string, row_number int, probability double, kafka_partition int, "
+                "kafka_offset bigint, kafka_timestamp timestamp")
+
+
+def stream_alerts(
+    spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3", topic: KafkaTopic | FolderTopic | None = None,
+    settings: StreamSettings | None = None, alerts_path: str | None = None,
+) -> DataFrame:
+    """Raise one alert for each distinct payload that the model labels risk; return all alerts.
+
+    Alerts are appended to the table at ``alerts_path``, next to a digest of their
+    payload.  A micro-batch looks its own digests up there before it adds any, so a
+    message sent again, a restart and even a lost checkpoint raise no second alert.
+    Malformed messages raise none.  ``settings.outcome`` tells whether the stream was
+    drained.  One job may write to an alert table at a time.
+    """
+    settings = settings or StreamSettings()
+    alerts_path = alerts_path or new_work_dir(spark, "alerts")
+    schema = "digest string, " + ALERT_SCHEMA
+    raised_columns = [c.split()[0] for c in schema.split(", ")]
+
+    def handle(batch: DataFrame, batch_id: int):
+        if batch.isEmpty():
+            return None
+        risky = (batch.where("not malformed").withColumns(load_model(spark, tables_dir, model).score_columns())
+                 .where("prediction = 1")
+                 .withColumns({"payload": F.col("value").cast("string"), "digest": F.sha2("value", 256)})
+                 .dropDuplicates(["digest"]))
+        raised = read_store(spark, alerts_path, schema).select("digest")
+        new = risky.join(raised, "digest", "left_anti").select(raised_columns)
+        new.write.mode("append").parquet(alerts_path)
+        return {}
+
+    run = run_stream(_decoded_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "alerts")
+    log.info("alert run drained=%s", run.drained)
+    return read_batches(spark, alerts_path, schema).drop("digest")
+
+
 # --------------------------------------------------------------------------- hourly monitor
 COUNTED_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),

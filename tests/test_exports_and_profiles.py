@@ -151,16 +151,19 @@ def test_feature_vectors_shape(spark, tables_dir):
 
 def test_documents_round_trip(spark, odd_dir):
     docs = SQ.serialize_rows(spark, odd_dir)
-    back = SQ.expand_documents(docs)
+    back = SQ.expand_documents(docs).withColumnRenamed("id", "record_id")
     store = spark.read.parquet(f"{odd_dir}/risk_store.parquet").drop("batch_row_number")
     assert_same_rows(back.select(*store.columns), store.collect())
+    assert_same_rows(SQ.expand_items(spark, odd_dir), duckdb_rows(odd_dir, SQ.EXPAND_ITEMS_SQL))
+    types = dict(SQ.expand_items(spark, odd_dir).dtypes)
+    assert (types["Age"], types["probability"], types["processed_at"]) == ("bigint", "double", "timestamp")
 
 
 def test_documents_round_trip_in_another_zone(spark, tables_dir):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         docs = SQ.serialize_rows(spark, tables_dir).collect()
-        back = SQ.expand_documents(spark.createDataFrame(docs)).select("record_id", "processed_at").collect()
+        back = SQ.expand_documents(spark.createDataFrame(docs)).select("id", "processed_at").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     store = {r["record_id"]: r for r in pq.read_table(f"{tables_dir}/risk_store.parquet").to_pylist()}

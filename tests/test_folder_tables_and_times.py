@@ -52,7 +52,13 @@ def test_unfinished_stream_is_an_error(spark, tables_dir):
     ('{"Age":"54","Oldpeak":NaN,"Sex":"M"}', False, {"Age": None, "Oldpeak": "NaN", "Sex": "M"}),
     ('{"Oldpeak":"NaN","Age":54}', False, {"Oldpeak": None, "Age": 54}),
     ('{"Oldpeak":"Infinity","Age":54}', False, {"Oldpeak": None, "Age": 54}),
+    ('{"n":{"Oldpeak":"1"},"Oldpeak":NaN}', False, {"Oldpeak": "NaN"}),
+    ('{"n":{"Oldpeak":NaN},"Oldpeak":"NaN"}', False, {"Oldpeak": None}),
+    ('{"Sex":1.50,"ST_Slope":"1.50","RestingECG":1e2,"ExerciseAngina":7}', False,
+     {"Sex": "1.50", "ST_Slope": "1.50", "RestingECG": "1e2", "ExerciseAngina": "7"}),
+    ('{"n":{"Sex":3.10},"Sex":1.50}', False, {"Sex": "1.50"}),
     ('{"Age":54} trailing', True, {"Age": None}),
+    ('{"Age":54}]', True, {"Age": None}), ('{"Age":54}] x', True, {"Age": None}), ('{"Age":54},', True, {"Age": None}),
     ('{"Age":54}{"Age":55}', True, {"Age": None}),
     ('{"Age":54},{"Age":55}', True, {"Age": None}),
     ("{'Age':54}", True, {"Age": None}),
