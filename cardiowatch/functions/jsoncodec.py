@@ -61,20 +61,45 @@ def payload_fields(parsed: Column, malformed: Column, text: Column, objects: Col
             bare = objects[0][field.name].startswith('"')  # the parser puts such tokens, not texts, in quotes
             return F.when(~malformed & (~odd | bare), column)
         if isinstance(field.dataType, T.StringType):
-            column = F.when(column.rlike(r"^-?\d+(\.|[eE])[\d.eE+-]*$"), as_sent(column, field.name, text)).otherwise(column)
+            column = F.when(column.rlike(r"^-?\d+(\.|[eE])[\d.eE+-]*$"), as_sent(column, F.lit(field.name), text)).otherwise(column)
         return F.when(~malformed, column)
 
     fields = {f.name: f for f in S.PAYLOAD_SCHEMA.fields}
     return [value(fields[c]).alias(c) for c in S.PAYLOAD_COLUMNS]
 
 
-def as_sent(number: Column, key: str, text: Column) -> Column:
+def as_sent(number: Column, key: Column, text: Column) -> Column:
     """The spelling in ``text`` of the number that the parser read for ``key``."""
-    spellings = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    pattern = F.concat(F.lit('"'), key, F.lit(r'"\s*:\s*(-?\d[\d.eE+-]*)'))
+    spellings = F.regexp_extract_all(text, pattern, F.lit(1))
     same = F.filter(spellings, lambda s: s.try_cast("double") == number.try_cast("double"))
     return F.coalesce(F.get(same, F.size(same) - 1), number)
 
 
+def sent_texts(keys: list[str], text: Column, objects: Column, kinds: Column) -> Column:
+    """For each key, the text or number that the payload holds for it, as text; null for anything else.
+
+    A payload without a key is searched for the only one equal to it but for letter
+    case.  ``objects`` is the payload's ``top_level`` and ``kinds`` its ``value_kinds``.
+    """
+    def name_of(key: Column) -> Column:
+        alike = F.array_distinct(F.filter(F.map_keys(objects[0]), lambda k: F.lower(k) == F.lower(key)))
+        return F.when(F.array_contains(alike, key), key).when(F.size(alike) == 1, F.get(alike, F.lit(0)))
+
+    def text_of(name: Column) -> Column:
+        value, kind = objects[0][name], kinds[name]
+        # The parser puts the tokens NaN and Infinity in quotes.
+        number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") & ~value.startswith('"')
+        return F.when(kind == "STRING", value).when(number, as_sent(value, name, text))
+
+    return F.transform(F.transform(F.array(*[F.lit(k) for k in keys]), name_of), text_of)
+
+
+def value_kinds(text: Column) -> Column:
+    """The type of each top-level value of the payload, by key."""
+    return F.transform_values(F.from_json(text, "map<string,variant>"), lambda _, value: F.schema_of_variant(value))
+
+
 def json_string(c: Column) -> Column:
     """JSON text of a string value (quoted and escaped, non-ASCII kept), or ``null``."""
     as_array = F.to_json(F.array(c))

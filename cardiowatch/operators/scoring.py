@@ -20,23 +20,33 @@ from cardiowatch.functions.lookup import constant_array, look_up
 from cardiowatch.sources.tables import read_table
 
 
-def margin(model: LogisticModel | ModelSeries, cols: dict[str, Column] | None = None) -> Column:
-    """Intercept + numeric weight x scaled value + weight of each matching level.
+def contributions(model: LogisticModel | ModelSeries, cols: dict[str, Column] | None = None) -> dict[str, Column]:
+    """What each feature adds to the margin: numeric weight x scaled value, or the weight of the matching level.
 
     A feature without a weight and a level that the model lacks add nothing.
     """
     cols = cols or {}
-    z = model.parameter("intercept")
+    added = {}
     for name in S.NUMERIC_FEATURES:
         value = cols.get(name, F.col(name)).cast("double")
-        filled = F.when(value.isNull() | F.isnan(value), model.parameter("numeric_fill", name)).otherwise(value)
+        filled = F.when(is_missing(name, value), model.parameter("numeric_fill", name)).otherwise(value)
         scaled = (filled - model.parameter("center", name)) / model.parameter("spread", name)
         weight = model.parameter("numeric_weight", name)
-        z = z + F.when(weight.isNull(), F.lit(0.0)).otherwise(weight * scaled)
+        added[name] = F.when(weight.isNull(), F.lit(0.0)).otherwise(weight * scaled)
     for name in S.CATEGORICAL_FEATURES:
         value = F.coalesce(cols.get(name, F.col(name)).cast("string"), model.parameter("categorical_fill", name))
-        z = z + F.coalesce(model.weight_of_level(name, value), F.lit(0.0))
-    return z
+        added[name] = F.coalesce(model.weight_of_level(name, value), F.lit(0.0))
+    return added
+
+
+def is_missing(feature: str, value: Column) -> Column:
+    """Whether the model's fill value stands in for ``value``."""
+    return value.isNull() | F.isnan(value) if feature in S.NUMERIC_FEATURES else value.isNull()
+
+
+def margin(model: LogisticModel | ModelSeries, cols: dict[str, Column] | None = None) -> Column:
+    """The intercept and what every feature adds; above 0 means risk."""
+    return sum(contributions(model, cols).values(), model.parameter("intercept"))
 
 
 #: Type and default of each parameter.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from cardiowatch.sources import csv_lines as CL
 from cardiowatch.sources.tables import check_table_columns, read_table
 from cardiowatch.sources.topic import FolderTopic, KafkaTopic, publish, read_folder_topic
 
+log = logging.getLogger(__name__)
+
 TABLE_COLUMNS = ["source_file", "row_number"] + S.CLINICAL_COLUMNS
 
 
@@ -129,23 +133,36 @@ def _published(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     return sent.select(lineage["source_file"].alias("source_file"), lineage["row_number"].alias("row_number"), "value")
 
 
+def publish_files(
+    spark: SparkSession, tables_dir: str, topic: KafkaTopic | FolderTopic, left_out_path: str, limit: int | None = None,
+    lines: DataFrame | None = None,
+) -> int:
+    """Publish the rows of the usable CSV files and return how many messages were sent.
+
+    Headers are validated before any row is sent: files missing required columns are
+    left out, and the table at ``left_out_path`` lists them with what they lack.
+    """
+    csv_header_check(spark, tables_dir, lines).write.parquet(left_out_path)
+    messages = csv_messages(spark, tables_dir, limit, lines)
+    sent = publish(messages.select(F.encode("value", "UTF-8").alias("value")), topic)
+    log.info("sent %s messages; files left out: %s", sent, left_out_path)
+    return sent
+
+
 def csv_to_topic(
     spark: SparkSession, tables_dir: str, limit: int | None = None, topic: KafkaTopic | FolderTopic | None = None,
-    lines: DataFrame | None = None,
+    lines: DataFrame | None = None, left_out_path: str | None = None,
 ) -> DataFrame:
     """Publish every data row of the usable CSV files as one JSON message.
 
-    Headers are validated before any row is sent; files missing required
-    columns are left out (see :func:`csv_header_check`).  Messages go to
-    ``topic`` (a folder topic below the checkpoint root by default) and the
-    returned table is what was sent: file, row position and payload text.
+    Messages go to ``topic`` (a folder topic below the checkpoint root by default)
+    and the returned table is what was sent: file, row position and payload text.
     """
-    messages = csv_messages(spark, tables_dir, limit, lines)
     topic = topic or FolderTopic(new_work_dir(spark, "csv-topic"))
-    publish(messages.select(F.encode("value", "UTF-8").alias("value")), topic)
+    publish_files(spark, tables_dir, topic, left_out_path or new_work_dir(spark, "csv-left-out"), limit, lines)
     if isinstance(topic, FolderTopic):
         return _published(spark, topic)
-    return messages
+    return csv_messages(spark, tables_dir, limit, lines)
 
 
 def case_messages(spark: SparkSession, tables_dir: str, source_file: str = "cases.csv") -> DataFrame:
@@ -165,7 +182,8 @@ def stream_publish(
     check_table_columns(spark, tables_dir, "cardiac_cases", ["case_id", *S.CLINICAL_COLUMNS])
     messages = case_messages(spark, tables_dir, source_file)
     topic = topic or FolderTopic(new_work_dir(spark, "case-topic"))
-    publish(messages.select(F.encode("value", "UTF-8").alias("value")), topic)
+    sent = publish(messages.select(F.encode("value", "UTF-8").alias("value")), topic)
+    log.info("sent %s messages", sent)
     if isinstance(topic, FolderTopic):
         out = _published(spark, topic)
         return out.select("row_number", "value")

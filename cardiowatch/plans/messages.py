@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
+from cardiowatch.functions import jsoncodec as J
+from cardiowatch.functions import text as TX
 from cardiowatch.operators import topic as TP
 from cardiowatch.operators.messages import POSITION, decode_messages, envelope_project as _envelope_project
 from cardiowatch.operators.scoring import load_model
 from cardiowatch.operators.store import duplicate_keys, key_columns
 from cardiowatch.session import new_work_dir
+from cardiowatch.sources.csv_lines import KINDS
 from cardiowatch.sources.tables import read_store, read_table
 
 
@@ -271,6 +274,41 @@ def scored_messages(spark: SparkSession, tables_dir: str, model: str = "lr_balan
     return decoded.withColumns(m.score_columns()).withColumn("model_version", F.lit(model))
 
 
+def repair_messages(spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3") -> DataFrame:
+    """Recover features that decoding dropped though the message held them, and score those patients again.
+
+    A text or number under the feature's name, whatever its letter case, goes through
+    the rules for CSV cells, so ``"54"`` and ``"age": 54.0`` both give an age of 54.
+    Only finite values count as recovered, and values that decoded stay as they are.
+    """
+    m = load_model(spark, tables_dir, model)
+    decoded = decode_messages(_topic(spark, tables_dir), with_malformed=True, keep=POSITION + ["value"])
+    text = J.payload_text(F.col("value"))
+    incomplete = ~F.col("malformed") & F.greatest(*[F.col(f).isNull() for f in S.FEATURES])
+    staged = decoded.withColumn("_text", F.when(incomplete, text))  # only these are read again
+    staged = staged.withColumns({"_objects": J.top_level(F.col("_text")), "_kinds": J.value_kinds(F.col("_text"))})
+    staged = staged.withColumn("_sent", J.sent_texts(S.FEATURES, F.col("_text"), F.col("_objects"), F.col("_kinds")))
+    cells = {f"_new_{f}": F.get("_sent", F.lit(i)) for i, f in enumerate(S.FEATURES)}
+    found = TX.with_coerced(staged, cells, {f"_new_{f}": KINDS[f] for f in S.FEATURES})
+
+    def recovered(feature: str):
+        value = F.col(f"_new_{feature}")
+        good = value.isNotNull()
+        if KINDS[feature] == "double":
+            good = good & ~F.isnan(value) & (F.abs(value) != float("inf"))
+        return F.col(feature).isNull() & good
+
+    found = found.withColumn("recovered", F.array_compact(F.array(
+        *[F.when(recovered(f), F.lit(f)) for f in sorted(S.FEATURES)])))
+    features = [c for c in S.CLINICAL_COLUMNS if c in S.FEATURES]
+    # Rows are chosen after copies are dropped: a filter before would parse every message once more.
+    repaired = found.select(*POSITION, *features, *cells, "recovered").dropDuplicates(POSITION).where(F.size("recovered") > 0)
+    repaired = repaired.withColumn("previous_probability", m.score_columns()["probability"]).withColumns(
+        {f: F.when(F.array_contains("recovered", f), F.col(f"_new_{f}")).otherwise(F.col(f)) for f in features})
+    return repaired.withColumns(m.score_columns()).select(
+        *POSITION, *features, "recovered", "previous_probability", *S.SCORE_COLUMNS)
+
+
 def feature_drift(spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3") -> DataFrame:
     """How far incoming messages drift from what a registered model was fitted on.
 

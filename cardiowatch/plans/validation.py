@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
+from cardiowatch.functions.lookup import look_up
 from cardiowatch.operators import features as FE
 from cardiowatch.operators import training as TR
 from cardiowatch.operators.ordering import global_positions, running_totals
-from cardiowatch.operators.scoring import ModelSeries
+from cardiowatch.operators.scoring import ModelSeries, contributions, is_missing, load_registry_models
 from cardiowatch.session import materialize, new_work_dir
 from cardiowatch.sources.tables import read_table
 
@@ -120,3 +121,40 @@ SELECT v AS model_version, p AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS
        coalesce((well - fp) / nullif(well, 0), 0.0) AS specificity, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision
 FROM s
 """
+
+
+# --------------------------------------------------------------------------- reasons
+def explain_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature pushes a stored prediction towards risk under its own model, strongest first.
+
+    All registered models are part of one expression, so the store is read once and
+    never shuffled.  Predictions of a version that is not registered have no reasons.
+    """
+    models = load_registry_models(read_table(spark, tables_dir, "model_inputs"), read_table(spark, tables_dir, "model_terms"))
+    place = look_up(F.col("model_version"), {version: i for i, version in enumerate(models)}).cast("int")
+    store = read_table(spark, tables_dir, "risk_store").withColumn("_model", place).where("_model is not null")
+    added = contributions(ModelSeries(list(models.values()), "_model"))
+    # Sorting ascending by the negated contribution puts the strongest push first and breaks ties by name.
+    reasons = F.array_sort(F.array(*[
+        F.struct((0.0 - added[f]).alias("against"), F.lit(f).alias("feature"), is_missing(f, F.col(f)).alias("filled"))
+        for f in S.FEATURES]))
+    return store.select("record_id", F.posexplode(reasons).alias("place", "reason")).select(
+        "record_id", "reason.feature", "reason.filled", (0.0 - F.col("reason.against")).alias("contribution"),
+        (F.col("place") + 1).alias("rank"))
+
+
+EXPLAIN_RISK_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM model_inputs), t AS (SELECT DISTINCT * FROM model_terms),
+n AS (UNPIVOT (SELECT record_id, model_version, {", ".join(f"coalesce(CAST({c} AS DOUBLE), 'nan') AS {c}" for c in S.NUMERIC_FEATURES)}
+               FROM risk_store) ON {", ".join(S.NUMERIC_FEATURES)} INTO NAME feature VALUE v),
+c AS (SELECT * FROM (SELECT record_id, model_version, {", ".join(S.CATEGORICAL_FEATURES)} FROM risk_store)
+      UNPIVOT INCLUDE NULLS (v FOR feature IN ({", ".join(S.CATEGORICAL_FEATURES)}))),
+r AS (SELECT record_id, feature, isnan(v) AS filled,
+             coalesce(weight * ((CASE WHEN isnan(v) THEN CAST(fill_value AS DOUBLE) ELSE v END - center) / spread), 0.0) AS contribution
+      FROM n JOIN i USING (model_version, feature) LEFT JOIN t USING (model_version, feature)
+      UNION ALL
+      SELECT record_id, c.feature, v IS NULL, coalesce(weight, 0.0)
+      FROM c JOIN i USING (model_version, feature) LEFT JOIN t
+        ON t.model_version = c.model_version AND t.feature = c.feature AND t.level = coalesce(v, fill_value))
+SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY contribution DESC, feature) AS rank FROM r
+"""

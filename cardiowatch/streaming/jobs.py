@@ -27,6 +27,7 @@ from cardiowatch.functions.times import utc_hour_start
 from cardiowatch.operators import store as ST
 from cardiowatch.operators.messages import POSITION, decode_messages
 from cardiowatch.operators.scoring import LogisticModel, ModelSeries, load_model, load_registry_models
+from cardiowatch.plans import intake
 from cardiowatch.session import new_work_dir
 from cardiowatch.sources.tables import read_store, read_table, table_path
 from cardiowatch.sources.topic import FolderTopic, KafkaTopic, first_start, subscribe
@@ -295,30 +296,59 @@ def stream_score(
     ``quarantine_path`` malformed messages are set aside instead of scored.
     """
     settings = settings or StreamSettings()
-    version = model_version or model
     store = ST.KeyedStore(spark, S.RISK_STORE_SCHEMA, own_path or new_work_dir(spark, "predictions"),
                           [table_path(tables_dir, "risk_store")])
+    score_into(store, tables_dir, _topic_of(tables_dir, topic), model, model_version or model, settings, quarantine_path)
+    return store.read_own().select(*S.DECODED_COLUMNS, *S.SCORE_COLUMNS, "model_version", "processed_at",
+                                   *S.INGEST_AUDIT_COLUMNS)
+
+
+def score_into(
+    store: ST.KeyedStore, tables_dir: str, topic: KafkaTopic | FolderTopic, model: str, version: str,
+    settings: StreamSettings, quarantine_path: str | None = None,
+) -> StreamRun:
+    """Score the topic's messages into ``store``, each stream position once."""
+    spark = store.spark
 
     def handle(batch: DataFrame, batch_id: int):
         if batch.isEmpty():
             return None
-        models = _registry(spark, tables_dir, [model])
-        if model not in models:
-            raise LookupError(f"model {model!r} is not in the registry")
+        fitted = load_model(spark, tables_dir, model)
         now = F.current_timestamp()
         kept = split_malformed(batch, quarantine_path, batch_id)
         audited = ST.add_ingest_audit(kept, batch_id, now)
-        scored = audited.withColumns(models[model].score_columns()).withColumns(
+        scored = audited.withColumns(fitted.score_columns()).withColumns(
             {"model_version": F.lit(version), "processed_at": now}
         )
         counts = store.merge(scored)
         batch.unpersist()
         return log_accounting(spark, store.own_path + "_accounting", batch_id, counts)
 
-    run_stream(_decoded_stream(spark, _topic_of(tables_dir, topic)), handle, settings, "score")
-    cols = S.DECODED_COLUMNS + ["prediction", "prediction_label", "probability", "model_version", "processed_at",
-                                "ingestion_batch_id", "inserted_at", "batch_row_number"]
-    return store.read_own().select(*cols)
+    return run_stream(_decoded_stream(spark, topic), handle, settings, "score")
+
+
+# --------------------------------------------------------------------------- files to predictions
+def csv_to_predictions(
+    spark: SparkSession, tables_dir: str, model: str = "lr_balanced_v3", lines: DataFrame | None = None,
+    topic: KafkaTopic | FolderTopic | None = None, settings: StreamSettings | None = None, own_path: str | None = None,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Publish every row of the usable CSV files, read the topic back as a stream and store one prediction a row.
+
+    The topic and the store are new unless given.  Below ``report_path``, ``left_out``
+    lists the files that lack required columns with what they lack, and ``run`` holds
+    the number of messages sent and whether the stream was drained.
+    """
+    settings = settings or StreamSettings()
+    topic = topic or FolderTopic(new_work_dir(spark, "csv-topic"))
+    report_path = report_path or new_work_dir(spark, "csv-report")
+    sent = intake.publish_files(spark, tables_dir, topic, f"{report_path}/left_out", lines=lines)
+    store = ST.KeyedStore(spark, S.RISK_STORE_SCHEMA, own_path or new_work_dir(spark, "predictions"))
+    run = score_into(store, tables_dir, topic, model, model, settings)
+    outcome = spark.createDataFrame([(sent, run.drained)], "sent bigint, drained boolean")
+    outcome.coalesce(1).write.parquet(f"{report_path}/run")
+    log.info("published %s rows, drained=%s, report: %s", sent, run.drained, report_path)
+    return store.read_own().select(*S.LINEAGE_COLUMNS, *S.CLINICAL_COLUMNS, *S.SCORE_COLUMNS, "model_version")
 
 
 # --------------------------------------------------------------------------- model in force
