@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,21 @@ def newest_first() -> list[Column]:
     ]
 
 
+def older_than(last: Mapping) -> Column:
+    """Whether a row comes after ``last`` in the order of :func:`newest_first`.
+
+    ``last`` maps the columns of that order to the values of one row.  Only
+    comparisons with constants are used, so the Parquet scan can skip newer rows.
+    """
+    record = last["record_id"]
+    later = F.lit(False) if record is None else F.col("record_id").isNull() | (F.col("record_id") > record)
+    for name in ("kafka_partition", "kafka_offset", "processed_at"):
+        column, value = F.col(name), last[name]
+        later = column.isNull() & later if value is None else (
+            (column < value) | column.isNull() | ((column == value) & later))
+    return later
+
+
 def highest_first() -> list[Column]:
     """Highest probability first, then newest first."""
     return [F.col("probability").desc_nulls_last()] + newest_first()

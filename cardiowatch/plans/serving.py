@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch import schema as S
@@ -277,18 +277,23 @@ def patients_page(spark: SparkSession, tables_dir: str, limit: int | None = 50,
 
 def latest_page(
     spark: SparkSession, tables_dir: str, limit: int | None = 50, skip: int = 0,
-    label: str | None = None, fields: list[str] | None = None,
+    label: str | None = None, fields: list[str] | None = None, after: Row | None = None,
 ) -> DataFrame:
     """One page of the newest predictions as the service returns it.
 
     ``limit`` is clamped to 1..500 (50 when missing), ``skip`` to at least 0.
     The page is one row: ``items`` (array of served rows in order), ``limit``,
     ``skip``, ``count`` (the page size) and the echoed label.
+
+    The cost of a page grows with ``skip``.  To read page after page, pass the last item
+    of one as ``after`` of the next: a late page then costs no more than the first.
     """
     label = A.check_label(label)
     limit = 50 if limit is None else max(1, min(int(limit), A.MAX_PAGE))
     skip = max(0, int(skip or 0))
     store = A.label_filter(_store(spark, tables_dir), label)
+    if after is not None:
+        store = store.where(A.older_than(after.asDict() | {"record_id": after["id"]}))
     page = A.top_ordered(store, A.newest_first(), skip + limit, "_pos").where(F.col("_pos") > skip)
     item = F.struct(F.col("_pos"), F.col("record_id").alias("id"), *[F.col(c) for c in (fields or SERVED_FIELDS)])
     items = F.transform(F.array_sort(F.collect_list(item)), lambda x: x.dropFields("_pos"))

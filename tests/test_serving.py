@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from conftest import assert_same_rows, duckdb_rows
 
+from cardiowatch.operators import analytics as A
 from cardiowatch.plans import serving as Q
 
 CASES = [
@@ -50,6 +53,30 @@ def test_pages_concatenate_to_the_full_order(spark, tables_dir):
     assert (first["limit"], first["skip"], first["count"]) == (7, 0, 7)
 
 
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_pages_after_the_last_item_equal_skipped_ones(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    size = 50
+    seen, last = [], None
+    for page in range(3):
+        items = Q.latest_page(spark, path, limit=size, after=last).first()["items"]
+        skipped = Q.latest_page(spark, path, limit=size, skip=page * size).first()["items"]
+        assert [i["id"] for i in items] == [i["id"] for i in skipped]
+        seen += [i["id"] for i in items]
+        last = items[-1]
+    assert len(set(seen)) == len(seen) == 3 * size
+
+
+def test_order_after_a_row_with_nulls(spark):
+    values = [None, 1, 2]
+    rows = [(r and str(r), o, p, t and datetime(2026, 1, t)) for r in values for o in values for p in values for t in values]
+    table = spark.createDataFrame(rows, "record_id string, kafka_offset long, kafka_partition int, processed_at timestamp")
+    ordered = table.orderBy(*A.newest_first()).collect()
+    for place in (0, 13, 40, 62, 80):
+        rest = table.where(A.older_than(ordered[place].asDict())).orderBy(*A.newest_first()).collect()
+        assert rest == ordered[place + 1:]
+
+
 def test_page_clamping_and_label_rules(spark, tables_dir):
     assert Q.latest_page(spark, tables_dir, limit=0).first()["count"] == 1
     assert Q.latest_page(spark, tables_dir, limit=9999).first()["limit"] == 500
