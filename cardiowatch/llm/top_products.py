@@ -25,7 +25,7 @@ TOP = 10
 #: Queries sent to every task in one pass over the vectors.
 QUERY_BLOCK = 2048
 ROWS_AT_ONCE = 1024
-#: Products below this are exact in double precision.
+#: Whole numbers below this are exact in double precision.
 EXACT = 2.0**53
 
 
@@ -63,6 +63,11 @@ def principal_directions(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.svd(total.reshape(width, width))[2].T
 
 
+def exact_products(vectors: np.ndarray, query: np.ndarray, most: float) -> np.ndarray:
+    """Inner products of whole numbers, none above ``most``: in doubles, or in 64-bit integers where those would round."""
+    return vectors @ query if most < EXACT else vectors.astype(np.int64) @ query.astype(np.int64)
+
+
 class QueryBlock:
     """A block of queries that keeps each one's best k among the vectors it is shown."""
 
@@ -87,13 +92,13 @@ class QueryBlock:
         possible = most + slack >= self.least[open_to, None]
         for q, row in zip(open_to[possible.any(axis=1)], possible[possible.any(axis=1)]):
             at = np.flatnonzero(row & (ids != self.ids[q]))
-            scores = vectors[at] @ self.queries[q]
+            scores = exact_products(vectors[at], self.queries[q], self.length[q] * lengths.max())
             at, scores = at[scores >= self.least[q]], scores[scores >= self.least[q]]
             order = np.lexsort((ids[at], -scores))[:self.k]
             found = self.best[q] + [(-int(s), int(i)) for s, i in zip(scores[order], ids[at][order])]
             self.best[q] = sorted(found)[:self.k]
             if len(self.best[q]) == self.k:
-                self.least[q] = max(self.least[q], -self.best[q][-1][0])
+                self.least[q] = max(self.least[q], np.nextafter(float(-self.best[q][-1][0]), -np.inf))
 
 
 def _floor(ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
@@ -103,7 +108,9 @@ def _floor(ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         return np.full(len(ids), -np.inf)
     products = queries @ queries[first].T
     products[ids[:, None] == distinct] = -np.inf
-    return np.partition(products, -k, axis=1)[:, -k]
+    lengths = np.linalg.norm(queries, axis=1)
+    most = lengths * lengths.max()
+    return np.partition(products, -k, axis=1)[:, -k] - np.where(most < EXACT, 0, 1e-9 * most)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
@@ -118,8 +125,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFr
     limits = vectors.agg(F.max(F.size("v")).alias("width"), F.max("length").alias("longest")).first()
     if not limits.width:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    if limits.longest**2 >= EXACT:
-        raise ValueError("vector components are too large for exact integer products")
+    if limits.longest**2 >= 2.0**63:
+        raise ValueError("vectors are too long: their products may not fit into 64-bit integers")
     width = limits.width
     rotation = principal_directions(vectors, width)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -34,6 +34,17 @@ def test_matches_all_products(spark, copies, monkeypatch):
     assert sorted(map(tuple, got.collect())) == all_products(rows)
 
 
+def test_large_components_take_part(spark):
+    rng = random.Random(3)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(450)]
+    rows += [(i, [1e5 + i % 3, *rows[i - 400][1][1:]]) for i in range(500, 530)]
+    rows += [(i, [rng.choice([1e5, -1e5]) + rng.random() for _ in range(6)]) for i in range(600, 640)]
+    rows += [(700, [2e6, 1.0, 0.0, 0.0, 0.0, 0.0]), (701, [-2e6, 0.0, 0.0, 0.0, 0.0, 0.0])]
+    vectors = integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    got = top_products(vectors, vectors.where("id % 100 = 0"))
+    assert sorted(map(tuple, got.collect())) == all_products(rows)
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(100, [1.0]), (7, [2.0])], "vec_id long, embedding array<float>")
     vectors = integer_vectors(table, "vec_id", "embedding")
