@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiowatch.llm.texts import documents, sized, text_identity, text_udf
@@ -77,31 +77,33 @@ def disclosures(texts: DataFrame) -> DataFrame:
     share among texts with word w, the disclosure of w is log(p(k|w) / p(k)) / -log p(k)
     for the kind where it is highest.
 
-    Words are counted with partial sums, so only one row a word leaves each task.
     Copies of a text are no further evidence: p(k|w) is no higher than a share of
-    different texts, told apart by one of 64 slots each, to which one text of average
-    kind is added so that a word seen once or twice proves little.
+    different texts, to which one text of average kind is added so that a word seen
+    once or twice proves little.
+
+    Words are counted with partial sums, so only one row a word leaves each task.
+    Their uses in further copies are then taken off, for which one copy of each
+    repeated text is moved.
     """
     marked = texts.withColumn("kinds", text_udf(kinds_found, "int")("text"))
     has = {kind: F.col("kinds").bitwiseAND(1 << i) != 0 for i, kind in enumerate(KINDS)}
-    totals = Observation("texts with identifiers")
-    marked = marked.observe(totals, F.approx_count_distinct("text_id").alias("all"), *[
-        F.approx_count_distinct(F.when(has[kind], F.col("text_id"))).alias(kind) for kind in KINDS])
-    slot = F.expr("shiftleft(1L, cast(pmod(xxhash64(text_id), 64) as int))").alias("slot")
-    counts = materialize(marked.select("kinds", slot, F.explode("words").alias("word")).groupBy("word", "kinds").agg(
-        F.count("*").alias("n"), F.bit_or("slot").alias("slots")), "word-counts")
+    different = materialize(marked.groupBy("text_id", "kinds").agg(F.count("*").alias("copies")), "different-texts")
+    seen = different.agg(F.count("*").alias("all"), *[F.count(F.when(has[kind], 1)).alias(kind) for kind in KINDS]).first()
+    repeated = (texts.select("text_id", "words").join(sized(different.where("copies > 1")), "text_id").groupBy("text_id", "kinds", "copies")
+                .agg(F.first("words").alias("words")))
+    uses = marked.select(F.explode("words").alias("word"), "kinds", F.lit(1).alias("n"), F.lit(1).alias("texts")).unionByName(
+        repeated.select(F.explode("words").alias("word"), "kinds", F.lit(0).alias("n"), (1 - F.col("copies")).alias("texts")))
+    counts = materialize(uses.groupBy("word", "kinds").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")), "word-counts")
     if counts.isEmpty():
         return counts.select("word", F.lit(0.0).alias("disclosure"))
 
-    seen = totals.get
     scores = []
-    sums = {"n": F.sum("n")}
+    sums = {"n": F.sum("n"), "texts": F.sum("texts")}
     for kind in KINDS:
         share = max(seen[kind], 1) / (seen["all"] + 1)
-        sums[f"{kind}_n"] = F.sum(F.when(has[kind], F.col("n")).otherwise(0))
-        sums[f"{kind}_with"] = F.bit_count(F.bit_or(F.when(has[kind], F.col("slots")).otherwise(0)))
-        sums[f"{kind}_without"] = F.bit_count(F.bit_or(F.when(has[kind], 0).otherwise(F.col("slots"))))
-        given = F.least(F.col(f"{kind}_n") / F.col("n"), (F.col(f"{kind}_with") + share) / (F.col(f"{kind}_with") + F.col(f"{kind}_without") + 1))
+        for count in ("n", "texts"):
+            sums[f"{kind}_{count}"] = F.sum(F.when(has[kind], F.col(count)).otherwise(0))
+        given = F.least(F.col(f"{kind}_n") / F.col("n"), (F.col(f"{kind}_texts") + share) / (F.col("texts") + 1))
         scores.append((F.log(given) - math.log(share)) / -math.log(share))
     return counts.groupBy("word").agg(*[c.alias(name) for name, c in sums.items()]).select("word", F.greatest(*scores).alias("disclosure"))
 

@@ -69,6 +69,15 @@ def test_names_beside_one_off_addresses(spark):
     assert not any(rows[100 + i].spans for i in range(300))
 
 
+def test_words_of_many_texts(spark):
+    # made-up name and addresses: 600 different texts with both, and 40 with the name alone
+    docs = [(i, f"letter {i} from Marrowby at u{i}x@mail.example.com") for i in range(600)]
+    docs += [(1000 + i, f"letter {i} from Marrowby") for i in range(40)] + [(2000 + i, f"letter {i} from town") for i in range(1400)]
+    rows = {r.doc_id: r.personal for r in sanitise(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all("Marrowby" not in rows[i].clean and "letter" in rows[i].clean for i in [*range(600), *range(1000, 1040)])
+    assert not any(rows[2000 + i].spans for i in range(1400))
+
+
 def test_documents_table(spark, odd_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     rows = personal_data(spark, odd_dir).collect()
