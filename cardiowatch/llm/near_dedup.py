@@ -4,13 +4,14 @@ A text is a weighted set of five-word shingles: how often each occurs, times how
 rare its words are in the corpus.  Improved consistent weighted sampling draws
 from that set so that two texts agree in a draw with a probability equal to their
 weighted Jaccard similarity.  Draws are grouped to bands; texts that agree in a
-whole band are candidates.  A sketch of one byte per draw rules out candidates
-that agree in too few draws, and the others are verified on their full weighted
-sets.  Verified links are joined to classes.
+whole band are candidates.  Coarse profiles of both sets rule out candidates that
+cannot be similar, and the others are verified on their full weighted sets.
+Verified links are joined to classes.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 import uuid
@@ -31,10 +32,9 @@ BANDS, BAND_ROWS = 20, 5
 #: bounds the table of word frequencies: no more than 1 / share times the mean
 #: number of distinct words of a text can be more frequent.
 RARE_SHARE = 0.01
+#: Bins that the shingles of a text are dealt to by hash; a profile is the weight in each.
+PROFILE_BINS = 128
 #: Sketches hold eight bits per draw, half of which differ where two draws do.
-#: Texts as similar as that differ in 80 bits on average, with a standard deviation
-#: of 17; pairs that differ in more bits than this are not verified.
-MOST_BITS = 150
 SKETCH_LONGS = -(-BANDS * BAND_ROWS // 8)
 #: Buckets of up to this many texts are compared in full.
 SMALL_BUCKET = 32
@@ -89,7 +89,10 @@ class WeightedSets:
 
     def draws(self, text: str | None) -> tuple[list[int], list[int]]:
         """One hash per band of draws, and a sketch of one byte per draw packed to longs; none for a text without words."""
-        hashes, weights = self.shingles(text)
+        return self.draws_of(*self.shingles(text))
+
+    def draws_of(self, hashes: np.ndarray, weights: np.ndarray) -> tuple[list[int], list[int]]:
+        """``draws`` for a text's shingles."""
         if not len(hashes):
             return [], []
         least = np.full(BANDS * BAND_ROWS, np.inf, np.float32)
@@ -118,6 +121,23 @@ class WeightedSets:
         return float(shared / (one[1].sum() + other[1].sum() - shared))
 
 
+def profile(hashes: np.ndarray, weights: np.ndarray) -> bytes:
+    """The weight of the shingles in each bin, in half precision; infinite if too large for it."""
+    with np.errstate(over="ignore"):
+        return np.bincount((hashes % np.uint64(PROFILE_BINS)).astype(np.intp), weights, PROFILE_BINS).astype(np.float16).tobytes()
+
+
+def can_be_similar(one: pa.Array, other: pa.Array) -> pa.Array:
+    """Whether texts with these profiles can reach the similarity.
+
+    What two sets share in a bin weighs no more than the lighter of the two there.
+    """
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.float16).reshape(-1, PROFILE_BINS).astype(np.float32) for x in (one, other))
+    shared, total = np.minimum(a, b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
+    rounding = 1.002
+    return pa.array((shared * (1 + SIMILARITY) * rounding >= SIMILARITY * total) | np.isinf(total))
+
+
 def _shared_sets(shared: tuple[str, dict[str, float]]) -> WeightedSets:
     run, rarity = shared
     return kept_in_worker(("near duplicates", run), lambda: WeightedSets(rarity))
@@ -142,45 +162,53 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return both.select("node", "leader", likeness.alias("similarity")).where(F.col("similarity") >= SIMILARITY).select("node", "leader")
 
 
-def links_to_followers(unlike: DataFrame, followers: DataFrame, verified) -> DataFrame:
-    """Verified links between texts unlike the leader of their bucket and the texts like it.
+def links_to_class(unlike: DataFrame, members: DataFrame, verified) -> tuple[list[DataFrame], DataFrame]:
+    """Verified links that join texts unlike the leader of their bucket to its class, and the texts without any.
 
-    All followers of a leader are in one class, so one link to any of them is
-    enough.  Texts are compared with some 32 followers first; those without a link
-    go on to eight times more, until every follower has had its turn.
+    ``members`` are the texts like the leader.  One link to any of them is enough, so
+    texts are compared with some 32 members first, beginning with the one of the
+    nearest sketch; those without a link go on to eight times more, until every
+    member has had its turn.  Texts that were linked are then members themselves.
     """
-    followers = followers.select("bucket", F.col("node").alias("leader"), F.col("sketch").alias("leader_sketch"),
-                                 F.pmod(F.xxhash64("node"), "size").alias("place"))
-    largest = followers.agg(F.max("place")).first()[0]
-    links, start, stop = None, 0, SMALL_BUCKET
+    links = []
+    possible = F.arrow_udf(can_be_similar, "boolean")("profile", "leader_profile")
     while True:
-        part = followers.where((F.col("place") >= start) & (F.col("place") < stop))
-        pairs = materialize(unlike.join(part, "bucket").where(differing_bits("sketch", "leader_sketch") <= MOST_BITS)
-                            .select("bucket", "node", "leader"), "near-pairs")
-        alike = verified(pairs.select("node", "leader").distinct())
-        links = alike if links is None else links.unionByName(alike)
-        if largest is None or stop > largest:
-            return links
-        linked = pairs.join(alike, ["node", "leader"]).select("bucket", "node").distinct()
-        unlike = materialize(unlike.join(linked, ["bucket", "node"], "left_anti"), "near-unlinked")
-        if unlike.isEmpty():
-            return links
-        start, stop = stop, stop * 8
+        members = members.select("bucket", F.col("node").alias("leader"), F.col("sketch").alias("leader_sketch"),
+                                 F.col("profile").alias("leader_profile"), F.pmod(F.xxhash64("node"), "size").alias("place"))
+        largest = members.agg(F.max("place")).first()[0]
+        joined, start, stop = [], 0, SMALL_BUCKET
+        while largest is not None and start <= largest:
+            part = members.where((F.col("place") >= start) & (F.col("place") < stop))
+            pairs = materialize(unlike.join(part, "bucket").where(possible)
+                                .select("bucket", "node", "leader", differing_bits("sketch", "leader_sketch").alias("bits")), "near-pairs")
+            nearest = pairs.groupBy("bucket", "node").agg(F.min_by("leader", F.struct("bits", "leader")).alias("leader"))
+            for chosen in (nearest, pairs):
+                alike = verified(chosen.select("node", "leader").distinct())
+                linked = materialize(pairs.join(alike, ["node", "leader"]).select("bucket", "node").distinct(), "near-linked")
+                if not linked.isEmpty():
+                    links.append(alike)
+                    joined.append(unlike.join(linked, ["bucket", "node"]))
+                    unlike = materialize(unlike.join(linked, ["bucket", "node"], "left_anti"), "near-unlinked")
+                    pairs = pairs.join(linked, ["bucket", "node"], "left_anti")
+                if pairs.isEmpty():
+                    break
+            start, stop = stop, stop * 8
+        if not joined or unlike.isEmpty():
+            return links, unlike
+        members = materialize(functools.reduce(DataFrame.unionByName, joined), "near-joined")
 
 
 def candidate_links(members: DataFrame, texts_of, rarity) -> DataFrame | None:
-    """Verified links between texts that share a bucket; None if no bucket holds two.
+    """Verified links that connect all similar texts that share a bucket; None if no bucket holds two.
 
     Small buckets are compared pair by pair.  In a larger one all texts are
-    compared with its leader, the text that shares most buckets with others.
-    Those unlike it are compared with those like it.  Among themselves they are
-    mostly there by chance, so they are dealt anew into
-    buckets of two bands that both agree, which similar texts share almost
-    surely.  Each further round compares eight times larger buckets in full, until
-    no text is left unresolved.
+    compared with its leader, the text that shares most buckets with others, and
+    those unlike it with the class that forms around it.  Texts that stay outside
+    that class are a smaller bucket of their own.  Each further round compares
+    eight times larger buckets in full, until no text is left unresolved.
     """
-    links, limit, banded = None, SMALL_BUCKET, None
-    alike_at_first = differing_bits("sketch", "leader_sketch") <= MOST_BITS
+    links, limit = [], SMALL_BUCKET
+    possible = F.arrow_udf(can_be_similar, "boolean")("profile", "leader_profile")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "near-pairs")
@@ -190,26 +218,22 @@ def candidate_links(members: DataFrame, texts_of, rarity) -> DataFrame | None:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize(members.join(sizes, "bucket"), "near-buckets")
         if members.isEmpty():
-            return links
+            return functools.reduce(DataFrame.unionByName, links) if links else None
         standing = members.groupBy("node").agg(F.sum("size").alias("standing"))
         leaders = (members.where(F.col("size") > limit).join(standing, "node")
-                   .groupBy("bucket").agg(F.max(F.struct("standing", "node", "sketch")).alias("top"))
-                   .select("bucket", F.col("top.node").alias("leader"), F.col("top.sketch").alias("leader_sketch")))
+                   .groupBy("bucket").agg(F.max(F.struct("standing", "node", "profile")).alias("top"))
+                   .select("bucket", F.col("top.node").alias("leader"), F.col("top.profile").alias("leader_profile")))
         led = materialize(members.join(leaders, "bucket").where("node != leader"), "near-led")
-        small = members.where(F.col("size") <= limit).drop("size")
-        inside = small.join(small.toDF("bucket", "leader", "leader_sketch"), "bucket").where("leader < node")
-        alike = verified(led.drop("size").unionByName(inside).where(alike_at_first).select("node", "leader").distinct())
-        links = alike if links is None else links.unionByName(alike)
-        left = materialize(led.join(alike, ["node", "leader"], "left_anti").select("bucket", "node", "sketch"), "near-left")
-        if not left.isEmpty():
-            links = links.unionByName(links_to_followers(left, led.join(alike, ["node", "leader"], "left_semi"), verified))
-        if banded is None:
-            banded = members.select("node", F.col("bucket").alias("other"))
-            both = left.join(banded, "node").where("bucket != other")
-            members = both.select(F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket"),
-                                  "node", "sketch").distinct()
-        else:
-            members = left
+        small = members.where(F.col("size") <= limit).select("bucket", "node", "profile")
+        inside = small.join(small.toDF("bucket", "leader", "leader_profile"), "bucket").where("leader < node")
+        compared = led.select(inside.columns).unionByName(inside)
+        alike = verified(compared.where(possible).select("node", "leader").distinct())
+        links.append(alike)
+        members = materialize(led.join(alike, ["node", "leader"], "left_anti").select("bucket", "node", "sketch", "profile", "size"), "near-left")
+        if not members.isEmpty():
+            found, members = links_to_class(members, led.join(alike, ["node", "leader"], "left_semi"), verified)
+            links += found
+        members = members.drop("size")
         limit *= 8
 
 
@@ -245,13 +269,16 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rarity = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, word_rarity(docs, text)))
 
     def convert(texts: list[str | None]) -> pa.Array:
-        bands, sketches = zip(*map(_shared_sets(rarity.value).draws, texts))
-        return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))], ["bands", "sketch"])
+        sets = _shared_sets(rarity.value)
+        bands, sketches, profiles = zip(*((*sets.draws_of(*shingles), profile(*shingles)) for shingles in map(sets.shingles, texts)))
+        return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                                           pa.array(profiles, pa.binary())], ["bands", "sketch", "profile"])
 
-    draws = text_udf(convert, "struct<bands:array<long>,sketch:array<long>>")(F.col(text))
+    draws = text_udf(convert, "struct<bands:array<long>,sketch:array<long>,profile:binary>")(F.col(text))
     drawn = materialize(keyed.select(F.col("_node").alias("node"), draws.alias("draws")).dropDuplicates(["node"]), "near-draws")
-    members = (drawn.select("node", "draws.sketch", F.posexplode("draws.bands").alias("band", "hash"))
-               .select(F.xxhash64("band", "hash").alias("bucket"), "node", "sketch"))
+    buckets = drawn.select("node", F.posexplode("draws.bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "node")
+    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = materialize(buckets.join(shared, "bucket").join(drawn.select("node", "draws.sketch", "draws.profile"), "node"), "near-shared")
     first = keyed.groupBy("_node").agg(F.min(doc_id).alias("_first"))
 
     def texts_of(pairs: DataFrame) -> DataFrame:

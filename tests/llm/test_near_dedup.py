@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 import random
+import uuid
 
-from cardiowatch.llm.near_dedup import WeightedSets, near_duplicate_classes, near_duplicate_documents, word_rarity
+import pyarrow as pa
+
+from cardiowatch.llm.near_dedup import (
+    WeightedSets,
+    can_be_similar,
+    candidate_links,
+    near_duplicate_classes,
+    near_duplicate_documents,
+    profile,
+    word_rarity,
+)
 
 
 def plain_classes(docs, rarity):
@@ -71,6 +82,39 @@ def test_links_through_others_than_the_leader(spark):
     assert sorted(map(sorted, classes.values())) == plain_classes(docs, word_rarity(df, "text"))
 
 
+def test_no_link_inside_a_bucket_is_lost(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefg", k=5))
+    group = [word() for _ in range(100)]
+    texts = [" ".join([*group, str(i)]) for i in range(60)]
+    for _ in range(20):  # pairs that are only like each other and share just this bucket
+        other = [word() for _ in range(100)]
+        texts += [" ".join([*other, "one"]), " ".join([*other, "two"])]
+    sets = WeightedSets({})
+    rows = [(1, bytes([i]), sets.draws(t)[1], profile(*sets.shingles(t)), t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "bucket long, node binary, sketch array<long>, profile binary, text string")
+    links = candidate_links(df.drop("text"), lambda pairs: df.select("node", "text"), spark.sparkContext.broadcast((uuid.uuid4().hex, {})))
+    found = {frozenset((r.node[0], r.leader[0])) for r in links.collect()}
+    assert all(frozenset((i, i + 1)) in found for i in range(60, 100, 2))
+    assert {i for link in found for i in link} == set(range(100))
+
+
+def test_profiles_rule_out_no_similar_texts():
+    rng = random.Random(2)
+    sets = WeightedSets({"w1": 1.0})
+    ruled_out = 0
+    for n in [5, 50, 300, 3000] * 50:
+        a = [f"w{rng.randrange(400)}" for _ in range(n)]
+        b = [w if rng.random() > 0.06 * rng.random() else "new" for w in a]
+        x, y = sets.shingles(" ".join(a)), sets.shingles(" ".join(b))
+        possible = can_be_similar(pa.array([profile(*x)]), pa.array([profile(*y)]))[0].as_py()
+        assert possible or sets.similarity(x, y) < 0.8
+        ruled_out += not possible
+    assert ruled_out
+    endless = profile(*sets.shingles("w1 " * 100_000))
+    assert can_be_similar(pa.array([endless]), pa.array([endless]))[0].as_py()
+
+
 def test_draws_agree_as_often_as_texts_are_similar():
     rng = random.Random(1)
     sets = WeightedSets({"w1": 1.0})
