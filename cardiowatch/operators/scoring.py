@@ -23,17 +23,18 @@ from cardiowatch.sources.tables import read_table
 def contributions(model: LogisticModel | ModelSeries, cols: dict[str, Column] | None = None) -> dict[str, Column]:
     """What each feature adds to the margin: numeric weight x scaled value, or the weight of the matching level.
 
-    A feature without a weight and a level that the model lacks add nothing.
+    A feature without a weight and a level that the model lacks add nothing; the
+    column of a feature without any weight may be missing.
     """
     cols = cols or {}
-    added = {}
-    for name in S.NUMERIC_FEATURES:
+    added = {name: F.lit(0.0) for name in [*S.NUMERIC_FEATURES, *S.CATEGORICAL_FEATURES]}
+    for name in filter(model.weighs, S.NUMERIC_FEATURES):
         value = cols.get(name, F.col(name)).cast("double")
         filled = F.when(is_missing(name, value), model.parameter("numeric_fill", name)).otherwise(value)
         scaled = (filled - model.parameter("center", name)) / model.parameter("spread", name)
         weight = model.parameter("numeric_weight", name)
         added[name] = F.when(weight.isNull(), F.lit(0.0)).otherwise(weight * scaled)
-    for name in S.CATEGORICAL_FEATURES:
+    for name in filter(model.weighs, S.CATEGORICAL_FEATURES):
         value = F.coalesce(cols.get(name, F.col(name)).cast("string"), model.parameter("categorical_fill", name))
         added[name] = F.coalesce(model.weight_of_level(name, value), F.lit(0.0))
     return added
@@ -70,6 +71,10 @@ class LogisticModel:
     intercept: float = 0.0
 
     # -- expressions ---------------------------------------------------------
+    def weighs(self, feature: str) -> bool:
+        """Whether the feature has any weight."""
+        return feature in self.numeric_weight or bool(self.level_weight.get(feature))
+
     def value_of(self, name: str, feature: str | None = None) -> float | str | None:
         """One parameter; ``feature`` names whose, but for the intercept."""
         value = getattr(self, name)
@@ -121,6 +126,9 @@ class ModelSeries:
     models: list[LogisticModel | None]
     place: str
 
+    def weighs(self, feature: str) -> bool:
+        return any(m.weighs(feature) for m in self.models if m)
+
     def parameter(self, name: str, feature: str | None = None) -> Column:
         values = [None if m is None else m.value_of(name, feature) for m in self.models]
         return F.get(constant_array(values, PARAMETERS[name][0]), F.col(self.place))
