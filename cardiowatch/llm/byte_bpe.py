@@ -22,7 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiowatch.llm.texts import RecentCache, documents, kept_in_worker, read_bytes, slices, text_udf, tokenizer_path
+from cardiowatch.llm.texts import (
+    RecentCache,
+    documents,
+    in_small_batches,
+    kept_in_worker,
+    read_bytes,
+    slices,
+    text_udf,
+    tokenizer_path,
+)
 
 #: Classes of code points.  White space that is the last before other text is a
 #: class of its own, and so is an apostrophe that may open 's 't 'm 'd (one more
@@ -242,7 +251,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", into: str
         return pa.StructArray.from_arrays(columns, names=["ids", "ends"][:len(columns)])
 
     encoded = text_udf(convert, "ids array<int>" + (", ends array<long>" if offsets else ""))(F.col(text))
-    work = docs.withColumn("_encoded", encoded).withColumn(into, F.col("_encoded.ids"))
+    work = in_small_batches(docs).withColumn("_encoded", encoded).withColumn(into, F.col("_encoded.ids"))
     if offsets:
         work = work.withColumn(offsets, F.col("_encoded.ends"))
     return work.drop("_encoded")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardiowatch.llm.texts import documents, kept_in_worker, text_udf
+from cardiowatch.llm.texts import documents, in_small_batches, kept_in_worker, text_udf
 
 #: N-grams in a profile.
 PROFILE_SIZE = 300
@@ -75,7 +75,7 @@ def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang
     Rows with a null text or language are left out, and languages whose texts
     have no letter get no profile.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
+    rows = in_small_batches(labelled).select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
     counts = rows.mapInArrow(count_ngrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles = defaultdict(list)
@@ -126,7 +126,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], text: st
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
 
-    return docs.withColumn(into, text_udf(convert, "lang string, score double")(F.col(text)))
+    return in_small_batches(docs).withColumn(into, text_udf(convert, "lang string, score double")(F.col(text)))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

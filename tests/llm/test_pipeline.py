@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from cardiowatch.llm.texts import BATCH_ROWS
 
 
 def test_stages(spark, tmp_path):
@@ -34,3 +35,23 @@ def test_documents_stay_if_none_has_a_label(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = spark.createDataFrame([(1, "a text", None, None, None), (2, "12 !", None, None, None), (3, None, None, None, None)], schema)
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_stages_take_texts_in_small_batches(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(1, "a text", "en", None, None)], schema)
+
+    def largest_batch():
+        corpus_pipeline.known_language(spark, docs, "")
+        sizes = spark.range(3000).coalesce(1).mapInArrow(
+            lambda batches: (b.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+        return max(r.n for r in sizes.collect())
+
+    before = spark.conf.get(BATCH_ROWS, None)
+    try:
+        spark.conf.unset(BATCH_ROWS)
+        assert largest_batch() == 1000
+        spark.conf.set(BATCH_ROWS, 2000)  # a size that the session names itself stays
+        assert largest_batch() == 2000
+    finally:
+        spark.conf.unset(BATCH_ROWS) if before is None else spark.conf.set(BATCH_ROWS, before)
