@@ -22,7 +22,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiowatch.llm.texts import RecentCache, documents, kept_in_worker, sized, text_identity, text_udf
+from cardiowatch.llm.texts import (
+    RecentCache,
+    documents,
+    hashed_words,
+    in_small_batches,
+    kept_in_worker,
+    sized,
+    text_identity,
+    text_udf,
+)
 from cardiowatch.session import materialize
 
 SHINGLE_WORDS = 5
@@ -56,30 +65,39 @@ def word_rarity(docs: DataFrame, text: str) -> dict[str, float]:
     return {r.word: 1 + 0.5 * math.log(total / r["count"]) / -math.log(RARE_SHARE) for r in frequent.collect()}
 
 
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of every word of a text in order, whatever its case."""
+    hashes = hashed_words(np.frombuffer(text.lower().encode("utf-32-le"), np.uint32))[2]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 class WeightedSets:
     """Weighted shingle sets of texts and samples from them."""
 
     def __init__(self, rarity: dict[str, float]):
-        self.rarity = rarity
-        self.words = RecentCache(self.describe, 50_000)
+        weights = {word_hashes(word)[0]: weight for word, weight in rarity.items() if WORD.fullmatch(word)}
+        self.frequent = np.array(sorted(weights), np.uint64)
+        self.weights = np.array([*(weights[h] for h in sorted(weights)), 1.5])
         random = np.random.default_rng(20)
         shape = (POOL, BANDS * BAND_ROWS)
         self.r = random.gamma(2, size=shape).astype(np.float32)
         self.log_c = np.log(random.gamma(2, size=shape)).astype(np.float32)
         self.beta = random.random(shape, np.float32)
 
-    def describe(self, word: str) -> tuple[int, float]:
-        return xxhash.xxh64_intdigest(word), self.rarity.get(word, 1.5)
+    def rarity_of(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.frequent, hashes)
+        at[np.append(self.frequent, np.uint64(0))[at] != hashes] = len(self.frequent)
+        return self.weights[at]
 
     def shingles(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Distinct shingle hashes in ascending order, and their weights; a text of fewer words is one shingle."""
-        words = list(map(self.words.__getitem__, WORD.findall((text or "").lower())))
-        if not words:
+        hashes = word_hashes(text or "")
+        if not len(hashes):
             return np.zeros(0, np.uint64), np.zeros(0)
-        hashes = np.array([w[0] for w in words], np.uint64)
-        rarity = np.array([w[1] for w in words])
-        n = min(SHINGLE_WORDS, len(words))
-        count = len(words) - n + 1
+        rarity = self.rarity_of(hashes)
+        n = min(SHINGLE_WORDS, len(hashes))
+        count = len(hashes) - n + 1
         mixed, weight = np.zeros(count, np.uint64), np.zeros(count)
         for i in range(n):
             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + count]
@@ -101,9 +119,9 @@ class WeightedSets:
         for start in range(0, len(hashes), 2048):
             part = hashes[start:start + 2048]
             at = (part >> np.uint64(40)).astype(np.intp) % POOL
-            r, beta = self.r[at], self.beta[at]
+            r, beta = self.r.take(at, axis=0), self.beta.take(at, axis=0)
             step = np.floor(np.log(weights[start:start + 2048]).astype(np.float32)[:, None] / r + beta)
-            cost = self.log_c[at] - r * (step - beta + 1)
+            cost = self.log_c.take(at, axis=0) - r * (step - beta + 1)
             best = cost.argmin(axis=0)
             lower = cost[best, every] < least
             least = np.where(lower, cost[best, every], least)
@@ -265,7 +283,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     and text is marked alike.  All rows and other columns stay; columns named
     like the new ones are replaced.
     """
-    keyed = docs.drop("class_id", "first_copy").withColumn("_node", F.coalesce(text_identity(text), F.lit(b"")))
+    keyed = in_small_batches(docs).drop("class_id", "first_copy").withColumn("_node", F.coalesce(text_identity(text), F.lit(b"")))
     rarity = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, word_rarity(docs, text)))
 
     def convert(texts: list[str | None]) -> pa.Array:

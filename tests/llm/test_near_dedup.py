@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import uuid
 
 import pyarrow as pa
@@ -130,6 +131,17 @@ def test_draws_agree_as_often_as_texts_are_similar():
     assert abs(sum(drawn) - sum(likeness)) / 60 < 0.03
 
 
+def test_memory_does_not_grow_with_different_words():
+    sets = WeightedSets({"w1": 1.0})
+    assert sets.shingles("W1 w1 w1 w1 w1 w1")[1].tolist() == [2.0]
+    tracemalloc.start()
+    for i in range(100):
+        sets.shingles(" ".join(f"w{i}x{j}" for j in range(300)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
 def test_odd_and_empty_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     rows = near_duplicate_documents(spark, odd_dir).collect()
