@@ -13,19 +13,15 @@ is spans in the original text.
 
 from __future__ import annotations
 
-import functools
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardiowatch.llm.texts import documents, slices, text_udf
+from cardiowatch.llm.texts import ODD, documents, hashed_words, in_small_batches, text_udf
 
-#: Multiplier of the hashes, odd and so invertible.
-ODD = 0x9E3779B97F4A7C15
 #: Words of a gram and grams of a window, powers of two.  Windows are no longer
 #: than grams, so that neighbouring grams always touch.
 GRAM_WORDS = WINDOW = 8
@@ -35,29 +31,9 @@ SENTENCE_ENDS = np.array([ord(c) for c in ".!?\n"], np.uint32)
 #: passage of RUN_WORDS + 2 * (WINDOW - 1) = 38 words is found, and every passage of
 #: whole sentences of RUN_WORDS.
 RUN_WORDS = 24
-GRAM_SCHEMA = "doc long, word int, start int, stop int, hash long"
-
-
-@functools.cache
-def letter_codes() -> np.ndarray:
-    """A number for every code point: the same for both cases of a letter, 0 for what is no part of a word."""
-    lower = [ord(c.lower()[0]) if c.isalnum() or c == "_" else 0 for c in map(chr, range(sys.maxunicode + 1))]
-    codes = np.array(lower, np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return codes ^ (codes >> np.uint64(32))
-
-
-def hashed_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where the words of a text start and stop, their hashes, and the numbers of words that start a sentence or line.
-
-    Hashes are polynomials of the letters, whatever their case.
-    """
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    codes = letter_codes()[points]
-    starts, stops = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False)).reshape(-1, 2).T
-    power, inverse = (np.cumprod(np.full(len(codes), n, np.uint64)) for n in (ODD, pow(ODD, -1, 1 << 64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * power)])
-    opening = np.searchsorted(starts, np.flatnonzero(np.isin(points, SENTENCE_ENDS)))
-    return starts, stops, (sums[stops] - sums[starts]) * inverse[starts], opening
+#: Groups that the known repeats of one hash are dealt to.
+SPREAD = 1000
+GRAM_SCHEMA = "doc long, word int, start int, stop int, hash long, repeat int"
 
 
 def kept_grams(words: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,20 +65,36 @@ def _over_window(ufunc: np.ufunc, values: np.ndarray) -> np.ndarray:
 
 
 def cut_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The kept grams of each text with their first word's number, their offsets and hashes."""
+    """The kept grams of each text with their first word's number, their offsets and hashes.
+
+    ``repeat`` is 0 for the earliest occurrence of a hash among texts that are cut
+    together, and a number that spreads them for the others, which are repeats whatever the other texts hold.
+    """
     for batch in batches:
-        docs = iter(batch.column(0).to_pylist())
-        for texts in slices(batch.column(1).to_pylist()):
-            tables = [np.zeros((5, 0), np.int64)]
-            for text, doc in zip(texts, docs):
-                starts, stops, words, opening = hashed_words(text)
-                if len(words) >= GRAM_WORDS:
-                    at, hashes = kept_grams(words, opening)
-                    tables.append(np.stack([np.full(len(at), doc), at, starts[at], stops[at + GRAM_WORDS - 1], hashes.view(np.int64)]))
-            table = np.concatenate(tables, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(table[0]), *(pa.array(table[i].astype(np.int32)) for i in range(1, 4)), pa.array(table[4])],
-                names=["doc", "word", "start", "stop", "hash"])
+        tables = [np.zeros((5, 0), np.int64)]
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            points = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
+            starts, stops, words = hashed_words(points)
+            if len(words) >= GRAM_WORDS:
+                opening = np.searchsorted(starts, np.flatnonzero(np.isin(points, SENTENCE_ENDS)))
+                at, hashes = kept_grams(words, opening)
+                tables.append(np.stack([np.full(len(at), doc), at, starts[at], stops[at + GRAM_WORDS - 1], hashes.view(np.int64)]))
+        table = np.concatenate(tables, axis=1)
+        table = np.append(table, [repeats(*table[[0, 1, 4]])], axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column.astype(kind)) for column, kind in zip(table, ("i8", "i4", "i4", "i4", "i8", "i4"))],
+            names=["doc", "word", "start", "stop", "hash", "repeat"])
+
+
+def repeats(doc: np.ndarray, word: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """0 for grams that are the earliest with their hash, and 1 to ``SPREAD`` for later ones."""
+    order = np.lexsort((word, doc, hashes))
+    opens = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    earliest = order[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    later = (doc[order] != doc[earliest]) | (word[order] != word[earliest])
+    found = np.zeros(len(order), np.int64)
+    found[order] = np.where(later, 1 + np.arange(len(order)) % SPREAD, 0)
+    return found
 
 
 def join_grams(grams: pa.Array) -> pa.Array:
@@ -128,11 +120,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     one document, and null as the smallest id.  Texts of fewer than eight words
     have no grams.
     """
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("doc"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("doc"), F.col(text).alias("text"))
     grams = rows.mapInArrow(cut_grams, GRAM_SCHEMA)
-    first = (grams.groupBy("hash").agg(F.min(F.struct("doc", "word")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("hash", "first"))
-    later = grams.join(first, "hash").where(F.struct("doc", "word") != F.col("first"))
+    place = F.rank().over(Window.partitionBy("hash", "repeat").orderBy("doc", "word"))
+    later = grams.withColumn("place", place).where("repeat > 0 or place > 1")
     found = later.groupBy("doc").agg(F.collect_set(F.struct("word", "start", "stop")).alias("grams"))
     joined = F.arrow_udf(join_grams, "array<struct<start: int, stop: int>>")
     return found.select("doc", joined("grams").alias("repeated")).where(F.size("repeated") > 0)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from cardiowatch.llm.passage_dedup import documents_with_repeats, remove_spans, repeated_passages
+import numpy as np
+
+from cardiowatch.llm.passage_dedup import documents_with_repeats, remove_spans, repeated_passages, repeats
 
 
 def test_copied_passages(spark):
@@ -65,6 +67,17 @@ def test_short_passages_of_whole_sentences(spark):
     assert sorted(found) == list(range(1, 100, 2)) and all(s.stop - s.start == 24 * 6 for (s,) in found.values())
 
 
+def test_texts_are_cut_once(spark, capsys):
+    repeated_passages(spark.createDataFrame([(1, "a")], "doc_id long, text string")).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
+def test_repeats_among_texts_cut_together():
+    doc, word, hashes = np.array([[5, 3, 3, 3, 4, 9], [0, 7, 2, 2, 0, 1], [1, 1, 1, 1, 2, 2]])
+    assert (repeats(doc, word, hashes) > 0).tolist() == [True, True, False, False, False, True]
+    assert len(repeats(*np.zeros((3, 0), np.int64))) == 0
+
+
 def test_documents_table(spark, odd_dir):
     rows = documents_with_repeats(spark, odd_dir).collect()
     assert len(rows) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
