@@ -17,7 +17,7 @@ A second pass counts the survivors exactly, from the words themselves.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +37,8 @@ NO_LANGUAGE = "und"
 CAPACITY = 1_000_000
 #: Phrases that a task counts before it hands their counts on.
 HELD = 1_500_000
+#: Survivors that a task counts by name before it hands their counts on.
+HELD_NAMES = 500_000
 #: Bits of the filter of survivors that every task gets, 16 MB at every size of the corpus.
 #: Unlucky phrases that pass it are dropped by their exact counts.
 FILTER_BITS = 1 << 27
@@ -201,28 +203,41 @@ def possibly_frequent(texts: DataFrame, sizes: range, survivors: np.ndarray | No
     return bits
 
 
+def _counted(phrases: Counter[tuple[str, str]]) -> pa.RecordBatch:
+    langs, names = zip(*phrases) if phrases else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(names, pa.string()), pa.array(phrases.values(), pa.int64())],
+                                      names=["lang", "phrase", "n"])
+
+
+def counted_phrases(batches: Iterator[pa.RecordBatch], survivors: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the surviving phrases in all texts of a task, one row for each up to ``HELD_NAMES``."""
+    held: Counter[tuple[str, str]] = Counter()
+    for lang, part in grouped(batches):
+        words = Words.of(part)
+        spelled = words.distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        held[lang, ""] += len(words.numbers)
+        same = np.zeros(len(words.numbers), np.int64)  # equal for equal phrases that start at these words
+        names = np.array([""], object)
+        for size, at, _ in phrase_hashes(words, lang, longest, longest, survivors):
+            last = words.numbers[at + size - 1]
+            distinct, numbers, n = np.unique(same[at] << 32 | last, return_inverse=True, return_counts=True)
+            ends = spelled[distinct & 0xFFFFFFFF]
+            names = ends if size == 1 else names[distinct >> 32] + " " + ends
+            same[at] = numbers
+            for phrase, times in zip(names.tolist(), n.tolist()):
+                held[lang, phrase] += times
+        if len(held) > HELD_NAMES:
+            yield _counted(held)
+            held.clear()
+    yield _counted(held)
+
+
 def count_phrases(texts: DataFrame, survivors: np.ndarray, longest: int) -> DataFrame:
     """Exact counts of the surviving phrases as (lang, phrase, n); the empty phrase stands for all words."""
     shared = texts.sparkSession.sparkContext.broadcast(survivors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, part in grouped(batches):
-            words = Words.of(part)
-            spelled = words.distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-            phrases, counts = [np.array([""], object)], [np.array([len(words.numbers)])]
-            same = np.zeros(len(words.numbers), np.int64)  # equal for equal phrases that start at these words
-            names = np.array([""], object)
-            for size, at, _ in phrase_hashes(words, lang, longest, longest, shared.value):
-                last = words.numbers[at + size - 1]
-                distinct, numbers, n = np.unique(same[at] << 32 | last, return_inverse=True, return_counts=True)
-                ends = spelled[distinct & 0xFFFFFFFF]
-                names = ends if size == 1 else names[distinct >> 32] + " " + ends
-                same[at] = numbers
-                phrases.append(names)
-                counts.append(n)
-            phrases, counts = np.concatenate(phrases), np.concatenate(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
-                                              pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+        return counted_phrases(batches, shared.value, longest)
 
     return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 

@@ -92,5 +92,13 @@ def test_very_long_texts_are_cut_between_pieces(monkeypatch):
     assert [w for p in parts for piece in pieces(p) for w in piece] == [w for piece in pieces(text) for w in piece]
 
 
+def test_a_task_hands_on_each_phrase_once(monkeypatch):
+    monkeypatch.setattr(C, "SLICE_CHARS", 10)
+    batches = [C.pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "text": ["one two one two"] * 3})] * 4
+    every = np.full(C.FILTER_BITS // 8, 255, np.uint8)
+    rows = [tuple(r.values()) for b in C.counted_phrases(iter(batches), every, 2) for r in b.to_pylist()]
+    assert sorted(rows) == [("en", "", 48), ("en", "one", 24), ("en", "one two", 24), ("en", "two", 24), ("en", "two one", 12)]
+
+
 def test_empty_table(spark):
     assert C.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
