@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
-from cardiowatch.llm.texts import BATCH_ROWS
+from cardiowatch.llm.texts import BATCH_ROWS, text_udf
 
 
 def test_stages(spark, tmp_path):
@@ -55,3 +57,16 @@ def test_stages_take_texts_in_small_batches(spark):
         assert largest_batch() == 2000
     finally:
         spark.conf.unset(BATCH_ROWS) if before is None else spark.conf.set(BATCH_ROWS, before)
+
+
+def test_texts_go_to_python_once_if_filtered_by_the_result(spark):
+    handed = spark.sparkContext.accumulator(0)
+
+    def convert(texts):
+        handed.add(len(texts))
+        return pa.array([len(t) for t in texts], pa.int64())
+
+    docs = spark.createDataFrame([("a",), ("ab",), ("abc",)], "text string")
+    found = docs.withColumn("size", text_udf(convert, "long")("text")).where("size > 1").select("text", "size")
+    assert sorted(map(tuple, found.collect())) == [("ab", 2), ("abc", 3)]
+    assert handed.value == 3
