@@ -19,7 +19,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiowatch.llm.texts import (
@@ -36,6 +36,8 @@ from cardiowatch.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Allowance for sums of weights that were added in another order.
+ROUNDING = 1e-6
 BANDS, BAND_ROWS = 20, 5
 #: Words in fewer than this share of texts all count as equally rare, which
 #: bounds the table of word frequencies: no more than 1 / share times the mean
@@ -45,8 +47,6 @@ RARE_SHARE = 0.01
 PROFILE_BINS = 128
 #: Sketches hold eight bits per draw, half of which differ where two draws do.
 SKETCH_LONGS = -(-BANDS * BAND_ROWS // 8)
-#: Buckets of up to this many texts are compared in full.
-SMALL_BUCKET = 32
 POOL = 1 << 15
 WORD = re.compile(r"\w+")
 
@@ -180,79 +180,97 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return both.select("node", "leader", likeness.alias("similarity")).where(F.col("similarity") >= SIMILARITY).select("node", "leader")
 
 
-def links_to_class(unlike: DataFrame, members: DataFrame, verified) -> tuple[list[DataFrame], DataFrame]:
-    """Verified links that join texts unlike the leader of their bucket to its class, and the texts without any.
+def telling_shingles(texts: DataFrame, rarity) -> DataFrame:
+    """Shingles of which similar texts of different ``class`` share at least one.
 
-    ``members`` are the texts like the leader.  One link to any of them is enough, so
-    texts are compared with some 32 members first, beginning with the one of the
-    nearest sketch; those without a link go on to eight times more, until every
-    member has had its turn.  Texts that were linked are then members themselves.
+    Similar texts share 0.8 of the weight of each.  With the shingles of all texts
+    in one order, the first that two texts share is followed by all others they
+    share, so it has 0.8 of either text's weight from there on.  The order begins
+    with shingles of a single class, which link nothing, and goes on with the
+    rarest.  A text with more than 0.2 of its weight in the former has no telling
+    shingle, so many texts that are all somewhat alike make few pairs.
+
+    Returns shingle, node, class, the weight of the text from the shingle on as
+    ``rest``, and its whole weight as ``total``.
     """
-    links = []
-    possible = F.arrow_udf(can_be_similar, "boolean")("profile", "leader_profile")
-    while True:
-        members = members.select("bucket", F.col("node").alias("leader"), F.col("sketch").alias("leader_sketch"),
-                                 F.col("profile").alias("leader_profile"), F.pmod(F.xxhash64("node"), "size").alias("place"))
-        largest = members.agg(F.max("place")).first()[0]
-        joined, start, stop = [], 0, SMALL_BUCKET
-        while largest is not None and start <= largest:
-            part = members.where((F.col("place") >= start) & (F.col("place") < stop))
-            pairs = materialize(unlike.join(part, "bucket").where(possible)
-                                .select("bucket", "node", "leader", differing_bits("sketch", "leader_sketch").alias("bits")), "near-pairs")
-            nearest = pairs.groupBy("bucket", "node").agg(F.min_by("leader", F.struct("bits", "leader")).alias("leader"))
-            for chosen in (nearest, pairs):
-                alike = verified(chosen.select("node", "leader").distinct())
-                linked = materialize(pairs.join(alike, ["node", "leader"]).select("bucket", "node").distinct(), "near-linked")
-                if not linked.isEmpty():
-                    links.append(alike)
-                    joined.append(unlike.join(linked, ["bucket", "node"]))
-                    unlike = materialize(unlike.join(linked, ["bucket", "node"], "left_anti"), "near-unlinked")
-                    pairs = pairs.join(linked, ["bucket", "node"], "left_anti")
-                if pairs.isEmpty():
-                    break
-            start, stop = stop, stop * 8
-        if not joined or unlike.isEmpty():
-            return links, unlike
-        members = materialize(functools.reduce(DataFrame.unionByName, joined), "near-joined")
+    def convert(texts: list[str | None]) -> pa.Array:
+        found = [_shared_sets(rarity.value).shingles(t) for t in texts]
+        hashes, weights = (np.concatenate(column) for column in zip(*found))
+        ends = np.cumsum([0, *(len(h) for h, _ in found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([hashes.view(np.int64), weights], ["shingle", "weight"]))
+
+    shingles = materialize(texts.select("node", "class", text_udf(convert, "array<struct<shingle:long,weight:double>>")("text").alias("all"))
+                           .select("node", "class", F.inline("all")), "near-shingles")
+    linking = (shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"))
+               .where("low < high").select("shingle", "texts"))
+    from_here = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")))
+    return materialize(shingles.join(linking, "shingle").withColumn("rest", from_here)
+                       .join(shingles.groupBy("node").agg(F.sum("weight").alias("total")), "node")
+                       .where(F.col("rest") >= (SIMILARITY - ROUNDING) * F.col("total"))
+                       .select("shingle", "node", "class", "rest", "total"), "near-telling")
+
+
+def unjoined(members: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """The buckets that hold texts of several classes, with the ``class`` that the links give each text."""
+    if links:
+        classes = connected_classes(functools.reduce(DataFrame.unionByName, links))
+        members = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    else:
+        members = members.withColumn("class", F.col("node"))
+    several = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
+    return materialize(members.join(several.where("low < high").select("bucket", "size"), "bucket"), "near-buckets")
 
 
 def candidate_links(members: DataFrame, texts_of, rarity) -> DataFrame | None:
     """Verified links that connect all similar texts that share a bucket; None if no bucket holds two.
 
-    Small buckets are compared pair by pair.  In a larger one all texts are
-    compared with its leader, the text that shares most buckets with others, and
-    those unlike it with the class that forms around it.  Texts that stay outside
-    that class are a smaller bucket of their own.  Each further round compares
-    eight times larger buckets in full, until no text is left unresolved.
+    One link joins two classes, so texts that are connected already are not
+    compared again.  All texts of a bucket are first compared with one leader: the
+    text that shares most buckets with others, and then one picked at random, which
+    differs from bucket to bucket.  Only texts that are still in different classes
+    are compared pair by pair if they share a telling shingle, beginning with the
+    nearest sketches of two classes.
     """
-    links, limit = [], SMALL_BUCKET
+    links: list[DataFrame] = []
     possible = F.arrow_udf(can_be_similar, "boolean")("profile", "leader_profile")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "near-pairs")
+        pairs = materialize(pairs.select("node", "leader").distinct(), "near-pairs")
         return materialize(similar_pairs(pairs, texts_of(pairs), rarity), "near-links")
 
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = materialize(members.join(sizes, "bucket"), "near-buckets")
-        if members.isEmpty():
+    columns = members.columns
+    for most_shared in (True, False):
+        apart = unjoined(members, links)
+        if apart.isEmpty():
             return functools.reduce(DataFrame.unionByName, links) if links else None
-        standing = members.groupBy("node").agg(F.sum("size").alias("standing"))
-        leaders = (members.where(F.col("size") > limit).join(standing, "node")
-                   .groupBy("bucket").agg(F.max(F.struct("standing", "node", "profile")).alias("top"))
-                   .select("bucket", F.col("top.node").alias("leader"), F.col("top.profile").alias("leader_profile")))
-        led = materialize(members.join(leaders, "bucket").where("node != leader"), "near-led")
-        small = members.where(F.col("size") <= limit).select("bucket", "node", "profile")
-        inside = small.join(small.toDF("bucket", "leader", "leader_profile"), "bucket").where("leader < node")
-        compared = led.select(inside.columns).unionByName(inside)
-        alike = verified(compared.where(possible).select("node", "leader").distinct())
-        links.append(alike)
-        members = materialize(led.join(alike, ["node", "leader"], "left_anti").select("bucket", "node", "sketch", "profile", "size"), "near-left")
-        if not members.isEmpty():
-            found, members = links_to_class(members, led.join(alike, ["node", "leader"], "left_semi"), verified)
-            links += found
-        members = members.drop("size")
-        limit *= 8
+        members = apart.select(columns)
+        if most_shared:
+            ranked = apart.join(apart.groupBy("node").agg(F.sum("size").alias("standing")), "node")
+        else:
+            ranked = apart.withColumn("standing", F.xxhash64("node", "bucket"))
+        leaders = (ranked.groupBy("bucket").agg(F.max(F.struct("standing", "node", "profile", "class")).alias("top"))
+                   .select("bucket", F.col("top.node").alias("leader"), F.col("top.profile").alias("leader_profile"),
+                           F.col("top.class").alias("leader_class")))
+        links.append(verified(apart.join(leaders, "bucket").where("class != leader_class").where(possible)))
+
+    apart = unjoined(members, links)
+    texts = apart.select("node", "class", "sketch", "profile").dropDuplicates(["node"])
+    telling = telling_shingles(texts.select("node", "class").join(texts_of(apart.select("node", F.col("node").alias("leader"))), "node"), rarity)
+    telling = telling.join(apart.select("bucket", "node"), "node")
+    others = telling.select("bucket", "shingle", *(F.col(c).alias(f"leader_{c}") for c in ("class", "rest", "total")), F.col("node").alias("leader"))
+    enough = F.least("rest", "leader_rest") * (1 + SIMILARITY) >= (SIMILARITY - ROUNDING) * (F.col("total") + F.col("leader_total"))
+    pairs = (telling.join(others, ["bucket", "shingle"]).where("leader_class < class").where(enough)
+             .select("node", "leader").distinct())
+    pairs = materialize(pairs.join(texts, "node").join(texts.toDF(*(f"leader_{c}" for c in texts.columns)), F.col("leader") == F.col("leader_node"))
+                        .where(possible).select("node", "leader", "class", "leader_class",
+                                                differing_bits("sketch", "leader_sketch").alias("bits")), "near-apart")
+    nearest = pairs.groupBy("class", "leader_class").agg(F.min(F.struct("bits", "node", "leader")).alias("pair")).select("pair.*")
+    links.append(verified(nearest))
+    classes = connected_classes(functools.reduce(DataFrame.unionByName, links))
+    left = (pairs.join(classes.toDF("node", "one"), "node", "left").join(classes.toDF("leader", "other"), "leader", "left")
+            .where("one is null or other is null or one != other").join(nearest, ["node", "leader"], "left_anti"))
+    links.append(verified(left))
+    return functools.reduce(DataFrame.unionByName, links)
 
 
 def connected_classes(links: DataFrame) -> DataFrame:

@@ -100,6 +100,35 @@ def test_no_link_inside_a_bucket_is_lost(spark):
     assert {i for link in found for i in link} == set(range(100))
 
 
+def test_few_texts_of_a_bucket_are_compared_pair_by_pair(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefg", k=6))
+    base = [word() for _ in range(200)]
+    texts = []
+    for _ in range(120):  # any two share some 60 % of their shingles
+        words = list(base)
+        for part in range(6):
+            words[part * 33 + rng.randrange(5, 28)] = word()
+        texts.append(" ".join(words))
+    texts.append(texts[50] + " end")
+    other = " ".join(word() for _ in range(100))
+    texts += [f"{other} {i}" for i in range(30)]  # alike, in a bucket of their own
+    sets = WeightedSets({})
+    rows = [(int(i > 120), bytes([i]), sets.draws(t)[1], profile(*sets.shingles(t)), t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "bucket long, node binary, sketch array<long>, profile binary, text string")
+    compared = []
+
+    def texts_of(pairs):
+        compared.append(pairs.where("node != leader").count())
+        return df.select("node", "text")
+
+    links = candidate_links(df.drop("text"), texts_of, spark.sparkContext.broadcast((uuid.uuid4().hex, {})))
+    found = {frozenset((r.node[0], r.leader[0])) for r in links.collect()}
+    assert {link for link in found if min(link) <= 120} == {frozenset((50, 120))}
+    assert {i for link in found for i in link} == {50, *range(120, 151)}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_profiles_rule_out_no_similar_texts():
     rng = random.Random(2)
     sets = WeightedSets({"w1": 1.0})
