@@ -17,6 +17,7 @@ A second pass counts the survivors exactly, from the words themselves.
 from __future__ import annotations
 
 import re
+import statistics
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,6 +40,8 @@ CAPACITY = 1_000_000
 HELD = 1_500_000
 #: Survivors that a task counts by name before it hands their counts on.
 HELD_NAMES = 500_000
+#: Words that a task counts survivors in, some 256 MB of text, if that leaves no core idle.
+TASK_WORDS = 1 << 27
 #: Bits of the filter of survivors that every task gets, 16 MB at every size of the corpus.
 #: Unlucky phrases that pass it are dropped by their exact counts.
 FILTER_BITS = 1 << 27
@@ -210,7 +213,10 @@ def _counted(phrases: Counter[tuple[str, str]]) -> pa.RecordBatch:
 
 
 def counted_phrases(batches: Iterator[pa.RecordBatch], survivors: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the surviving phrases in all texts of a task, one row for each up to ``HELD_NAMES``."""
+    """Counts of the surviving phrases in all texts of a task, one row for each up to ``HELD_NAMES``.
+
+    Beyond that the rarer half is handed on early: common phrases would soon be back.
+    """
     held: Counter[tuple[str, str]] = Counter()
     for lang, part in grouped(batches):
         words = Words.of(part)
@@ -227,19 +233,27 @@ def counted_phrases(batches: Iterator[pa.RecordBatch], survivors: np.ndarray, lo
             for phrase, times in zip(names.tolist(), n.tolist()):
                 held[lang, phrase] += times
         if len(held) > HELD_NAMES:
-            yield _counted(held)
-            held.clear()
+            usual = statistics.median_low(held.values())
+            yield _counted(Counter({phrase: n for phrase, n in held.items() if n <= usual}))
+            held = Counter({phrase: n for phrase, n in held.items() if n > usual})
     yield _counted(held)
 
 
-def count_phrases(texts: DataFrame, survivors: np.ndarray, longest: int) -> DataFrame:
-    """Exact counts of the surviving phrases as (lang, phrase, n); the empty phrase stands for all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(survivors)
+def partial_counts(texts: DataFrame, survivors: np.ndarray, longest: int, occurrences: int) -> DataFrame:
+    """Counts of the surviving phrases as (lang, phrase, n), to be added up; the empty phrase stands for all words.
+
+    Every task hands on a row for each phrase it finds, and frequent phrases are
+    found nearly everywhere.  Texts are therefore counted in few large tasks, or
+    rows would grow with the number of input splits times that of phrases.
+    """
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(survivors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return counted_phrases(batches, shared.value, longest)
 
-    return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    tasks = max(context.defaultParallelism, occurrences // TASK_WORDS + 1)
+    return texts.coalesce(tasks).mapInArrow(count, "lang string, phrase string, n long")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", max_words: int = MAX_WORDS,
@@ -264,8 +278,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", max_wo
     for sizes in (range(1, 2), range(2, 3), range(3, max_words + 1)):
         if sizes and sizes[0] <= max_words:
             survivors = possibly_frequent(texts, sizes, survivors, int(occurrences), min_count)
-    counts = materialize(count_phrases(texts, survivors, max_words).where((F.col("n") >= min_count) | (F.col("phrase") == "")),
-                         "phrase-counts")
+    counts = partial_counts(texts, survivors, max_words, int(occurrences)).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = materialize(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase-counts")
     return strongest(counts, top)
 
 

@@ -100,5 +100,24 @@ def test_a_task_hands_on_each_phrase_once(monkeypatch):
     assert sorted(rows) == [("en", "", 48), ("en", "one", 24), ("en", "one two", 24), ("en", "two", 24), ("en", "two one", 12)]
 
 
+def test_full_tasks_keep_common_phrases(monkeypatch):
+    monkeypatch.setattr(C, "SLICE_CHARS", 10)
+    monkeypatch.setattr(C, "HELD_NAMES", 20)
+    texts = [f"common common rare{i}" for i in range(100)]
+    every = np.full(C.FILTER_BITS // 8, 255, np.uint8)
+    batch = C.pa.RecordBatch.from_pydict({"lang": ["en"] * 100, "text": texts})
+    rows = [r for b in C.counted_phrases(iter([batch]), every, 1) for r in b.to_pylist()]
+    assert [r["n"] for r in rows if r["phrase"] == "common"] == [200]
+    assert sorted(r["phrase"] for r in rows) == sorted(["", "common", *(f"rare{i}" for i in range(100))])
+
+
+def test_counted_rows_do_not_grow_with_the_splits_of_the_input(spark):
+    texts = spark.range(400).selectExpr("'en' as lang", "'one two one two' as text").repartition(40)
+    every = np.full(C.FILTER_BITS // 8, 255, np.uint8)
+    rows = C.partial_counts(texts, every, 2, 1600).collect()
+    assert len(rows) <= 5 * spark.sparkContext.defaultParallelism
+    assert sum(r.n for r in rows if r.phrase == "one two") == 800
+
+
 def test_empty_table(spark):
     assert C.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
